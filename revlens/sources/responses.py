@@ -152,7 +152,7 @@ def failed_calls(calls: DataFrame) -> DataFrame:
         .when(F.col("body").isNull(), F.lit("empty body"))
         .otherwise(F.lit("invalid json"))
     )
-    return calls.filter(~F.col("ok")).drop("body", "items").withColumn("reason", reason)
+    return calls.filter(~F.col("ok")).withColumn("reason", reason).drop("body", "items")
 
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
