@@ -82,18 +82,20 @@ def sales_funnel_daily_load(
     check_sales_day(responses, day)
     records = unwrap_sales_records(responses, [day], with_deal_flag=True)
     clean = clean_sales_records(records).persist(StorageLevel.MEMORY_AND_DISK)
-    funnel = funnel_conversion(clean, stages).withColumn("loaded_date", F.lit(day))
-    raise_on_failed_checks(validate_funnel(funnel), f"sales funnel {day}")
-    kpis = sales_kpis(clean).collect()[0]
-    log.info("sales KPIs %s: %s", day, kpis.asDict())
-    write_table(
-        funnel,
-        target,
-        mode="overwrite" if replace_day else "append",
-        partition_by=["loaded_date"],
-        replace_partitions=replace_day,
-    )
-    clean.unpersist()
+    try:
+        funnel = funnel_conversion(clean, stages).withColumn("loaded_date", F.lit(day))
+        raise_on_failed_checks(validate_funnel(funnel), f"sales funnel {day}")
+        kpis = sales_kpis(clean).collect()[0]
+        log.info("sales KPIs %s: %s", day, kpis.asDict())
+        write_table(
+            funnel,
+            target,
+            mode="overwrite" if replace_day else "append",
+            partition_by=["loaded_date"],
+            replace_partitions=replace_day,
+        )
+    finally:
+        clean.unpersist()
     return funnel.select(*FUNNEL_COLUMNS)
 
 
