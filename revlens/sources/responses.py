@@ -43,22 +43,41 @@ VENDOR_RECORD_FIELDS: dict[str, str] = {
 _CORRUPT = "_corrupt_record"
 
 
+def spread_calls(calls: DataFrame) -> DataFrame:
+    """Spread landed calls over all cores when the scan yields fewer partitions.
+
+    A landed-response table has few rows with large bodies, often in one
+    Parquet row group, which Spark reads as one task; parsing is the heavy
+    step, so the rows are redistributed first.  Scans that already have at
+    least one partition per core are left alone.
+    """
+    cores = calls.sparkSession.sparkContext.defaultParallelism
+    if calls.rdd.getNumPartitions() < cores:
+        return calls.repartition(cores)
+    return calls
+
+
 def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "body") -> DataFrame:
     """Add ``items`` (the record array as string maps), ``valid_json`` and ``ok``.
 
     ``valid_json`` is false for a null body and for text that is not one JSON
-    object.  ``ok`` means status 200 with valid JSON.  A missing or null
-    array gives null ``items``, which later yields no records.
+    object.  ``ok`` means status 200 with valid JSON.  ``items`` is null
+    unless the call is ok; a missing or null array is null too, and yields
+    no records.
     """
     schema = f"`{array_key}` ARRAY<MAP<STRING, STRING>>, {_CORRUPT} STRING"
-    parsed = F.from_json(F.col(body_col), schema)
-    valid = F.col(body_col).isNotNull() & parsed[_CORRUPT].isNull()
-    return calls.withColumns(
+    # Parse once into a struct column and take both fields from it, so each
+    # body is parsed a single time after the rows have been spread out.
+    parsed = calls.withColumn("_parsed", F.from_json(F.col(body_col), schema))
+    valid = F.col(body_col).isNotNull() & F.col("_parsed")[_CORRUPT].isNull()
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & valid
+    return parsed.withColumns(
         {
-            "items": parsed[array_key],
             "valid_json": valid,
+            "ok": ok,
+            "items": F.when(ok, F.col("_parsed")[array_key]),
         }
-    ).withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("valid_json"))
+    ).drop("_parsed")
 
 
 def _field(entries: Column, name: str) -> Column:
@@ -78,7 +97,12 @@ def _explode_records(
     cap: int | None = None,
 ) -> DataFrame:
     """One row per element of ``items`` with typed, name-normalised fields."""
-    exploded = calls.filter(F.col("ok")).select(*keep, F.posexplode("items").alias("pos0", "rec"))
+    # The outer explode plus a filter on its position keeps Spark from
+    # inferring a filter on the array that it would push below the point
+    # where the rows are spread out, back into a single scan task.
+    exploded = calls.select(*keep, F.posexplode_outer("items").alias("pos0", "rec")).filter(
+        F.col("pos0").isNotNull()
+    )
     if cap is not None:
         exploded = exploded.filter(F.col("pos0") < F.lit(cap))
     entries = exploded.select(
@@ -111,7 +135,7 @@ def final_sales_attempts(responses: DataFrame) -> DataFrame:
     falls back to a shuffle join when it is not.
     """
     last = responses.groupBy("request_date", "page").agg(F.max("attempt").alias("attempt"))
-    return responses.join(last, ["request_date", "page", "attempt"], "left_semi")
+    return spread_calls(responses).join(last, ["request_date", "page", "attempt"], "left_semi")
 
 
 def _sales_days(responses: DataFrame, run_dates: Sequence[dt.date] | None) -> DataFrame:
@@ -225,7 +249,7 @@ def sales_response_validation(
 def latest_vendor_calls(calls: DataFrame) -> DataFrame:
     """Only the latest call (by fetched_at) of each (vendor_name, week_ending, page)."""
     last = calls.groupBy("vendor_name", "week_ending", "page").agg(F.max("fetched_at").alias("fetched_at"))
-    return calls.join(last, ["vendor_name", "week_ending", "page", "fetched_at"], "left_semi")
+    return spread_calls(calls).join(last, ["vendor_name", "week_ending", "page", "fetched_at"], "left_semi")
 
 
 def unwrap_vendor_records(calls: DataFrame) -> DataFrame:
@@ -236,7 +260,7 @@ def unwrap_vendor_records(calls: DataFrame) -> DataFrame:
     response_id, pos, vendor_source, week_ending, then the vendor record
     fields; text stays as sent and absent fields are null.
     """
-    parsed = parse_response_bodies(calls.withColumnRenamed("vendor_name", "vendor_source"), "data")
+    parsed = parse_response_bodies(spread_calls(calls).withColumnRenamed("vendor_name", "vendor_source"), "data")
     return _explode_records(
         parsed, ["response_id", "vendor_source", "week_ending"], VENDOR_RECORD_FIELDS
     ).select("response_id", "pos", "vendor_source", "week_ending", *VENDOR_RECORD_FIELDS).drop("_deal_value_sent")
@@ -251,10 +275,11 @@ def vendor_feed_keys(calls: DataFrame) -> DataFrame:
     Map keys are aggregated with a partial (map-side) aggregate, so a large
     feed sends one row per key and task to the shuffle.
     """
-    parsed = parse_response_bodies(calls, "data").filter(F.col("ok"))
-    keys = parsed.select(
-        "vendor_name", "week_ending", F.explode("items").alias("rec")
-    ).select("vendor_name", "week_ending", F.explode(F.map_keys("rec")).alias("raw_key"))
+    parsed = parse_response_bodies(spread_calls(calls), "data")
+    records = parsed.select("vendor_name", "week_ending", F.explode_outer("items").alias("rec")).filter(
+        F.col("rec").isNotNull()
+    )
+    keys = records.select("vendor_name", "week_ending", F.explode(F.map_keys("rec")).alias("raw_key"))
     return keys.groupBy("vendor_name", "raw_key").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("week_ending").alias("first_week"),
