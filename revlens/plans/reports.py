@@ -22,6 +22,7 @@ from revlens.functions.dates import as_date
 from revlens.operators import churn, funnel, market, rfm
 from revlens.operators.cleaning import add_date_parts, clean_table, drop_duplicate_rows
 from revlens.operators.quality import raise_on_failed_checks, validate_funnel
+from revlens.plans import RunFailed
 from revlens.plans.churn import churn_risk_weekly_scoring, churn_scores
 from revlens.plans.competitor import competitor_insights_backfill, competitor_insights_weekly_load
 from revlens.plans.sales import sales_funnel_backfill, sales_funnel_daily_load
@@ -29,6 +30,10 @@ from revlens.session import new_run_dir
 from revlens.sinks.tables import read_stored, stringify_temporal
 from revlens.sources.json_files import read_json_records, write_json_records
 from revlens.sources.responses import (
+    failed_calls,
+    final_sales_attempts,
+    parse_response_bodies,
+    spread_calls,
     sales_response_validation as _validation,
     unwrap_sales_records,
     unwrap_vendor_records,
@@ -65,6 +70,18 @@ def sales_records_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"))
 
 
+def sales_failed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final sales attempts that yield no records, with the reason."""
+    calls = parse_response_bodies(final_sales_attempts(read_table(spark, tables_dir, "sales_responses")), "records")
+    return failed_calls(calls).select("response_id", "request_date", "page", "attempt", "http_status", "reason")
+
+
+def vendor_failed_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor calls that yield no records, with the reason, all weeks."""
+    calls = parse_response_bodies(spread_calls(read_table(spark, tables_dir, "vendor_responses")), "data")
+    return failed_calls(calls).select("response_id", "vendor_name", "week_ending", "page", "http_status", "reason")
+
+
 def source_record_limit(spark: SparkSession, tables_dir: str, cap: int = SOURCE_RECORD_CAP) -> DataFrame:
     """As :func:`sales_records_unwrap`, keeping the first ``cap`` records of each response."""
     return unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"), cap=cap)
@@ -323,15 +340,22 @@ def vendor_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed_keys(read_table(spark, tables_dir, "vendor_responses"))
 
 
-def merge_vendor_feeds(spark: SparkSession, tables_dir: str, week=WEEK) -> DataFrame:
-    """One week's enabled feeds merged, cleaned and stamped."""
+def merge_vendor_feeds(spark: SparkSession, tables_dir: str, week=WEEK, require_data: bool = True) -> DataFrame:
+    """One week's enabled feeds merged, cleaned and stamped (every week when ``week`` is None).
+
+    With ``require_data`` an empty merge (every enabled feed empty or
+    failed) raises instead of returning no rows.
+    """
     responses, vendors = _vendor_inputs(spark, tables_dir)
-    return market.merge_vendor_feeds(responses, vendors, [as_date(week)])
+    merged = market.merge_vendor_feeds(responses, vendors, None if week is None else [as_date(week)])
+    if require_data and merged.isEmpty():
+        raise RunFailed(f"vendor merge {week}: no enabled feed has records")
+    return merged
 
 
 def competitor_pricing_index(spark: SparkSession, tables_dir: str, week=WEEK) -> DataFrame:
-    """Mean reported price per competitor for one week."""
-    return market.competitor_pricing_index(merge_vendor_feeds(spark, tables_dir, week))
+    """Mean reported price per competitor for one week; no rows when the merge has none."""
+    return market.competitor_pricing_index(merge_vendor_feeds(spark, tables_dir, week, require_data=False))
 
 
 def require_any_source(spark: SparkSession, tables_dir: str) -> DataFrame:
