@@ -17,6 +17,15 @@ UNICODE_WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same set as a DuckDB string expression, for the SQL statements that check
+# results in DuckDB.
+DUCKDB_WHITESPACE = (
+    "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32)"
+    " || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196)"
+    " || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233)"
+    " || chr(8239) || chr(8287) || chr(12288)"
+)
+
 
 def strip_unicode(col: Column | str) -> Column:
     """Remove surrounding Unicode whitespace; case and inner text are kept.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from revlens.functions.dates import calendar_parts, midnight_timestamp
-from revlens.functions.text import normalize_name, strip_unicode
+from revlens.functions.text import DUCKDB_WHITESPACE, normalize_name, strip_unicode
 
 log = logging.getLogger(__name__)
 
@@ -82,21 +82,14 @@ def add_date_parts(df: DataFrame, date_col: str) -> DataFrame:
     return out.withColumns(calendar_parts(F.col(date_col), date_col))
 
 
-# DuckDB statements that state the cleaning results directly.  The trim set is
-# the same Unicode whitespace as revlens.functions.text.UNICODE_WHITESPACE.
-_DUCKDB_WS = (
-    "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32)"
-    " || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196)"
-    " || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233)"
-    " || chr(8239) || chr(8287) || chr(12288)"
-)
+# DuckDB statements that state the cleaning results directly.
 
 LOGINS_DEDUPE_SQL = "SELECT DISTINCT * FROM logins"
 
 CLEAN_ACCOUNTS_SQL = f"""
-SELECT DISTINCT customer_id, trim(account_name, {_DUCKDB_WS}) AS account_name,
-       trim(plan_type, {_DUCKDB_WS}) AS plan_type, mrr, trim(segment, {_DUCKDB_WS}) AS segment,
-       trim(csm_owner, {_DUCKDB_WS}) AS csm_owner, is_active, created_at, updated_at
+SELECT DISTINCT customer_id, trim(account_name, {DUCKDB_WHITESPACE}) AS account_name,
+       trim(plan_type, {DUCKDB_WHITESPACE}) AS plan_type, mrr, trim(segment, {DUCKDB_WHITESPACE}) AS segment,
+       trim(csm_owner, {DUCKDB_WHITESPACE}) AS csm_owner, is_active, created_at, updated_at
 FROM accounts
 """
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.numeric import guarded_percentage, round_half_even
-from revlens.functions.text import strip_unicode
+from revlens.functions.numeric import guarded_percentage, nan_to_null, round_half_even
+from revlens.functions.text import DUCKDB_WHITESPACE, strip_unicode
+from revlens.sources.responses import SALES_RECORDS_UNWRAP_SQL, SALES_RECORDS_WITH_FLAG_SQL
 
 # The default funnel stages, in order.
 DEFAULT_STAGES: tuple[str, ...] = (
@@ -160,7 +161,7 @@ def sales_kpis(clean_records: DataFrame, by: Sequence[str] = (), won_stage: str
     total_leads: distinct customers in any stage; closed_won: distinct
     customers in the won stage; overall_conversion: won / max(leads, 1) *
     100 to 2 places; avg_deal_value and pipeline_value: mean and sum of
-    deal_value over rows, to 2 places.  When no record sent a deal value at
+    deal_value over rows, to 2 places half-even, computed on exact decimals.  When no record sent a deal value at
     all (no ``deal_value`` column, or ``_deal_value_sent`` false throughout)
     both deal KPIs are 0.
     """
@@ -171,18 +172,21 @@ def sales_kpis(clean_records: DataFrame, by: Sequence[str] = (), won_stage: str
         F.count_distinct(F.when(F.col("stage_name") == F.lit(won_stage), F.col("customer_id"))).alias("closed_won"),
     ]
     if has_deal:
-        aggs += [F.count("deal_value").alias("_n"), F.sum("deal_value").alias("_sum")]
-        sent = F.bool_or("_deal_value_sent") if "_deal_value_sent" in cols else F.lit(True)
+        # Money is summed as an exact decimal, so the totals and the half-even
+        # rounding of the mean do not depend on how rows are partitioned.
+        money = nan_to_null(F.col("deal_value")).cast("decimal(38,10)")
+        aggs += [F.count(money).alias("_n"), F.sum(money).alias("_sum")]
+        sent = F.coalesce(F.bool_or("_deal_value_sent"), F.lit(False)) if "_deal_value_sent" in cols else F.lit(True)
         aggs.append(sent.alias("_sent"))
     grouped = clean_records.groupBy(*by).agg(*aggs)
     if has_deal:
         avg = (
             F.when(~F.col("_sent"), F.lit(0.0))
             .when(F.col("_n") == 0, F.lit(None).cast("double"))
-            .otherwise(round_half_even(F.col("_sum") / F.col("_n"), 2))
+            .otherwise(F.bround(F.try_divide(F.col("_sum"), F.col("_n")), 2).cast("double"))
         )
         pipeline = F.when(~F.col("_sent"), F.lit(0.0)).otherwise(
-            round_half_even(F.coalesce(F.col("_sum"), F.lit(0.0)), 2)
+            F.bround(F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(38,10)")), 2).cast("double")
         )
     else:
         avg = F.lit(0.0)
@@ -217,3 +221,136 @@ def funnel_by_segment(
     segments = latest_account_segment(accounts)
     tagged = clean_records.join(segments, "customer_id", "left")
     return funnel_conversion(tagged, stages=stages, by=["segment"])
+
+
+# DuckDB statements that state the funnel and KPI results directly, over the
+# landed tables registered under their own names, for run date 2025-05-20 and
+# the default stages.  Rounding is round_even(x * 10^p, 0) / 10^p on doubles,
+# which is the same half-even rule as round_half_even.
+_W = DUCKDB_WHITESPACE
+_STAGES_SQL = "(VALUES " + ", ".join(f"('{s}', {i + 1})" for i, s in enumerate(DEFAULT_STAGES)) + ") s(stage, stage_order)"
+_DAY = "DATE '2025-05-20'"
+
+
+def _duckdb_funnel(records_sql: str, group: str | None) -> str:
+    """Funnel rows per ``group`` (a column of the records, or None for one funnel)."""
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group} " if group else ""
+    on_group = f"sp.{group} IS NOT DISTINCT FROM c.{group} AND " if group else ""
+    groups = f"(SELECT DISTINCT {group} FROM recs)" if group else "(SELECT 1 AS one)"
+    return f"""
+WITH recs AS ({records_sql}),
+counts AS (
+    SELECT {g}trim(stage_name, {_W}) AS stage, COUNT(DISTINCT customer_id) AS users
+    FROM recs WHERE customer_id IS NOT NULL GROUP BY ALL
+),
+sp AS (SELECT {"g." + group + ", " if group else ""}s.stage, s.stage_order FROM {groups} g, {_STAGES_SQL}),
+f AS (
+    SELECT {"sp." + group + ", " if group else ""}sp.stage, sp.stage_order, COALESCE(c.users, 0) AS users
+    FROM sp LEFT JOIN counts c ON {on_group}sp.stage = c.stage
+),
+w AS (
+    SELECT f.*, LAG(users) OVER ({part}ORDER BY stage_order) AS prev_users,
+           FIRST_VALUE(users) OVER ({part}ORDER BY stage_order) AS first_users
+    FROM f
+),
+c AS (
+    SELECT w.*,
+           CASE WHEN prev_users IS NULL THEN 100.0::DOUBLE
+                WHEN prev_users = 0 AND users = 0 THEN 100.0::DOUBLE
+                WHEN prev_users = 0 THEN NULL
+                ELSE round_even(CAST(users AS DOUBLE) / CAST(prev_users AS DOUBLE) * 100.0 * 10.0, 0) / 10.0 END
+             AS conversion_pct
+    FROM w
+)
+SELECT {g}stage, CAST(stage_order AS INTEGER) AS stage_order, CAST(users AS BIGINT) AS users,
+       CAST(prev_users AS BIGINT) AS prev_users, conversion_pct,
+       round_even((100.0::DOUBLE - conversion_pct) * 10.0, 0) / 10.0 AS drop_off_pct,
+       CASE WHEN first_users = 0 THEN NULL
+            ELSE round_even(CAST(users AS DOUBLE) / CAST(first_users AS DOUBLE) * 100.0 * 10.0, 0) / 10.0 END
+         AS pct_of_total
+FROM c
+"""
+
+
+def _duckdb_kpis(records_sql: str, group: str | None) -> str:
+    g = f"{group}, " if group else ""
+    by = f"GROUP BY {group}" if group else ""
+    return f"""
+WITH recs AS ({records_sql}),
+clean AS (
+    SELECT {g}customer_id, trim(stage_name, {_W}) AS stage_name, trim(event_date, {_W}) AS event_date, deal_value,
+           bool_or(deal_value_sent) AS sent
+    FROM recs GROUP BY ALL
+),
+k AS (
+    SELECT {g}COUNT(DISTINCT customer_id) AS total_leads,
+           COUNT(DISTINCT CASE WHEN stage_name = '{WON_STAGE}' THEN customer_id END) AS closed_won,
+           COUNT(deal_value) AS n, SUM(CAST(deal_value AS DECIMAL(38, 10))) AS total,
+           COALESCE(bool_or(sent), false) AS sent
+    FROM clean {by}
+),
+m AS (
+    -- the mean in cents, rounded half to even with exact integer arithmetic
+    SELECT k.*, CAST(total * 10000000000 AS HUGEINT) AS t10, CAST(n AS HUGEINT) * 100000000 AS d FROM k
+),
+r AS (
+    SELECT m.*, abs(t10) // d AS q, abs(t10) % d AS rem FROM m WHERE n > 0
+    UNION ALL
+    SELECT m.*, NULL, NULL FROM m WHERE n = 0
+)
+SELECT {g}total_leads, closed_won,
+       round_even(CAST(closed_won AS DOUBLE) / GREATEST(CAST(total_leads AS DOUBLE), 1.0) * 100.0 * 100.0, 0) / 100.0
+         AS overall_conversion,
+       CASE WHEN NOT sent THEN 0.0::DOUBLE WHEN n = 0 THEN NULL
+            ELSE sign(t10) * CAST(q + CASE WHEN 2 * rem > d THEN 1 WHEN 2 * rem = d THEN q % 2 ELSE 0 END AS DOUBLE) / 100.0
+       END AS avg_deal_value,
+       CASE WHEN NOT sent THEN 0.0::DOUBLE ELSE CAST(round_even(COALESCE(total, 0), 2) AS DOUBLE) END
+         AS pipeline_value
+FROM r
+"""
+
+
+_DAY_RECORDS = f"SELECT * FROM ({SALES_RECORDS_WITH_FLAG_SQL}) r WHERE request_date = {_DAY}"
+
+FUNNEL_CONVERSION_SQL = _duckdb_funnel(_DAY_RECORDS, None)
+
+SALES_KPIS_SQL = _duckdb_kpis(_DAY_RECORDS, None)
+
+SALES_KPIS_DAILY_SQL = _duckdb_kpis(SALES_RECORDS_WITH_FLAG_SQL, "request_date")
+
+CLEAN_SALES_RECORDS_SQL = f"""
+SELECT DISTINCT customer_id, trim(stage_name, {_W}) AS stage_name, trim(event_date, {_W}) AS event_date, deal_value
+FROM ({_DAY_RECORDS}) r
+"""
+
+STAGE_DISTINCT_USERS_SQL = f"""
+SELECT request_date, trim(stage_name, {_W}) AS stage_name, COUNT(DISTINCT customer_id) AS users
+FROM ({SALES_RECORDS_UNWRAP_SQL}) r
+WHERE stage_name IS NOT NULL AND customer_id IS NOT NULL
+GROUP BY ALL
+"""
+
+STAGE_USERS_DEFAULT_SQL = f"""
+SELECT request_date, stage_name AS stage, users FROM ({STAGE_DISTINCT_USERS_SQL}) s
+WHERE stage_name IN ({", ".join(f"'{s}'" for s in DEFAULT_STAGES)})
+"""
+
+FUNNEL_BY_SEGMENT_SQL = _duckdb_funnel(
+    f"""
+    SELECT r.*, a.segment FROM ({_DAY_RECORDS}) r
+    LEFT JOIN (
+        SELECT customer_id, trim(segment, {_W}) AS segment FROM accounts
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1
+    ) a USING (customer_id)
+    """,
+    "segment",
+)
+
+VALIDATE_FUNNEL_SQL = f"""
+SELECT check_name, passed FROM (
+    SELECT COUNT(*) > 0 AS not_empty, true AS has_stage_col,
+           COALESCE(bool_and(users IS NOT NULL AND users >= 0), true) AS no_negative_users
+    FROM ({FUNNEL_CONVERSION_SQL}) f
+) UNPIVOT (passed FOR check_name IN (not_empty, has_stage_col, no_negative_users))
+"""

@@ -292,3 +292,47 @@ def vendor_feed_keys(calls: DataFrame) -> DataFrame:
         "first_week",
         "last_week",
     )
+
+
+# DuckDB statements that state the unwrapping directly, over the landed tables
+# registered under their own names.  Field names are matched after the same
+# normalisation (strip, lower-case, spaces to underscores).
+def _duckdb_key(field: str, rec: str = "rec") -> str:
+    return (
+        f"list_filter(json_keys({rec}), lambda k: replace(lower(trim(k)), ' ', '_') = '{field}')[1]"
+    )
+
+
+def _duckdb_value(field: str, rec: str = "rec") -> str:
+    return f"json_extract_string({rec}, '$.\"' || {_duckdb_key(field, rec)} || '\"')"
+
+
+_DUCKDB_SALES_ELEMENTS = """
+WITH last AS (
+    SELECT request_date, page, MAX(attempt) AS attempt FROM sales_responses GROUP BY request_date, page
+), final AS (
+    SELECT r.* FROM sales_responses r JOIN last USING (request_date, page, attempt)
+), ok AS (
+    SELECT response_id, request_date, json_extract(body, '$.records[*]') AS recs FROM final
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.records') = 'ARRAY'
+)
+SELECT response_id, request_date, CAST(generate_subscripts(recs, 1) AS INTEGER) AS pos, unnest(recs) AS rec FROM ok
+"""
+
+SALES_RECORDS_WITH_FLAG_SQL = f"""
+SELECT response_id, request_date, pos,
+       TRY_CAST({_duckdb_value("customer_id")} AS BIGINT) AS customer_id,
+       {_duckdb_value("stage_name")} AS stage_name,
+       {_duckdb_value("event_date")} AS event_date,
+       TRY_CAST({_duckdb_value("deal_value")} AS DOUBLE) AS deal_value,
+       {_duckdb_key("deal_value")} IS NOT NULL AS deal_value_sent
+FROM ({_DUCKDB_SALES_ELEMENTS}) e
+"""
+
+SALES_RECORDS_UNWRAP_SQL = f"""
+SELECT response_id, request_date, pos, customer_id, stage_name, event_date, deal_value
+FROM ({SALES_RECORDS_WITH_FLAG_SQL}) r
+"""
+
+SOURCE_RECORD_LIMIT_SQL = f"SELECT * FROM ({SALES_RECORDS_UNWRAP_SQL}) r WHERE pos <= 10000"
