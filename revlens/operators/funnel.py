@@ -232,7 +232,7 @@ _STAGES_SQL = "(VALUES " + ", ".join(f"('{s}', {i + 1})" for i, s in enumerate(D
 _DAY = "DATE '2025-05-20'"
 
 
-def _duckdb_funnel(records_sql: str, group: str | None) -> str:
+def duckdb_funnel_sql(records_sql: str, group: str | None) -> str:
     """Funnel rows per ``group`` (a column of the records, or None for one funnel)."""
     g = f"{group}, " if group else ""
     part = f"PARTITION BY {group} " if group else ""
@@ -313,7 +313,7 @@ FROM r
 
 _DAY_RECORDS = f"SELECT * FROM ({SALES_RECORDS_WITH_FLAG_SQL}) r WHERE request_date = {_DAY}"
 
-FUNNEL_CONVERSION_SQL = _duckdb_funnel(_DAY_RECORDS, None)
+FUNNEL_CONVERSION_SQL = duckdb_funnel_sql(_DAY_RECORDS, None)
 
 SALES_KPIS_SQL = _duckdb_kpis(_DAY_RECORDS, None)
 
@@ -336,7 +336,7 @@ SELECT request_date, stage_name AS stage, users FROM ({STAGE_DISTINCT_USERS_SQL}
 WHERE stage_name IN ({", ".join(f"'{s}'" for s in DEFAULT_STAGES)})
 """
 
-FUNNEL_BY_SEGMENT_SQL = _duckdb_funnel(
+FUNNEL_BY_SEGMENT_SQL = duckdb_funnel_sql(
     f"""
     SELECT r.*, a.segment FROM ({_DAY_RECORDS}) r
     LEFT JOIN (

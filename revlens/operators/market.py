@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import calendar_parts, midnight_timestamp
-from revlens.functions.text import strip_unicode
+from revlens.functions.text import DUCKDB_WHITESPACE, strip_unicode
 from revlens.sources.responses import (
     VENDOR_RECORD_FIELDS,
     latest_vendor_calls,
@@ -166,3 +166,143 @@ def vendor_row_count_audit(delivery: DataFrame, merged: DataFrame) -> DataFrame:
         (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("duplicates_removed"),
         F.col("vendors").cast("bigint"),
     )
+
+
+# DuckDB statements that state the competitor results directly, over the
+# landed tables registered under their own names, for week 2025-06-01 where a
+# single week is meant.
+def _duckdb_val(field: str) -> str:
+    key = f"list_filter(json_keys(rec), lambda k: replace(lower(trim(k)), ' ', '_') = '{field}')[1]"
+    return f"json_extract_string(rec, '$.\"' || {key} || '\"')"
+
+
+def _duckdb_typed(field: str, type_name: str) -> str:
+    raw = _duckdb_val(field)
+    return raw if type_name == "string" else f"TRY_CAST({raw} AS {type_name.upper()})"
+
+
+# Bodies that are not JSON become null before any JSON function sees them.
+_DUCKDB_OK_CALL = "http_status = 200 AND json_type(jbody) = 'OBJECT' AND json_type(jbody, '$.data') = 'ARRAY'"
+
+
+def _duckdb_json_bodies(calls_sql: str) -> str:
+    return f"SELECT *, CASE WHEN json_valid(body) THEN body END AS jbody FROM ({calls_sql}) b"
+
+
+def _duckdb_vendor_records(calls_sql: str) -> str:
+    fields = ", ".join(f"{_duckdb_typed(f, t)} AS {f}" for f, t in VENDOR_RECORD_FIELDS.items())
+    return f"""
+SELECT response_id, pos, vendor_name AS vendor_source, week_ending, {fields}
+FROM (
+    SELECT response_id, vendor_name, week_ending, CAST(generate_subscripts(recs, 1) AS INTEGER) AS pos, unnest(recs) AS rec
+    FROM (SELECT *, json_extract(jbody, '$.data[*]') AS recs FROM ({_duckdb_json_bodies(calls_sql)}) c
+          WHERE {_DUCKDB_OK_CALL}) ok
+) e
+"""
+
+
+VENDOR_RECORDS_UNWRAP_SQL = _duckdb_vendor_records("SELECT * FROM vendor_responses")
+
+_DUCKDB_LATEST_CALLS = """
+SELECT r.* FROM vendor_responses r
+JOIN (SELECT vendor_name, week_ending, page, MAX(fetched_at) AS fetched_at
+      FROM vendor_responses GROUP BY ALL) m USING (vendor_name, week_ending, page, fetched_at)
+WHERE r.vendor_name IN (SELECT vendor_name FROM vendor_sources WHERE enabled)
+"""
+
+_T = DUCKDB_WHITESPACE
+
+MERGED_ALL_WEEKS_SQL = f"""
+WITH recs AS ({_duckdb_vendor_records(_DUCKDB_LATEST_CALLS)}),
+clean AS (
+    SELECT DISTINCT trim(vendor_source, {_T}) AS vendor_source,
+           CAST(TRY_CAST(substr(trim(report_date, {_T}), 1, 10) AS DATE) AS TIMESTAMP) AS report_date,
+           trim(category, {_T}) AS category, gmv, trim(competitor, {_T}) AS competitor, avg_price, traffic, inventory,
+           trim(region, {_T}) AS region, week_ending
+    FROM recs
+)
+SELECT vendor_source, report_date, category, gmv, competitor, avg_price, traffic, inventory, region,
+       CAST(year(report_date) AS INTEGER) AS report_date_year, CAST(month(report_date) AS INTEGER) AS report_date_month,
+       CAST(quarter(report_date) AS INTEGER) AS report_date_quarter,
+       CAST(weekofyear(report_date) AS INTEGER) AS report_date_week, dayname(report_date) AS report_date_weekday,
+       week_ending
+FROM clean
+"""
+
+MERGE_VENDOR_FEEDS_SQL = f"SELECT * FROM ({MERGED_ALL_WEEKS_SQL}) m WHERE week_ending = DATE '2025-06-01'"
+
+GMV_BY_CATEGORY_ALL_WEEKS_SQL = f"""
+SELECT category, vendor_source, COALESCE(SUM(gmv), 0.0) AS total_gmv, week_ending
+FROM ({MERGED_ALL_WEEKS_SQL}) m WHERE category IS NOT NULL GROUP BY ALL
+"""
+
+COMPETITOR_INSIGHTS_WEEKLY_LOAD_SQL = (
+    f"SELECT * FROM ({GMV_BY_CATEGORY_ALL_WEEKS_SQL}) g WHERE week_ending = DATE '2025-06-01'"
+)
+
+PRICING_ALL_WEEKS_SQL = f"""
+SELECT competitor, AVG(avg_price) AS avg_pricing_index, week_ending
+FROM ({MERGED_ALL_WEEKS_SQL}) m WHERE competitor IS NOT NULL GROUP BY ALL
+"""
+
+COMPETITOR_PRICING_INDEX_SQL = f"SELECT * FROM ({PRICING_ALL_WEEKS_SQL}) p WHERE week_ending = DATE '2025-06-01'"
+
+GMV_WEEK_OVER_WEEK_SQL = f"""
+SELECT g.category, g.vendor_source, g.week_ending, g.total_gmv, p.total_gmv AS prev_gmv,
+       CASE WHEN p.total_gmv IS NULL OR p.total_gmv = 0 THEN NULL
+            ELSE (g.total_gmv - p.total_gmv) / p.total_gmv * 100.0 END AS change_pct
+FROM ({GMV_BY_CATEGORY_ALL_WEEKS_SQL}) g
+LEFT JOIN ({GMV_BY_CATEGORY_ALL_WEEKS_SQL}) p
+  ON g.category = p.category AND g.vendor_source = p.vendor_source AND p.week_ending = g.week_ending - 7
+"""
+
+PRICING_WEEK_OVER_WEEK_SQL = f"""
+SELECT g.competitor, g.week_ending, g.avg_pricing_index, p.avg_pricing_index AS prev_index,
+       CASE WHEN p.avg_pricing_index IS NULL OR g.avg_pricing_index IS NULL OR p.avg_pricing_index = 0 THEN NULL
+            ELSE (g.avg_pricing_index - p.avg_pricing_index) / p.avg_pricing_index * 100.0 END AS change_pct
+FROM ({PRICING_ALL_WEEKS_SQL}) g
+LEFT JOIN ({PRICING_ALL_WEEKS_SQL}) p ON g.competitor = p.competitor AND p.week_ending = g.week_ending - 7
+"""
+
+REQUIRE_ANY_SOURCE_SQL = f"""
+WITH grid AS (
+    SELECT w.week_ending, v.vendor_name
+    FROM (SELECT DISTINCT week_ending FROM vendor_responses) w,
+         (SELECT vendor_name FROM vendor_sources WHERE enabled) v
+),
+calls AS (
+    SELECT week_ending, vendor_name,
+           CASE WHEN http_status = 200 AND json_type(jbody) = 'OBJECT'
+                THEN COALESCE(json_array_length(jbody, '$.data'), 0) ELSE 0 END AS records,
+           CASE WHEN http_status = 200 AND json_type(jbody) = 'OBJECT' THEN 0 ELSE 1 END AS failed
+    FROM ({_duckdb_json_bodies(_DUCKDB_LATEST_CALLS)}) c
+),
+per AS (SELECT week_ending, vendor_name, SUM(records) AS records, SUM(failed) AS failed FROM calls GROUP BY ALL),
+j AS (
+    SELECT g.week_ending, g.vendor_name, CAST(COALESCE(per.records, 0) AS BIGINT) AS records,
+           CAST(COALESCE(per.failed, 0) AS BIGINT) AS failed_calls
+    FROM grid g LEFT JOIN per USING (week_ending, vendor_name)
+)
+SELECT j.*, bool_or(records > 0) OVER (PARTITION BY week_ending) AS week_has_data FROM j
+"""
+
+VENDOR_ROW_COUNT_AUDIT_SQL = f"""
+SELECT o.week_ending, i.rows_in, o.rows_out, i.rows_in - o.rows_out AS duplicates_removed, o.vendors
+FROM (SELECT week_ending, COUNT(*) AS rows_out, COUNT(DISTINCT vendor_source) AS vendors
+      FROM ({MERGED_ALL_WEEKS_SQL}) m GROUP BY week_ending) o
+JOIN (SELECT week_ending, CAST(SUM(records) AS BIGINT) AS rows_in FROM ({REQUIRE_ANY_SOURCE_SQL}) r GROUP BY week_ending) i
+  USING (week_ending)
+"""
+
+VENDOR_FEED_KEYS_SQL = f"""
+SELECT vendor_name, raw_key, replace(lower(trim(raw_key, {_T})), ' ', '_') AS normalized_key, COUNT(*) AS records,
+       MIN(week_ending) AS first_week, MAX(week_ending) AS last_week
+FROM (
+    SELECT vendor_name, week_ending, unnest(json_keys(rec)) AS raw_key
+    FROM (
+        SELECT vendor_name, week_ending, unnest(json_extract(jbody, '$.data[*]')) AS rec
+        FROM ({_duckdb_json_bodies("SELECT * FROM vendor_responses")}) c WHERE {_DUCKDB_OK_CALL}
+    ) r WHERE json_type(rec) = 'OBJECT'
+) k
+GROUP BY vendor_name, raw_key
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from revlens.functions.dates import as_date
 from revlens.operators.funnel import (
     DEFAULT_STAGES,
+    FUNNEL_CONVERSION_SQL,
+    duckdb_funnel_sql,
     clean_sales_records,
     funnel_conversion,
     sales_kpis,
@@ -20,7 +22,12 @@ from revlens.operators.funnel import (
 from revlens.operators.quality import raise_on_failed_checks, validate_funnel
 from revlens.plans import RunFailed
 from revlens.sinks.tables import read_stored, table_exists, write_table
-from revlens.sources.responses import sales_response_validation, unwrap_sales_records
+from revlens.sources.responses import (
+    SALES_RECORDS_UNWRAP_SQL,
+    SALES_RESPONSE_VALIDATION_SQL,
+    sales_response_validation,
+    unwrap_sales_records,
+)
 
 log = logging.getLogger(__name__)
 
@@ -147,3 +154,17 @@ def sales_funnel_backfill(
     if not table_exists(spark, target):
         return spark.createDataFrame([], FUNNEL_SCHEMA)
     return read_stored(spark, target).filter(F.col("loaded_date").isin(good)).select(*FUNNEL_COLUMNS)
+
+
+# DuckDB statements of the stored funnel rows: the daily load for 2025-05-20,
+# and the backfill over every day whose responses validate.
+SALES_FUNNEL_DAILY_LOAD_SQL = f"SELECT f.*, DATE '2025-05-20' AS loaded_date FROM ({FUNNEL_CONVERSION_SQL}) f"
+
+SALES_FUNNEL_BACKFILL_SQL = f"""
+SELECT stage, stage_order, users, prev_users, conversion_pct, drop_off_pct, pct_of_total, request_date AS loaded_date
+FROM ({duckdb_funnel_sql(
+    f"SELECT * FROM ({SALES_RECORDS_UNWRAP_SQL}) r WHERE request_date IN "
+    f"(SELECT request_date FROM ({SALES_RESPONSE_VALIDATION_SQL}) v WHERE ok)",
+    "request_date",
+)}) f
+"""

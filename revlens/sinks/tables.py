@@ -162,3 +162,18 @@ def stringify_temporal(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+# A DuckDB statement of stringify_temporal applied to the sales calls without
+# their bodies; timezone('UTC', ts) gives the UTC wall clock whatever the
+# DuckDB session's zone.
+STRINGIFY_TEMPORAL_SQL = """
+SELECT response_id, request_date, page, attempt,
+       strftime(timezone('UTC', fetched_at), '%Y-%m-%d %H:%M:%S')
+         || CASE WHEN microsecond(timezone('UTC', fetched_at)) % 1000000 <> 0
+                 THEN '.' || lpad(CAST(microsecond(timezone('UTC', fetched_at)) % 1000000 AS VARCHAR), 6, '0')
+                 ELSE '' END
+         || '+00:00' AS fetched_at,
+       http_status
+FROM sales_responses
+"""

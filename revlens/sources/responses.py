@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import normalized_key, strip_unicode
+from revlens.functions.text import DUCKDB_WHITESPACE, normalized_key, strip_unicode
 
 # Record fields of a sales response and their types.
 SALES_RECORD_FIELDS: dict[str, str] = {
@@ -312,10 +312,11 @@ WITH last AS (
     SELECT request_date, page, MAX(attempt) AS attempt FROM sales_responses GROUP BY request_date, page
 ), final AS (
     SELECT r.* FROM sales_responses r JOIN last USING (request_date, page, attempt)
+), bodies AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body END AS jbody FROM final
 ), ok AS (
-    SELECT response_id, request_date, json_extract(body, '$.records[*]') AS recs FROM final
-    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-      AND json_type(body, '$.records') = 'ARRAY'
+    SELECT response_id, request_date, json_extract(jbody, '$.records[*]') AS recs FROM bodies
+    WHERE http_status = 200 AND json_type(jbody) = 'OBJECT' AND json_type(jbody, '$.records') = 'ARRAY'
 )
 SELECT response_id, request_date, CAST(generate_subscripts(recs, 1) AS INTEGER) AS pos, unnest(recs) AS rec FROM ok
 """
@@ -336,3 +337,30 @@ FROM ({SALES_RECORDS_WITH_FLAG_SQL}) r
 """
 
 SOURCE_RECORD_LIMIT_SQL = f"SELECT * FROM ({SALES_RECORDS_UNWRAP_SQL}) r WHERE pos <= 10000"
+
+SALES_RESPONSE_VALIDATION_SQL = f"""
+WITH last AS (
+    SELECT request_date, page, MAX(attempt) AS attempt FROM sales_responses GROUP BY request_date, page
+), final AS (
+    SELECT r.*, CASE WHEN json_valid(r.body) THEN r.body END AS jbody
+    FROM sales_responses r JOIN last USING (request_date, page, attempt)
+), per_day AS (
+    SELECT request_date,
+           bool_or(COALESCE(http_status <> 200, true)) AS http_error,
+           bool_or(http_status = 200 AND COALESCE(json_type(jbody) <> 'OBJECT', true)) AS invalid_json
+    FROM final GROUP BY request_date
+), recs AS (
+    SELECT request_date, COUNT(*) AS n,
+           COUNT(*) FILTER (
+               WHERE event_date IS NOT NULL AND NOT (
+                   regexp_full_match(trim(event_date, {DUCKDB_WHITESPACE}), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T\\d{{2}}:\\d{{2}}:\\d{{2}})?')
+                   AND try_strptime(replace(trim(event_date, {DUCKDB_WHITESPACE}), 'T', ' '),
+                                    ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) IS NOT NULL)
+           ) AS bad
+    FROM ({SALES_RECORDS_UNWRAP_SQL}) r GROUP BY request_date
+)
+SELECT p.request_date, CAST(COALESCE(n, 0) AS BIGINT) AS records, http_error, invalid_json,
+       CAST(COALESCE(bad, 0) AS BIGINT) AS bad_dates,
+       NOT http_error AND NOT invalid_json AND COALESCE(bad, 0) = 0 AND COALESCE(n, 0) > 0 AS ok
+FROM per_day p LEFT JOIN recs USING (request_date)
+"""

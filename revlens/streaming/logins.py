@@ -62,3 +62,11 @@ def login_activity_current(spark: SparkSession, sink: str) -> DataFrame:
         F.col("s.logins").cast("bigint").alias("logins"),
         "s.last_login_at",
     )
+
+
+# A DuckDB statement of the stream's final result over the whole table.
+LOGIN_ACTIVITY_SQL = """
+SELECT customer_id, MIN(login_date) AS first_login_date, MAX(login_date) AS last_login_date,
+       COUNT(DISTINCT login_id) AS logins, MAX(login_at) AS last_login_at
+FROM logins GROUP BY customer_id
+"""
