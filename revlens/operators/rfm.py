@@ -95,8 +95,7 @@ def rfm_segments(base: DataFrame, rows_per_band: int = DEFAULT_ROWS_PER_BAND) ->
     folder first.  Only the row count, four edges and the rank cut points
     reach the driver.
     """
-    scratch_root(base.sparkSession)
-    stable = base.checkpoint(eager=True)
+    stable = _stable(base)
     n = stable.count()
     edges = [r["edge"] for r in recency_quintile_edges(stable).orderBy("p").collect()]
     r = F.col("recency_days")
@@ -135,14 +134,21 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     )
 
 
+def _stable(df: DataFrame) -> DataFrame:
+    """Checkpoint an input that ranking reads several times (count, sample, rank)."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def frequency_rank(base: DataFrame, rows_per_band: int = DEFAULT_ROWS_PER_BAND) -> DataFrame:
     """customer_id, frequency and its exact global rank (ties by customer_id)."""
-    return exact_rank(base.select("customer_id", "frequency"), ["frequency", "customer_id"], rows_per_band=rows_per_band)
+    slim = _stable(base.select("customer_id", "frequency"))
+    return exact_rank(slim, ["frequency", "customer_id"], rows_per_band=rows_per_band)
 
 
 def monetary_rank_quintile(base: DataFrame, rows_per_band: int = DEFAULT_ROWS_PER_BAND) -> DataFrame:
     """customer_id, monetary, exact global rank and the m_score it gives."""
-    slim = base.select("customer_id", "monetary")
+    slim = _stable(base.select("customer_id", "monetary"))
     n = slim.count()
     ranked = exact_rank(slim, ["monetary", "customer_id"], n=n, rows_per_band=rows_per_band)
     return ranked.withColumn("m_score", rank_quintile_score("rank", n))

@@ -87,9 +87,17 @@ def competitor_insights_backfill(
         if max_chunks is not None and n >= max_chunks:
             break
         merged = merge_vendor_feeds(vendor_responses, vendors, chunk).persist(StorageLevel.MEMORY_AND_DISK)
-        write_table(merged, raw_target, mode="overwrite", partition_by=["week_ending"], replace_partitions=True)
+        # Every week in the chunk has data, so neither write needs an emptiness probe.
         write_table(
-            gmv_by_category(merged), gmv_target, mode="overwrite", partition_by=["week_ending"], replace_partitions=True
+            merged, raw_target, mode="overwrite", partition_by=["week_ending"], replace_partitions=True, skip_empty=False
+        )
+        write_table(
+            gmv_by_category(merged),
+            gmv_target,
+            mode="overwrite",
+            partition_by=["week_ending"],
+            replace_partitions=True,
+            skip_empty=False,
         )
         merged.unpersist()
         log.info("competitor backfill stored %d weeks up to %s", len(chunk), chunk[-1])

@@ -143,12 +143,15 @@ def sales_funnel_backfill(
         funnel = funnel_conversion(records, stages, by=["request_date"]).withColumnRenamed(
             "request_date", "loaded_date"
         )
+        # Every day in the chunk validated with records, so the funnel is not
+        # empty and the write needs no emptiness probe (which would compute it twice).
         write_table(
             funnel.select(*FUNNEL_COLUMNS),
             target,
             mode="overwrite",
             partition_by=["loaded_date"],
             replace_partitions=True,
+            skip_empty=False,
         )
         log.info("sales backfill stored %d days up to %s", len(chunk), chunk[-1])
     if not table_exists(spark, target):

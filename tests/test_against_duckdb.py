@@ -5,10 +5,15 @@ import math
 import duckdb
 import pytest
 
-from revlens.operators import churn, cleaning, rfm
+from revlens.operators import churn, cleaning, funnel, market, rfm
 from revlens.plans import reports
+from revlens.plans import sales as sales_jobs
+from revlens.sinks import tables as sinks
+from revlens.sources import responses
+from revlens.streaming import logins as login_stream
+from revlens.streaming import reports as stream_reports
 
-TABLES = ("accounts", "logins", "transactions")
+TABLES = ("accounts", "logins", "transactions", "sales_responses", "vendor_responses", "vendor_sources")
 
 CASES = [
     (reports.customer_activity_rollup, churn.CUSTOMER_ACTIVITY_ROLLUP_SQL),
@@ -30,6 +35,33 @@ CASES = [
     (reports.monetary_rank_quintile, rfm.MONETARY_RANK_QUINTILE_SQL),
     (reports.rfm_segments, rfm.RFM_SEGMENTS_SQL),
     (reports.rfm_segment_summary, rfm.RFM_SEGMENT_SUMMARY_SQL),
+    (reports.sales_records_unwrap, responses.SALES_RECORDS_UNWRAP_SQL),
+    (reports.source_record_limit, responses.SOURCE_RECORD_LIMIT_SQL),
+    (reports.sales_response_validation, responses.SALES_RESPONSE_VALIDATION_SQL),
+    (reports.clean_sales_records, funnel.CLEAN_SALES_RECORDS_SQL),
+    (reports.json_records_roundtrip, funnel.CLEAN_SALES_RECORDS_SQL),
+    (reports.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL),
+    (reports.sales_kpis, funnel.SALES_KPIS_SQL),
+    (reports.sales_kpis_daily, funnel.SALES_KPIS_DAILY_SQL),
+    (reports.stage_distinct_users, funnel.STAGE_DISTINCT_USERS_SQL),
+    (reports.funnel_by_segment, funnel.FUNNEL_BY_SEGMENT_SQL),
+    (reports.validate_funnel_checks, funnel.VALIDATE_FUNNEL_SQL),
+    (reports.sales_funnel_daily_load_report, sales_jobs.SALES_FUNNEL_DAILY_LOAD_SQL),
+    (reports.sales_funnel_backfill_report, sales_jobs.SALES_FUNNEL_BACKFILL_SQL),
+    (reports.stringify_temporal_report, sinks.STRINGIFY_TEMPORAL_SQL),
+    (reports.vendor_records_unwrap, market.VENDOR_RECORDS_UNWRAP_SQL),
+    (reports.merge_vendor_feeds, market.MERGE_VENDOR_FEEDS_SQL),
+    (reports.competitor_pricing_index, market.COMPETITOR_PRICING_INDEX_SQL),
+    (reports.competitor_insights_weekly_load_report, market.COMPETITOR_INSIGHTS_WEEKLY_LOAD_SQL),
+    (reports.competitor_insights_backfill_report, market.GMV_BY_CATEGORY_ALL_WEEKS_SQL),
+    (reports.gmv_week_over_week, market.GMV_WEEK_OVER_WEEK_SQL),
+    (reports.pricing_week_over_week, market.PRICING_WEEK_OVER_WEEK_SQL),
+    (reports.require_any_source, market.REQUIRE_ANY_SOURCE_SQL),
+    (reports.vendor_row_count_audit, market.VENDOR_ROW_COUNT_AUDIT_SQL),
+    (reports.vendor_feed_keys, market.VENDOR_FEED_KEYS_SQL),
+    (stream_reports.vendor_feed_stream, market.MERGED_ALL_WEEKS_SQL),
+    (stream_reports.stage_users_stream, funnel.STAGE_USERS_DEFAULT_SQL),
+    (stream_reports.login_activity_stream, login_stream.LOGIN_ACTIVITY_SQL),
 ]
 
 
@@ -66,3 +98,19 @@ def test_expected_churn_tier_counts(spark, sf001):
     default = {r.churn_risk_tier: r.customers for r in reports.risk_tier_distribution(spark, sf001).collect()}
     assert "high_risk" not in default
     assert reports.high_churn_gate(spark, sf001).collect()[0].alert is False
+
+
+def test_approximate_stage_users_within_five_percent(spark, sf001, duck):
+    exact = {(r[0], r[1]): r[2] for r in duck.execute(funnel.STAGE_USERS_DEFAULT_SQL).fetchall()}
+    approx = {(r.request_date, r.stage): r.users_approx for r in reports.approx_stage_users_daily(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= math.ceil(0.05 * exact[k]) for k in exact)
+
+
+def test_approximate_recency_edges_lie_near_their_rank(spark, sf001, duck):
+    values = sorted(r[1] for r in duck.execute(rfm.RFM_BASE_METRICS_SQL).fetchall())
+    n = len(values)
+    for row in reports.rfm_approx_quintile_edges(spark, sf001).collect():
+        target = (n - 1) * row.p
+        positions = [i for i, v in enumerate(values) if v == row.edge]
+        assert positions and min(abs(i - target) for i in positions) <= 0.01 * n
