@@ -1,3 +1,5 @@
+from decimal import ROUND_HALF_EVEN, Decimal
+
 import pytest
 
 from revlens.operators.funnel import DEFAULT_STAGES, add_conversion_columns, funnel_conversion, sales_kpis
@@ -84,7 +86,9 @@ def test_kpis_with_deal_values_count_rows(spark):
     df = spark.createDataFrame(rows, "customer_id BIGINT, stage_name STRING, deal_value DOUBLE")
     row = sales_kpis(df).collect()[0]
     assert (row.total_leads, row.closed_won, row.overall_conversion) == (3, 1, 33.33)
-    assert row.avg_deal_value == round((10 + 10 + 5.005) / 3, 2)
+    # The exact mean is 25.005 / 3 = 8.335, a tie that rounds half to even.
+    exact = (Decimal("10") + Decimal("10") + Decimal("5.005")) / 3
+    assert row.avg_deal_value == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)) == 8.34
     assert row.pipeline_value == 25.0
 
 
