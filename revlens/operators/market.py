@@ -100,6 +100,24 @@ def competitor_pricing_index(merged: DataFrame) -> DataFrame:
     )
 
 
+def competitor_gmv_share(merged: DataFrame) -> DataFrame:
+    """Each competitor's GMV and its percent share of the category's GMV, per week.
+
+    Rows with a null category or competitor are left out; GMV sums ignore
+    nulls (0 when all are null); the share is null when the category's total
+    is 0.  The share window holds one week and category, so its size is the
+    number of competitors in it.
+    """
+    gmv = (
+        merged.filter(F.col("category").isNotNull() & F.col("competitor").isNotNull())
+        .groupBy("week_ending", "category", "competitor")
+        .agg(F.coalesce(F.sum("gmv"), F.lit(0.0)).alias("gmv"))
+    )
+    total = F.sum("gmv").over(Window.partitionBy("week_ending", "category"))
+    share = F.when(total == 0, F.lit(None).cast("double")).otherwise(F.col("gmv") / total * F.lit(100.0))
+    return gmv.select("week_ending", "category", "competitor", "gmv", share.alias("share_pct"))
+
+
 def week_over_week(weekly: DataFrame, keys: Sequence[str], value: str, prev_name: str) -> DataFrame:
     """Add the same key's value for the week 7 days earlier and the percent change.
 
@@ -306,3 +324,15 @@ FROM (
 ) k
 GROUP BY vendor_name, raw_key
 """
+
+COMPETITOR_GMV_SHARE_SQL = f"""
+SELECT week_ending, category, competitor, gmv,
+       CASE WHEN SUM(gmv) OVER (PARTITION BY week_ending, category) = 0 THEN NULL
+            ELSE gmv / SUM(gmv) OVER (PARTITION BY week_ending, category) * 100.0 END AS share_pct
+FROM (
+    SELECT week_ending, category, competitor, COALESCE(SUM(gmv), 0.0) AS gmv
+    FROM ({MERGED_ALL_WEEKS_SQL}) m
+    WHERE category IS NOT NULL AND competitor IS NOT NULL
+    GROUP BY ALL
+) g
+"""

@@ -235,6 +235,11 @@ def flagged_accounts_top(spark: SparkSession, tables_dir: str, as_of=AS_OF, limi
     return churn.flagged_accounts(churn_full_history_scores(spark, tables_dir, as_of), limit)
 
 
+def csm_risk_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """At-risk accounts and recurring revenue per customer-success owner (full-history scores)."""
+    return churn.csm_risk_summary(churn_full_history_scores(spark, tables_dir, as_of))
+
+
 def true_spend_90d(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Each customer's 90-day transactions and spend without fan-out or repeats."""
     since = as_date(as_of) - dt.timedelta(days=90)
@@ -372,6 +377,12 @@ def vendor_row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def competitor_gmv_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each competitor's weekly GMV and share of its category, every week."""
+    responses, vendors = _vendor_inputs(spark, tables_dir)
+    return market.competitor_gmv_share(market.merge_vendor_feeds(responses, vendors))
+
+
 def gmv_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly GMV per category and vendor with the previous week and the change."""
     responses, vendors = _vendor_inputs(spark, tables_dir)

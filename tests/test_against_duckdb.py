@@ -62,6 +62,8 @@ CASES = [
     (stream_reports.vendor_feed_stream, market.MERGED_ALL_WEEKS_SQL),
     (stream_reports.stage_users_stream, funnel.STAGE_USERS_DEFAULT_SQL),
     (stream_reports.login_activity_stream, login_stream.LOGIN_ACTIVITY_SQL),
+    (reports.csm_risk_summary, churn.CSM_RISK_SUMMARY_SQL),
+    (reports.competitor_gmv_share, market.COMPETITOR_GMV_SHARE_SQL),
 ]
 
 

@@ -103,3 +103,19 @@ def test_delivery_grid_and_audit(spark):
     }
     audit = {r.week_ending: tuple(r[1:]) for r in vendor_row_count_audit(delivery, merge_vendor_feeds(calls, VENDORS)).collect()}
     assert audit == {W1: (4, 3, 1, 2), W2: (2, 2, 0, 2)}
+
+
+def test_competitor_gmv_share(spark):
+    from revlens.operators.market import competitor_gmv_share
+
+    rows = [
+        (W1, "Toys", "X", 30.0),
+        (W1, "Toys", "X", 10.0),
+        (W1, "Toys", "Y", 60.0),
+        (W1, "Toys", None, 99.0),
+        (W1, "Games", "X", None),
+        (W2, None, "X", 5.0),
+    ]
+    df = spark.createDataFrame(rows, "week_ending DATE, category STRING, competitor STRING, gmv DOUBLE")
+    got = {(r.week_ending, r.category, r.competitor): (r.gmv, r.share_pct) for r in competitor_gmv_share(df).collect()}
+    assert got == {(W1, "Toys", "X"): (40.0, 40.0), (W1, "Toys", "Y"): (60.0, 60.0), (W1, "Games", "X"): (0.0, None)}
