@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from revlens.functions.dates import calendar_parts, days_between, midnight_timestamp
+from revlens.functions.dates import calendar_parts, days_between, midnight_timestamp, parse_timestamp
 from revlens.functions.numeric import guarded_percentage, lookup, nan_to_null, round_half_even
 from revlens.functions.text import UNICODE_WHITESPACE, normalize_name, normalized_key, strip_unicode
 
@@ -14,6 +14,7 @@ __all__ = [
     "nan_to_null",
     "normalize_name",
     "normalized_key",
+    "parse_timestamp",
     "round_half_even",
     "strip_unicode",
 ]

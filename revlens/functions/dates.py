@@ -17,6 +17,27 @@ def as_date(value: str | dt.date | dt.datetime) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def parse_timestamp(col: Column, fmt: str | None = None, errors: str = "raise") -> Column:
+    """Parse text into a timezone-free timestamp.
+
+    Without ``fmt`` ISO dates and date-times are accepted (``2024-01-01``,
+    ``2024-01-01T10:00:00``, ``2024-01-01 10:00:00.5``); with ``fmt`` the
+    Spark datetime pattern is used.  Text that does not parse fails the job
+    with the offending value (``errors="raise"``) or gives null
+    (``errors="null"``).  Null stays null.
+    """
+    if fmt is None:
+        parsed = col.cast("string").try_cast("timestamp_ntz")
+    else:
+        parsed = F.try_to_timestamp(col.cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+    if errors == "null":
+        return parsed
+    if errors != "raise":
+        raise ValueError(f"errors must be 'raise' or 'null', not {errors!r}")
+    failure = F.raise_error(F.concat(F.lit("cannot parse timestamp: "), col.cast("string")))
+    return F.when(col.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
+
+
 def midnight_timestamp(col: Column) -> Column:
     """A date, or ISO date text, as a timezone-free timestamp at midnight.
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from revlens.functions.dates import calendar_parts, midnight_timestamp
+from revlens.functions.dates import calendar_parts, parse_timestamp
 from revlens.functions.text import DUCKDB_WHITESPACE, normalize_name, strip_unicode
 
-log = logging.getLogger(__name__)
-
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Strip and lower-case column names and turn spaces into underscores.
@@ -66,16 +62,17 @@ def clean_table(df: DataFrame) -> DataFrame:
     return drop_duplicate_rows(trim_strings(normalize_column_names(df)))
 
 
-def add_date_parts(df: DataFrame, date_col: str) -> DataFrame:
-    """Turn ``date_col`` into a midnight timestamp and add its calendar parts.
+def add_date_parts(df: DataFrame, date_col: str, fmt: str | None = None, errors: str = "raise") -> DataFrame:
+    """Turn ``date_col`` into a timestamp and add its calendar parts.
 
     Adds ``<col>_year``, ``_month``, ``_quarter``, ``_week`` (ISO 8601) and
-    ``_weekday`` (full English name).  Dates, timestamps and ISO date text
-    are accepted.
+    ``_weekday`` (full English name).  Dates become midnight timestamps;
+    text is parsed as ISO (or with ``fmt``), and text that does not parse
+    fails the job unless ``errors="null"``.  Null dates give null parts.
     """
     field = df.schema[date_col].dataType.simpleString()
     if field == "string":
-        ts = midnight_timestamp(F.col(date_col))
+        ts = parse_timestamp(F.col(date_col), fmt, errors)
     else:
         ts = F.col(date_col).cast("timestamp_ntz")
     out = df.withColumn(date_col, ts)

@@ -215,11 +215,14 @@ def funnel_by_segment(
 ) -> DataFrame:
     """The funnel split by each customer's account segment.
 
-    Customers outside the CRM, or with no segment, form the null group.  The
-    segment lookup is one row per account, joined on customer_id.
+    Customers outside the CRM, or with no segment, form the null group.
+    Records are first reduced to distinct (customer, trimmed stage) pairs,
+    which is all a distinct-customer funnel needs; a customer with a huge
+    number of records then sends at most one row per stage to the join with
+    the one-row-per-account segment lookup.
     """
-    segments = latest_account_segment(accounts)
-    tagged = clean_records.join(segments, "customer_id", "left")
+    pairs = clean_records.select("customer_id", strip_unicode(F.col("stage_name")).alias("stage_name")).distinct()
+    tagged = pairs.join(latest_account_segment(accounts), "customer_id", "left")
     return funnel_conversion(tagged, stages=stages, by=["segment"])
 
 

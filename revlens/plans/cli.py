@@ -81,7 +81,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--replace", action="store_true", help="sales: replace the day instead of appending")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName(f"revlens-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"revlens-{args.job}")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .getOrCreate()
+    )
     try:
         result = run_job(spark, args.job, args.date, args.tables, args.warehouse, args.replace)
         result.show(truncate=False)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def funnel_conversion(
 ) -> DataFrame:
     """One day's stage-by-stage funnel, without validation."""
     records = unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"), [as_date(run_date)])
-    return funnel.funnel_conversion(records, stages)
+    return funnel.funnel_conversion(records, stages).orderBy("stage_order")
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -138,7 +139,9 @@ def approx_stage_users_daily(spark: SparkSession, tables_dir: str, rsd: float =
 def funnel_by_segment(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """One day's funnel per account segment; leads outside the CRM form the null group."""
     records = unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"), [as_date(run_date)])
-    return funnel.funnel_by_segment(records, read_table(spark, tables_dir, "accounts"))
+    return funnel.funnel_by_segment(records, read_table(spark, tables_dir, "accounts")).orderBy(
+        F.col("segment").asc_nulls_last(), "stage_order"
+    )
 
 
 def validate_funnel_checks(spark: SparkSession, tables_dir: str, run_date=RUN_DATE, raise_on_failure: bool = True) -> DataFrame:
@@ -217,7 +220,9 @@ def churn_full_history_scores(spark: SparkSession, tables_dir: str, as_of=AS_OF)
 
 def risk_tier_distribution(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Scored rows per churn tier (weekly job, default thresholds)."""
-    return churn.risk_tier_distribution(churn_weekly_scores(spark, tables_dir, as_of))
+    return churn.risk_tier_distribution(churn_weekly_scores(spark, tables_dir, as_of)).orderBy(
+        F.col("customers").desc(), "churn_risk_tier"
+    )
 
 
 def high_churn_gate(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -298,7 +303,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame
 
 def rfm_segment_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Customers and value per RFM segment."""
-    return rfm.rfm_segment_summary(rfm_segments(spark, tables_dir, as_of))
+    return rfm.rfm_segment_summary(rfm_segments(spark, tables_dir, as_of)).orderBy("rfm_segment")
 
 
 def frequency_rank_first(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -353,6 +358,9 @@ def merge_vendor_feeds(spark: SparkSession, tables_dir: str, week=WEEK, require_
     """
     responses, vendors = _vendor_inputs(spark, tables_dir)
     merged = market.merge_vendor_feeds(responses, vendors, None if week is None else [as_date(week)])
+    if require_data:
+        # Kept so the emptiness probe and the caller share one computation.
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
     if require_data and merged.isEmpty():
         raise RunFailed(f"vendor merge {week}: no enabled feed has records")
     return merged
