@@ -15,7 +15,7 @@ def test_api_source_fetches_each_request_on_executors(spark, workdir, monkeypatc
         json.dump({"data": [{"Category": "Toys", "GMV": 3.5}, {"Category": "Games", "GMV": 1.0}]}, fh)
     with open(os.path.join(feed, "2025-06-08.json"), "w") as fh:
         fh.write("<html>busy</html>")
-    monkeypatch.setenv("TEST_FEED_TOKEN", "secret-value")
+    monkeypatch.setenv("TEST_FEED_TOKEN", "secret-value")  # a made-up token
     requests = [{"source": "orbel", "url": f"file://{feed}", "date": d} for d in ("2025-06-01", "2025-06-08", "2025-06-15")]
     spark.dataSource.register(ApiResponses)
     calls = (

@@ -13,7 +13,7 @@ from revlens.sources.responses import (
 
 SALES = "response_id BIGINT, request_date DATE, page INT, attempt INT, http_status INT, body STRING"
 VENDOR = "response_id BIGINT, vendor_name STRING, week_ending DATE, page INT, fetched_at TIMESTAMP, http_status INT, body STRING"
-D1, D2, D3 = dt.date(2025, 1, 10), dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+DAY1, DAY2, DAY3 = dt.date(2025, 1, 10), dt.date(2025, 3, 1), dt.date(2025, 3, 2)
 
 
 def _sales(spark):
@@ -30,12 +30,12 @@ def _sales(spark):
         }
     )
     rows = [
-        (1, D1, 1, 1, 200, old),
-        (2, D2, 1, 1, 503, "<html>busy</html>"),
-        (3, D2, 1, 2, 200, new),
-        (4, D2, 2, 1, 200, '{"records": [{"customer_id": 1'),
-        (5, D3, 1, 1, 200, '{"count": 0}'),
-        (6, D3, 2, 1, 429, None),
+        (1, DAY1, 1, 1, 200, old),
+        (2, DAY2, 1, 1, 503, "<html>busy</html>"),
+        (3, DAY2, 1, 2, 200, new),
+        (4, DAY2, 2, 1, 200, '{"records": [{"customer_id": 1'),
+        (5, DAY3, 1, 1, 200, '{"count": 0}'),
+        (6, DAY3, 2, 1, 429, None),
     ]
     return spark.createDataFrame(rows, SALES)
 
@@ -63,9 +63,9 @@ def test_failed_calls_are_reported(spark):
 
 def test_validation_per_day(spark):
     out = {r.request_date: r for r in sales_response_validation(_sales(spark)).collect()}
-    assert (out[D1].records, out[D1].ok) == (1, True)
-    assert (out[D2].records, out[D2].http_error, out[D2].invalid_json, out[D2].bad_dates, out[D2].ok) == (3, False, True, 1, False)
-    assert (out[D3].records, out[D3].http_error, out[D3].ok) == (0, True, False)
+    assert (out[DAY1].records, out[DAY1].ok) == (1, True)
+    assert (out[DAY2].records, out[DAY2].http_error, out[DAY2].invalid_json, out[DAY2].bad_dates, out[DAY2].ok) == (3, False, True, 1, False)
+    assert (out[DAY3].records, out[DAY3].http_error, out[DAY3].ok) == (0, True, False)
 
 
 def test_vendor_unwrap_normalises_each_feed(spark):

@@ -6,7 +6,7 @@ from revlens.sinks.tables import TableNotEmpty, read_stored, stringify_temporal,
 from revlens.sources.json_files import read_json_records, write_json_records
 
 SCHEMA = "stage STRING, users BIGINT, loaded_date DATE"
-D1, D2 = dt.date(2025, 5, 19), dt.date(2025, 5, 20)
+DAY1, DAY2 = dt.date(2025, 5, 19), dt.date(2025, 5, 20)
 
 
 def _rows(spark, day, n=2):
@@ -16,7 +16,7 @@ def _rows(spark, day, n=2):
 def test_append_creates_and_matches_by_name(spark, workdir):
     target = f"{workdir}/t"
     assert not table_exists(spark, target)
-    write_table(_rows(spark, D1), target, partition_by=["loaded_date"])
+    write_table(_rows(spark, DAY1), target, partition_by=["loaded_date"])
     assert table_exists(spark, target)
     assert table_exists(spark, "t", warehouse=workdir)
     late = spark.createDataFrame([(7, "x")], "users BIGINT, stage STRING")
@@ -29,14 +29,14 @@ def test_append_creates_and_matches_by_name(spark, workdir):
 
 def test_replace_partition_and_skip_empty(spark, workdir):
     target = f"{workdir}/t"
-    write_table(_rows(spark, D1), target, partition_by=["loaded_date"])
-    write_table(_rows(spark, D2), target, partition_by=["loaded_date"])
+    write_table(_rows(spark, DAY1), target, partition_by=["loaded_date"])
+    write_table(_rows(spark, DAY2), target, partition_by=["loaded_date"])
     for _ in range(2):
-        write_table(_rows(spark, D2, 3), target, mode="overwrite", partition_by=["loaded_date"], replace_partitions=True)
+        write_table(_rows(spark, DAY2, 3), target, mode="overwrite", partition_by=["loaded_date"], replace_partitions=True)
     counts = {}
     for r in read_stored(spark, target).collect():
         counts[r.loaded_date] = counts.get(r.loaded_date, 0) + 1
-    assert counts == {D1: 2, D2: 3}
+    assert counts == {DAY1: 2, DAY2: 3}
     empty = spark.createDataFrame([], SCHEMA)
     assert write_table(empty, target, mode="append") is False
     assert write_table(empty, target, mode="overwrite") is False
@@ -45,13 +45,13 @@ def test_replace_partition_and_skip_empty(spark, workdir):
 
 def test_write_if_empty(spark, workdir):
     target = f"{workdir}/t"
-    write_table(_rows(spark, D1).limit(0), target, mode="overwrite", skip_empty=False)
-    assert write_table(_rows(spark, D1), target, mode="if_empty") is True
+    write_table(_rows(spark, DAY1).limit(0), target, mode="overwrite", skip_empty=False)
+    assert write_table(_rows(spark, DAY1), target, mode="if_empty") is True
     with pytest.raises(TableNotEmpty):
-        write_table(_rows(spark, D2), target, mode="if_empty")
+        write_table(_rows(spark, DAY2), target, mode="if_empty")
     assert read_stored(spark, target).count() == 2
     fresh = f"{workdir}/fresh"
-    assert write_table(_rows(spark, D1), fresh, mode="if_empty") is True
+    assert write_table(_rows(spark, DAY1), fresh, mode="if_empty") is True
 
 
 def test_stringify_temporal_is_utc_and_zone_independent(spark):
