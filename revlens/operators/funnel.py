@@ -97,27 +97,38 @@ def funnel_conversion(
     The first stage and 0/0 give conversion 100 and drop-off 0; x/0 gives
     null.  Stages are counted independently, so conversion may exceed 100.
 
-    Distinct counts ignore repeated records, so this can take trimmed
-    records without the deduplication shuffle.  The per-stage window holds
-    one row per listed stage and group, a size fixed by the stage list.
+    Distinct counts ignore repeated records, so this can take raw records
+    without the deduplication shuffle.  The distinct count is planned as
+    (group, stage, customer) then (group, stage), so a very large stage is
+    spread over all tasks; after that each group holds one row per listed
+    stage, a size fixed by the stage list.
     """
     stages = list(stages)
     if not stages:
         raise ValueError("the stage list must not be empty")
-    counts = stage_distinct_users(
-        records, by=by, stages=stages, stage_col=stage_col, customer_col=customer_col, out_stage_col="stage"
+    # Records of unlisted stages keep their group under a null stage with no
+    # customer, so every group with a record survives the aggregate.
+    trimmed = records.select(*by, strip_unicode(F.col(stage_col)).alias("stage"), F.col(customer_col))
+    listed = F.col("stage").isin(stages)
+    keyed = trimmed.select(
+        *by,
+        F.when(listed, F.col("stage")).alias("stage"),
+        F.when(listed, F.col(customer_col)).alias(customer_col),
     )
-    if by:
-        groups = records.select(*by).distinct()
-    else:
-        groups = records.sparkSession.range(1).select()
-    spine = groups.select(*by, F.inline(_stage_array(stages)))
-    cond = [spine[c].eqNullSafe(counts[c]) for c in by] + [spine["stage"] == counts["stage"]]
-    joined = spine.join(counts, cond, "left").select(
-        *[spine[c] for c in by],
-        spine["stage"],
-        spine["stage_order"].cast("int").alias("stage_order"),
-        F.coalesce(counts["users"], F.lit(0)).cast("bigint").alias("users"),
+    per_stage = keyed.groupBy(*by, "stage").agg(F.count_distinct(customer_col).alias("users"))
+    # Each group's counts (at most one per listed stage) become one map, and
+    # the stage list is expanded from it: one chain, no join, one read.
+    per_group = per_stage.groupBy(*by).agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("stage").isNotNull(), F.struct(F.col("stage"), F.col("users"))))
+        ).alias("_users")
+    )
+    spine = per_group.select(*by, "_users", F.inline(_stage_array(stages)))
+    joined = spine.select(
+        *by,
+        "stage",
+        F.col("stage_order").cast("int").alias("stage_order"),
+        F.coalesce(F.try_element_at(F.col("_users"), F.col("stage")), F.lit(0)).cast("bigint").alias("users"),
     )
     return add_conversion_columns(joined, by)
 

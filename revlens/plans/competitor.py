@@ -87,12 +87,13 @@ def competitor_insights_backfill(
         if max_chunks is not None and n >= max_chunks:
             break
         merged = merge_vendor_feeds(vendor_responses, vendors, chunk).persist(StorageLevel.MEMORY_AND_DISK)
-        # Every week in the chunk has data, so neither write needs an emptiness probe.
+        # Every week in the chunk has data, so neither write needs an emptiness
+        # probe.  GMV is a few rows per week, so each week is one file.
         write_table(
             merged, raw_target, mode="overwrite", partition_by=["week_ending"], replace_partitions=True, skip_empty=False
         )
         write_table(
-            gmv_by_category(merged),
+            gmv_by_category(merged).repartition("week_ending"),
             gmv_target,
             mode="overwrite",
             partition_by=["week_ending"],

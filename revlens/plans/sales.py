@@ -144,9 +144,10 @@ def sales_funnel_backfill(
             "request_date", "loaded_date"
         )
         # Every day in the chunk validated with records, so the funnel is not
-        # empty and the write needs no emptiness probe (which would compute it twice).
+        # empty and the write needs no emptiness probe (which would compute it
+        # twice).  A day is five rows, so each day is written as one file.
         write_table(
-            funnel.select(*FUNNEL_COLUMNS),
+            funnel.select(*FUNNEL_COLUMNS).repartition("loaded_date"),
             target,
             mode="overwrite",
             partition_by=["loaded_date"],

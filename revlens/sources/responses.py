@@ -51,7 +51,8 @@ def spread_calls(calls: DataFrame) -> DataFrame:
     step, so the rows are redistributed first.  Scans that already have at
     least one partition per core are left alone.
     """
-    cores = calls.sparkSession.sparkContext.defaultParallelism
+    spark = calls.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if calls.rdd.getNumPartitions() < cores:
         return calls.repartition(cores)
     return calls
@@ -202,40 +203,29 @@ def sales_response_validation(
     Columns: request_date, records, http_error (a final attempt's status is
     not 200), invalid_json (a final attempt with status 200 has a body that
     is not JSON), bad_dates (non-null event dates that are not ISO text) and
-    ok.  Computed in one pass over the day's final attempts: a per-call
-    aggregate of the records first, then one row per day.
+    ok.  One pass: each final attempt is exploded outer-wise, so calls
+    without records still contribute their flags, and one aggregate per day
+    follows.
     """
     calls = parse_response_bodies(final_sales_attempts(_sales_days(responses, run_dates)), "records")
-    per_call = calls.select(
+    rows = calls.select(
         "request_date",
         F.coalesce(F.col("http_status") != 200, F.lit(True)).alias("http_error"),
         ((F.col("http_status") == 200) & ~F.col("valid_json")).alias("invalid_json"),
-        F.when(F.col("ok"), F.coalesce(F.size("items"), F.lit(0))).otherwise(F.lit(0)).alias("n"),
-        F.when(
-            F.col("ok"),
-            F.size(
-                F.filter(
-                    F.coalesce(F.col("items"), F.array().cast("array<map<string,string>>")),
-                    lambda r: ~event_date_is_valid(
-                        _field(
-                            F.transform(
-                                F.map_entries(r),
-                                lambda e: F.struct(normalized_key(e["key"]).alias("k"), e["value"].alias("v")),
-                            ),
-                            "event_date",
-                        )
-                    ),
-                )
-            ),
-        )
-        .otherwise(F.lit(0))
-        .alias("bad"),
+        F.explode_outer("items").alias("rec"),
     )
-    day = per_call.groupBy("request_date").agg(
-        F.sum("n").cast("bigint").alias("records"),
+    event_date = _field(
+        F.transform(
+            F.map_entries(F.col("rec")),
+            lambda e: F.struct(normalized_key(e["key"]).alias("k"), e["value"].alias("v")),
+        ),
+        "event_date",
+    )
+    day = rows.groupBy("request_date").agg(
+        F.count("rec").alias("records"),
         F.bool_or("http_error").alias("http_error"),
         F.bool_or("invalid_json").alias("invalid_json"),
-        F.sum("bad").cast("bigint").alias("bad_dates"),
+        F.count_if(F.col("rec").isNotNull() & ~event_date_is_valid(event_date)).alias("bad_dates"),
     )
     return day.withColumn(
         "ok",
