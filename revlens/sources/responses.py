@@ -81,6 +81,14 @@ def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "bod
     ).drop("_parsed")
 
 
+def _normalized_entries(record: Column) -> Column:
+    """A record map as an array of (normalised key ``k``, value ``v``) pairs."""
+    return F.transform(
+        F.map_entries(record),
+        lambda e: F.struct(normalized_key(e["key"]).alias("k"), e["value"].alias("v")),
+    )
+
+
 def _field(entries: Column, name: str) -> Column:
     """The value of the first entry whose normalised key is ``name``."""
     hits = F.filter(entries, lambda e: e["k"] == F.lit(name))
@@ -96,8 +104,13 @@ def _explode_records(
     keep: Sequence[str],
     fields: Mapping[str, str],
     cap: int | None = None,
+    sent_flag: str | None = None,
 ) -> DataFrame:
-    """One row per element of ``items`` with typed, name-normalised fields."""
+    """One row per element of ``items`` with typed, name-normalised fields.
+
+    ``sent_flag`` names a field whose presence in the record (with any
+    value, null included) is reported as ``_<field>_sent``.
+    """
     # The outer explode plus a filter on its position keeps Spark from
     # inferring a filter on the array that it would push below the point
     # where the rows are spread out, back into a single scan task.
@@ -107,20 +120,16 @@ def _explode_records(
     if cap is not None:
         exploded = exploded.filter(F.col("pos0") < F.lit(cap))
     entries = exploded.select(
-        *keep,
-        (F.col("pos0") + 1).cast("int").alias("pos"),
-        F.transform(
-            F.map_entries("rec"),
-            lambda e: F.struct(normalized_key(e["key"]).alias("k"), e["value"].alias("v")),
-        ).alias("entries"),
+        *keep, (F.col("pos0") + 1).cast("int").alias("pos"), _normalized_entries(F.col("rec")).alias("entries")
+    )
+    flags = (
+        [F.exists("entries", lambda e: e["k"] == F.lit(sent_flag)).alias(f"_{sent_flag}_sent")] if sent_flag else []
     )
     return entries.select(
         *keep,
         "pos",
         *[_typed(_field(F.col("entries"), name), t).alias(name) for name, t in fields.items()],
-        F.exists("entries", lambda e: e["k"] == F.lit("deal_value")).alias("_deal_value_sent")
-        if "deal_value" in fields
-        else F.lit(None).alias("_deal_value_sent"),
+        *flags,
     )
 
 
@@ -161,8 +170,9 @@ def unwrap_sales_records(
     whether the record carried a deal value field at all.
     """
     calls = parse_response_bodies(final_sales_attempts(_sales_days(responses, run_dates)), "records")
-    out = _explode_records(calls, ["response_id", "request_date"], SALES_RECORD_FIELDS, cap)
-    return out if with_deal_flag else out.drop("_deal_value_sent")
+    return _explode_records(
+        calls, ["response_id", "request_date"], SALES_RECORD_FIELDS, cap, "deal_value" if with_deal_flag else None
+    )
 
 
 def failed_calls(calls: DataFrame) -> DataFrame:
@@ -214,13 +224,7 @@ def sales_response_validation(
         ((F.col("http_status") == 200) & ~F.col("valid_json")).alias("invalid_json"),
         F.explode_outer("items").alias("rec"),
     )
-    event_date = _field(
-        F.transform(
-            F.map_entries(F.col("rec")),
-            lambda e: F.struct(normalized_key(e["key"]).alias("k"), e["value"].alias("v")),
-        ),
-        "event_date",
-    )
+    event_date = _field(_normalized_entries(F.col("rec")), "event_date")
     day = rows.groupBy("request_date").agg(
         F.count("rec").alias("records"),
         F.bool_or("http_error").alias("http_error"),
@@ -251,9 +255,9 @@ def unwrap_vendor_records(calls: DataFrame) -> DataFrame:
     fields; text stays as sent and absent fields are null.
     """
     parsed = parse_response_bodies(spread_calls(calls).withColumnRenamed("vendor_name", "vendor_source"), "data")
-    return _explode_records(
-        parsed, ["response_id", "vendor_source", "week_ending"], VENDOR_RECORD_FIELDS
-    ).select("response_id", "pos", "vendor_source", "week_ending", *VENDOR_RECORD_FIELDS).drop("_deal_value_sent")
+    return _explode_records(parsed, ["response_id", "vendor_source", "week_ending"], VENDOR_RECORD_FIELDS).select(
+        "response_id", "pos", "vendor_source", "week_ending", *VENDOR_RECORD_FIELDS
+    )
 
 
 def vendor_feed_keys(calls: DataFrame) -> DataFrame:
