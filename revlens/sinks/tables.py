@@ -100,6 +100,9 @@ def write_table(
     See the module docstring for the modes.  With ``replace_partitions`` an
     overwrite touches only the partitions present in ``df`` (dynamic
     partition overwrite), so rerunning one day replaces that day alone.
+    The emptiness probe of ``skip_empty`` runs the plan up to its first row,
+    so an expensive input should be persisted or checkpointed first (the jobs
+    do), or written with ``skip_empty=False`` when it cannot be empty.
     """
     spark = df.sparkSession
     if mode not in ("append", "overwrite", "if_empty"):
