@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
@@ -38,13 +40,19 @@ def trim_strings(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Keep each distinct row once; nulls and NaN compare equal to themselves.
 
     Map columns cannot be compared, so they are deduplicated by their sorted
-    entries.  The aggregate runs map-side first, so repeats are removed
-    before the shuffle.
+    entries.  Without ``cluster_by`` the aggregate runs map-side first, which
+    pays off when repeats are common.  With ``cluster_by`` (a key that equal
+    rows necessarily share, and that no value dominates, such as an event
+    id) rows are shuffled once on that key and deduplicated inside each
+    partition; when repeats are rare this skips map-side hash tables that
+    would reduce nothing and spill on large inputs.  The result is the same.
     """
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     maps = [f.name for f in df.schema.fields if isinstance(f.dataType, MapType)]
     if not maps:
         return df.dropDuplicates()
@@ -53,13 +61,14 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(keys).drop(*[f"__{m}_entries" for m in maps])
 
 
-def clean_table(df: DataFrame) -> DataFrame:
+def clean_table(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Tidy names, trim text, then drop exact repeats.
 
     Rows that differed only in padding collapse into one, and cleaning a
-    clean table changes nothing.
+    clean table changes nothing.  ``cluster_by`` names columns (after name
+    tidying) to deduplicate within, as in :func:`drop_duplicate_rows`.
     """
-    return drop_duplicate_rows(trim_strings(normalize_column_names(df)))
+    return drop_duplicate_rows(trim_strings(normalize_column_names(df)), cluster_by)
 
 
 def add_date_parts(df: DataFrame, date_col: str, fmt: str | None = None, errors: str = "raise") -> DataFrame:

@@ -25,7 +25,7 @@ from revlens.plans import RunFailed
 from revlens.plans.churn import churn_risk_weekly_scoring
 from revlens.plans.competitor import competitor_insights_weekly_load
 from revlens.plans.sales import sales_funnel_daily_load
-from revlens.session import new_run_dir
+from revlens.session import RESPONSE_READER_BATCH_ROWS, new_run_dir
 from revlens.sources.tables import read_table
 
 JOBS = ("sales", "churn", "competitor")
@@ -87,6 +87,7 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(RESPONSE_READER_BATCH_ROWS))
         .getOrCreate()
     )
     try:

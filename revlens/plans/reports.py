@@ -275,13 +275,13 @@ def sql_query_scan(spark: SparkSession, tables_dir: str, sql: str = churn.ACTIVI
 
 
 def logins_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct login row once."""
-    return drop_duplicate_rows(read_table(spark, tables_dir, "logins"))
+    """Every distinct login row once, deduplicated within each login id."""
+    return drop_duplicate_rows(read_table(spark, tables_dir, "logins"), cluster_by=["login_id"])
 
 
 def clean_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The account export with text trimmed and exact repeats dropped."""
-    return clean_table(read_table(spark, tables_dir, "accounts"))
+    """The account export with text trimmed and exact repeats dropped, within each account."""
+    return clean_table(read_table(spark, tables_dir, "accounts"), cluster_by=["customer_id"])
 
 
 # -------------------------------------------------------------------- RFM ----

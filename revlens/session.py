@@ -33,11 +33,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app_name: str = "revlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+# Rows per Parquet column batch when reading.  Landed API responses hold bodies
+# of up to about a megabyte, and the reader allocates a whole batch of a column
+# at once, so the default of 4096 rows could need gigabytes per task.
+RESPONSE_READER_BATCH_ROWS = 256
+
+
+def local_session(
+    app_name: str = "revlens", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.sql.parquet.columnarReaderBatchSize", str(RESPONSE_READER_BATCH_ROWS))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -48,14 +48,18 @@ def spread_calls(calls: DataFrame) -> DataFrame:
 
     A landed-response table has few rows with large bodies, often in one
     Parquet row group, which Spark reads as one task; parsing is the heavy
-    step, so the rows are redistributed first.  Scans that already have at
-    least one partition per core are left alone.
+    step, so the rows are redistributed first.  They are hashed on the call
+    key: a round-robin split would first sort every row by its full bytes
+    (to stay deterministic on retry), which for large bodies costs more than
+    the parse.  Scans that already have a partition per core are left alone.
     """
     spark = calls.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if calls.rdd.getNumPartitions() < cores:
-        return calls.repartition(cores)
-    return calls
+    if calls.rdd.getNumPartitions() >= cores:
+        return calls
+    if "response_id" in calls.columns:
+        return calls.repartition(cores, "response_id")
+    return calls.repartition(cores)
 
 
 def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "body") -> DataFrame:
@@ -119,16 +123,24 @@ def _explode_records(
     )
     if cap is not None:
         exploded = exploded.filter(F.col("pos0") < F.lit(cap))
-    entries = exploded.select(
-        *keep, (F.col("pos0") + 1).cast("int").alias("pos"), _normalized_entries(F.col("rec")).alias("entries")
-    )
-    flags = (
-        [F.exists("entries", lambda e: e["k"] == F.lit(sent_flag)).alias(f"_{sent_flag}_sent")] if sent_flag else []
-    )
-    return entries.select(
+    # A record that already uses a field's normalised name is read with a
+    # direct map lookup; only otherwise are its keys normalised and searched.
+    records = exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), "rec")
+
+    def value(name: str) -> Column:
+        direct = F.try_element_at(F.col("rec"), F.lit(name))
+        return F.coalesce(direct, _field(_normalized_entries(F.col("rec")), name))
+
+    flags = []
+    if sent_flag:
+        present = F.map_contains_key(F.col("rec"), F.lit(sent_flag)) | F.exists(
+            _normalized_entries(F.col("rec")), lambda e: e["k"] == F.lit(sent_flag)
+        )
+        flags.append(present.alias(f"_{sent_flag}_sent"))
+    return records.select(
         *keep,
         "pos",
-        *[_typed(_field(F.col("entries"), name), t).alias(name) for name, t in fields.items()],
+        *[_typed(value(name), t).alias(name) for name, t in fields.items()],
         *flags,
     )
 
