@@ -172,9 +172,9 @@ def sales_kpis(clean_records: DataFrame, by: Sequence[str] = (), won_stage: str
     total_leads: distinct customers in any stage; closed_won: distinct
     customers in the won stage; overall_conversion: won / max(leads, 1) *
     100 to 2 places; avg_deal_value and pipeline_value: mean and sum of
-    deal_value over rows, to 2 places half-even, computed on exact decimals.  When no record sent a deal value at
-    all (no ``deal_value`` column, or ``_deal_value_sent`` false throughout)
-    both deal KPIs are 0.
+    deal_value over rows, to 2 places half-even, computed on exact
+    decimals.  When no record sent a deal value at all (no ``deal_value``
+    column, or ``_deal_value_sent`` false throughout) both deal KPIs are 0.
     """
     cols = clean_records.columns
     has_deal = "deal_value" in cols
@@ -222,7 +222,7 @@ def latest_account_segment(accounts: DataFrame) -> DataFrame:
 
 
 def funnel_by_segment(
-    clean_records: DataFrame, accounts: DataFrame, stages: Sequence[str] = DEFAULT_STAGES
+    records: DataFrame, accounts: DataFrame, stages: Sequence[str] = DEFAULT_STAGES
 ) -> DataFrame:
     """The funnel split by each customer's account segment.
 
@@ -232,7 +232,7 @@ def funnel_by_segment(
     number of records then sends at most one row per stage to the join with
     the one-row-per-account segment lookup.
     """
-    pairs = clean_records.select("customer_id", strip_unicode(F.col("stage_name")).alias("stage_name")).distinct()
+    pairs = records.select("customer_id", strip_unicode(F.col("stage_name")).alias("stage_name")).distinct()
     tagged = pairs.join(latest_account_segment(accounts), "customer_id", "left")
     return funnel_conversion(tagged, stages=stages, by=["segment"])
 

@@ -227,21 +227,22 @@ def sales_response_validation(
     is not JSON), bad_dates (non-null event dates that are not ISO text) and
     ok.  One pass: each final attempt is exploded outer-wise, so calls
     without records still contribute their flags, and one aggregate per day
-    follows.
+    follows.  Records are counted by position, so a null array element
+    counts as a record here as it does when unwrapping.
     """
     calls = parse_response_bodies(final_sales_attempts(_sales_days(responses, run_dates)), "records")
     rows = calls.select(
         "request_date",
         F.coalesce(F.col("http_status") != 200, F.lit(True)).alias("http_error"),
         ((F.col("http_status") == 200) & ~F.col("valid_json")).alias("invalid_json"),
-        F.explode_outer("items").alias("rec"),
+        F.posexplode_outer("items").alias("pos0", "rec"),
     )
     event_date = _field(_normalized_entries(F.col("rec")), "event_date")
     day = rows.groupBy("request_date").agg(
-        F.count("rec").alias("records"),
+        F.count("pos0").alias("records"),
         F.bool_or("http_error").alias("http_error"),
         F.bool_or("invalid_json").alias("invalid_json"),
-        F.count_if(F.col("rec").isNotNull() & ~event_date_is_valid(event_date)).alias("bad_dates"),
+        F.count_if(F.col("pos0").isNotNull() & ~event_date_is_valid(event_date)).alias("bad_dates"),
     )
     return day.withColumn(
         "ok",

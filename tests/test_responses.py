@@ -61,6 +61,16 @@ def test_failed_calls_are_reported(spark):
     assert reasons == {4: "invalid json", 6: "http 429"}
 
 
+def test_null_elements_count_as_records_everywhere(spark):
+    # A made-up body whose array holds a null element between two records.
+    body = '{"records": [{"customer_id": 1, "event_date": "2025-01-10"}, null, {"customer_id": 2, "event_date": "bad"}]}'
+    resp = spark.createDataFrame([(1, DAY1, 1, 1, 200, body)], SALES)
+    rows = unwrap_sales_records(resp).orderBy("pos").collect()
+    assert [(r.pos, r.customer_id) for r in rows] == [(1, 1), (2, None), (3, 2)]
+    day = sales_response_validation(resp).collect()[0]
+    assert (day.records, day.bad_dates, day.ok) == (3, 1, False)
+
+
 def test_validation_per_day(spark):
     out = {r.request_date: r for r in sales_response_validation(_sales(spark)).collect()}
     assert (out[DAY1].records, out[DAY1].ok) == (1, True)
