@@ -371,3 +371,28 @@ SELECT p.request_date, CAST(COALESCE(n, 0) AS BIGINT) AS records, http_error, in
        NOT http_error AND NOT invalid_json AND COALESCE(bad, 0) = 0 AND COALESCE(n, 0) > 0 AS ok
 FROM per_day p LEFT JOIN recs USING (request_date)
 """
+
+_DUCKDB_REASON = """
+CASE WHEN http_status IS NULL THEN 'no response'
+     WHEN http_status <> 200 THEN 'http ' || CAST(http_status AS VARCHAR)
+     WHEN body IS NULL THEN 'empty body'
+     ELSE 'invalid json' END AS reason
+"""
+_DUCKDB_NOT_OK = "NOT COALESCE(http_status = 200 AND json_type(jbody) = 'OBJECT', false)"
+
+SALES_FAILED_CALLS_SQL = f"""
+WITH last AS (
+    SELECT request_date, page, MAX(attempt) AS attempt FROM sales_responses GROUP BY request_date, page
+), final AS (
+    SELECT r.*, CASE WHEN json_valid(r.body) THEN r.body END AS jbody
+    FROM sales_responses r JOIN last USING (request_date, page, attempt)
+)
+SELECT response_id, request_date, page, attempt, http_status, {_DUCKDB_REASON}
+FROM final WHERE {_DUCKDB_NOT_OK}
+"""
+
+VENDOR_FAILED_CALLS_SQL = f"""
+SELECT response_id, vendor_name, week_ending, page, http_status, {_DUCKDB_REASON}
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jbody FROM vendor_responses) c
+WHERE {_DUCKDB_NOT_OK}
+"""

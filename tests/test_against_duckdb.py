@@ -64,6 +64,8 @@ CASES = [
     (stream_reports.login_activity_stream, login_stream.LOGIN_ACTIVITY_SQL),
     (reports.csm_risk_summary, churn.CSM_RISK_SUMMARY_SQL),
     (reports.competitor_gmv_share, market.COMPETITOR_GMV_SHARE_SQL),
+    (reports.sales_failed_calls, responses.SALES_FAILED_CALLS_SQL),
+    (reports.vendor_failed_calls, responses.VENDOR_FAILED_CALLS_SQL),
 ]
 
 
