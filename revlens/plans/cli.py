@@ -79,10 +79,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--warehouse", required=True, help="folder the job's tables are stored in")
     parser.add_argument("--replace", action="store_true", help="sales: replace the day instead of appending")
+    parser.add_argument(
+        "--shuffle-partitions",
+        type=int,
+        default=None,
+        help="partitions each shuffle starts with; adaptive execution merges small ones, so size it for the largest "
+        "input (about its bytes / 128 MB)",
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
+    builder = SparkSession.builder
+    if args.shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(args.shuffle_partitions)).config(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(args.shuffle_partitions)
+        )
     spark = (
-        SparkSession.builder.appName(f"revlens-{args.job}")
+        builder.appName(f"revlens-{args.job}")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
