@@ -115,3 +115,30 @@ def test_validate_funnel_checks(spark):
     empty = spark.createDataFrame([], "stage STRING")
     result = {r.check_name: r.passed for r in validate_funnel(empty).collect()}
     assert result == {"not_empty": False, "has_stage_col": True, "no_negative_users": True}
+
+
+def test_funnel_per_group_against_brute_force(spark):
+    import random
+
+    import numpy as np
+
+    rng = random.Random(3)
+    pool = [*DEFAULT_STAGES, "Nurture", " Closed Won", None]
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, *range(12)]), rng.choice(pool)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g STRING, customer_id BIGINT, stage_name STRING").repartition(4)
+    got = {(r.g, r.stage): r for r in funnel_conversion(df, by=["g"]).collect()}
+    for g in {r[0] for r in rows}:
+        users = [len({c for gg, c, s in rows if gg == g and c is not None and s is not None and s.strip() == st}) for st in DEFAULT_STAGES]
+        for i, st in enumerate(DEFAULT_STAGES):
+            row = got[(g, st)]
+            assert row.users == users[i]
+            prev = users[i - 1] if i else None
+            if prev is None or (prev == 0 and users[i] == 0):
+                conv = 100.0
+            elif prev == 0:
+                conv = None
+            else:
+                conv = float(np.round(users[i] / prev * 100.0, 1))
+            assert row.conversion_pct == conv
+            assert row.pct_of_total == (None if users[0] == 0 else float(np.round(users[i] / users[0] * 100.0, 1)))
+    assert len(got) == 5 * len({r[0] for r in rows})

@@ -79,3 +79,18 @@ def test_json_roundtrip_keeps_types_and_null_columns(spark, workdir):
     assert sorted(back.collect()) == sorted(df.collect())
     text = "".join(open(p).read() for p in __import__("glob").glob(f"{workdir}/j/*.json"))
     assert '"empty":null' in text
+
+
+def test_catalog_tables(spark):
+    name = "revlens_catalog_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert not table_exists(spark, name)
+    write_table(_rows(spark, DAY1), name, mode="append")
+    assert table_exists(spark, name)
+    write_table(spark.createDataFrame([(3, "z")], "users BIGINT, stage STRING"), name, mode="append")
+    assert read_stored(spark, name).count() == 3
+    with pytest.raises(TableNotEmpty):
+        write_table(_rows(spark, DAY2), name, mode="if_empty")
+    write_table(_rows(spark, DAY2, 1), name, mode="overwrite")
+    assert [tuple(r) for r in read_stored(spark, name).collect()] == [("s0", 0, DAY2)]
+    spark.sql(f"DROP TABLE {name}")
