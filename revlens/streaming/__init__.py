@@ -2,13 +2,15 @@
 
 from revlens.streaming.landing import read_landed_stream
 from revlens.streaming.logins import login_activity_current, start_login_activity_stream
-from revlens.streaming.sales import start_stage_users_stream
-from revlens.streaming.vendors import start_vendor_feed_stream
+from revlens.streaming.sales import stage_users_current, start_stage_users_stream
+from revlens.streaming.vendors import start_vendor_feed_stream, vendor_feeds_current
 
 __all__ = [
     "login_activity_current",
     "read_landed_stream",
+    "stage_users_current",
     "start_login_activity_stream",
     "start_stage_users_stream",
     "start_vendor_feed_stream",
+    "vendor_feeds_current",
 ]

@@ -25,8 +25,10 @@ def start_vendor_feed_stream(
     Each micro-batch appends its calls to ``landed``, partitioned by
     week_ending, then re-merges only the weeks it touched from all their
     landed calls, so a later call of a page replaces the earlier one's rows.
-    The merged weeks replace their partitions in ``result``; weeks with no
-    data write nothing.
+    The merged weeks replace their partitions in ``result``; every touched
+    week also writes one marker row (null vendor_source), so a week whose
+    data disappears is still replaced.  Read the result with
+    :func:`vendor_feeds_current`.
     """
     vendors = list(vendors)
 
@@ -38,8 +40,19 @@ def start_vendor_feed_stream(
         batch.write.mode("append").partitionBy("week_ending").parquet(landed)
         calls = spark.read.parquet(landed).filter(F.col("week_ending").isin(touched))
         merged = merge_vendor_feeds(calls, vendors, touched)
-        write_table(merged, result, mode="overwrite", partition_by=["week_ending"], replace_partitions=True)
+        markers = spark.createDataFrame([(w,) for w in touched], "week_ending DATE").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in merged.schema.fields if f.name != "week_ending"],
+            "week_ending",
+        )
+        write_table(
+            merged.unionByName(markers), result, mode="overwrite", partition_by=["week_ending"], replace_partitions=True
+        )
 
     writer = vendor_responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def vendor_feeds_current(result: DataFrame) -> DataFrame:
+    """The stream's merged rows without its marker rows."""
+    return result.filter(F.col("vendor_source").isNotNull())
