@@ -1,13 +1,12 @@
 """Column expressions shared by the operators."""
 
-from revlens.functions.dates import calendar_parts, days_between, midnight_timestamp, parse_timestamp
+from revlens.functions.dates import calendar_parts, midnight_timestamp, parse_timestamp
 from revlens.functions.numeric import guarded_percentage, lookup, nan_to_null, round_half_even
 from revlens.functions.text import UNICODE_WHITESPACE, normalize_name, normalized_key, strip_unicode
 
 __all__ = [
     "UNICODE_WHITESPACE",
     "calendar_parts",
-    "days_between",
     "guarded_percentage",
     "lookup",
     "midnight_timestamp",

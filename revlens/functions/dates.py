@@ -61,9 +61,3 @@ def calendar_parts(col: Column, prefix: str) -> dict[str, Column]:
         f"{prefix}_week": F.weekofyear(col),
         f"{prefix}_weekday": F.date_format(col, "EEEE"),
     }
-
-
-def days_between(start: Column, end: Column | dt.date) -> Column:
-    """Whole calendar days from ``start`` to ``end`` (both dates)."""
-    e = F.lit(end) if isinstance(end, dt.date) else end
-    return F.datediff(e, start)
