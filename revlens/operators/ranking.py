@@ -23,11 +23,25 @@ SAMPLE_PER_BAND = 64
 
 
 def _band_expr(cuts: list[tuple], order_cols: Sequence[str]):
-    if not cuts:
-        return F.lit(0)
+    """The number of cut points below each row's key, as a balanced search tree.
+
+    Each row takes about log2(len(cuts)) comparisons; the tree holds each
+    cut point once.
+    """
     key = F.struct(*[F.col(c) for c in order_cols])
-    arr = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(cut, order_cols)]) for cut in cuts])
-    return F.size(F.filter(arr, lambda c: c < key))
+
+    def cut(i: int):
+        return F.struct(*[F.lit(v).alias(c) for v, c in zip(cuts[i], order_cols)])
+
+    def band(lo: int, hi: int):
+        # Rows whose key lies above cuts[lo-1] and at or below cuts[hi]
+        # (or in the open ends) fall in bands lo..hi+1.
+        if lo > hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > cut(mid), band(mid + 1, hi)).otherwise(band(lo, mid - 1))
+
+    return band(0, len(cuts) - 1)
 
 
 def exact_rank(
