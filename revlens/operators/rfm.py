@@ -106,6 +106,10 @@ def rfm_segments(base: DataFrame, rows_per_band: int = DEFAULT_ROWS_PER_BAND) ->
     r_score = F.when(r.isNull(), F.lit(None)).otherwise(r_score).cast("int")
     by_freq = exact_rank(stable, ["frequency", "customer_id"], "_f_rank", n=n, rows_per_band=rows_per_band)
     f = by_freq.withColumn("f_score", rank_quintile_score("_f_rank", n)).drop("_f_rank")
+    if n > rows_per_band:
+        # The second rank samples and counts its input again; keep the first
+        # rank's result rather than recomputing its window for each pass.
+        f = f.checkpoint(eager=True)
     by_money = exact_rank(f, ["monetary", "customer_id"], "_m_rank", n=n, rows_per_band=rows_per_band)
     scored = by_money.withColumns(
         {"m_score": rank_quintile_score("_m_rank", n), "r_score": r_score}
