@@ -57,9 +57,10 @@ def spread_calls(calls: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if calls.rdd.getNumPartitions() >= cores:
         return calls
-    if "response_id" in calls.columns:
-        return calls.repartition(cores, "response_id")
-    return calls.repartition(cores)
+    keys = ["response_id"] if "response_id" in calls.columns else [
+        c for c in ("source", "vendor_name", "request_date", "week_ending", "page") if c in calls.columns
+    ]
+    return calls.repartition(cores, *keys) if keys else calls.repartition(cores)
 
 
 def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "body") -> DataFrame:
