@@ -54,6 +54,16 @@ WORKLIST_SIZE = 500
 SOURCE_RECORD_CAP = 10_000
 
 
+def _sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a result whose size is fixed by its parameters (stages, tiers, segments).
+
+    After the last shuffle such a result is a handful of rows, so it is
+    sorted in one partition; a global sort would add a sampling job for
+    range partitioning.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse.rstrip("/") if warehouse else new_run_dir(spark, "warehouse")
 
@@ -105,7 +115,7 @@ def funnel_conversion(
 ) -> DataFrame:
     """One day's stage-by-stage funnel, without validation."""
     records = unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"), [as_date(run_date)])
-    return funnel.funnel_conversion(records, stages).orderBy("stage_order")
+    return _sorted_small(funnel.funnel_conversion(records, stages), "stage_order")
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
@@ -139,8 +149,10 @@ def approx_stage_users_daily(spark: SparkSession, tables_dir: str, rsd: float =
 def funnel_by_segment(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """One day's funnel per account segment; leads outside the CRM form the null group."""
     records = unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"), [as_date(run_date)])
-    return funnel.funnel_by_segment(records, read_table(spark, tables_dir, "accounts")).orderBy(
-        F.col("segment").asc_nulls_last(), "stage_order"
+    return _sorted_small(
+        funnel.funnel_by_segment(records, read_table(spark, tables_dir, "accounts")),
+        F.col("segment").asc_nulls_last(),
+        "stage_order",
     )
 
 
@@ -220,8 +232,10 @@ def churn_full_history_scores(spark: SparkSession, tables_dir: str, as_of=AS_OF)
 
 def risk_tier_distribution(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Scored rows per churn tier (weekly job, default thresholds)."""
-    return churn.risk_tier_distribution(churn_weekly_scores(spark, tables_dir, as_of)).orderBy(
-        F.col("customers").desc(), "churn_risk_tier"
+    return _sorted_small(
+        churn.risk_tier_distribution(churn_weekly_scores(spark, tables_dir, as_of)),
+        F.col("customers").desc(),
+        "churn_risk_tier",
     )
 
 
@@ -303,7 +317,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame
 
 def rfm_segment_summary(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Customers and value per RFM segment."""
-    return rfm.rfm_segment_summary(rfm_segments(spark, tables_dir, as_of)).orderBy("rfm_segment")
+    return _sorted_small(rfm.rfm_segment_summary(rfm_segments(spark, tables_dir, as_of)), "rfm_segment")
 
 
 def frequency_rank_first(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
