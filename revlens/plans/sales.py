@@ -25,7 +25,10 @@ from revlens.sinks.tables import read_stored, table_exists, write_table
 from revlens.sources.responses import (
     SALES_RECORDS_UNWRAP_SQL,
     SALES_RESPONSE_VALIDATION_SQL,
+    parsed_sales_calls,
+    sales_records_from_calls,
     sales_response_validation,
+    sales_validation_from_calls,
     unwrap_sales_records,
 )
 
@@ -118,46 +121,59 @@ def sales_funnel_backfill(
 ) -> DataFrame:
     """Run the daily funnel for every request date, resumably.
 
-    Days are validated in one pass; failed days go to ``failures_target``
-    with their reasons.  Good days are computed a chunk at a time, each
-    chunk as one distributed job over all its days, and stored with dynamic
-    partition overwrite, so a rerun replaces a day instead of duplicating it.
-    With ``resume`` days already stored are skipped.  ``max_chunks`` stops
-    early (as an interrupted run would).  Returns the stored rows of the
-    good days.
+    Days are processed a chunk at a time, each chunk as one distributed
+    job over all its days.  A chunk's calls are parsed once and kept
+    (memory, spilling to disk) for both its validation and its funnel, so
+    bodies are never parsed twice.  Good days are stored with dynamic
+    partition overwrite, so a rerun replaces a day instead of duplicating
+    it; with ``resume`` days already stored are skipped.  Days that fail
+    validation are never stored, so every run validates them again and
+    ``failures_target`` lists them all with their reasons once the run
+    completes.  ``max_chunks`` stops early (as an interrupted run would).
+    Returns the stored rows of the good days.
     """
-    checks = sales_response_validation(responses).collect()  # one row per calendar day
-    good = sorted(r["request_date"] for r in checks if r["ok"])
-    failed = [(r["request_date"], ", ".join(_reasons(r))) for r in checks if not r["ok"]]
-    failures = spark.createDataFrame(failed, "request_date DATE, reasons STRING")
-    failures.write.mode("overwrite").parquet(failures_target)
+    days = sorted(r[0] for r in responses.select("request_date").distinct().collect())  # one row per calendar day
     done: set[dt.date] = set()
     if resume and table_exists(spark, target):
         done = {r[0] for r in read_stored(spark, target).select("loaded_date").distinct().collect()}
-    todo = [d for d in good if d not in done]
+    todo = [d for d in days if d not in done]
     chunks = [todo[i : i + chunk_days] for i in range(0, len(todo), chunk_days)]
+    good = set(done) & set(days)
+    failed: list[tuple[dt.date, str]] = []
     for n, chunk in enumerate(chunks):
         if max_chunks is not None and n >= max_chunks:
             break
-        records = unwrap_sales_records(responses, chunk)
-        funnel = funnel_conversion(records, stages, by=["request_date"]).withColumnRenamed(
-            "request_date", "loaded_date"
-        )
-        # Every day in the chunk validated with records, so the funnel is not
-        # empty and the write needs no emptiness probe (which would compute it
-        # twice).  A day is five rows, so each day is written as one file.
-        write_table(
-            funnel.select(*FUNNEL_COLUMNS).repartition("loaded_date"),
-            target,
-            mode="overwrite",
-            partition_by=["loaded_date"],
-            replace_partitions=True,
-            skip_empty=False,
-        )
-        log.info("sales backfill stored %d days up to %s", len(chunk), chunk[-1])
+        calls = parsed_sales_calls(responses, chunk).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            checks = sales_validation_from_calls(calls).collect()  # one row per day of the chunk
+            ok_days = sorted(r["request_date"] for r in checks if r["ok"])
+            failed += [(r["request_date"], ", ".join(_reasons(r))) for r in checks if not r["ok"]]
+            if ok_days:
+                records = sales_records_from_calls(calls).filter(F.col("request_date").isin(ok_days))
+                funnel = funnel_conversion(records, stages, by=["request_date"]).withColumnRenamed(
+                    "request_date", "loaded_date"
+                )
+                # Every day written here validated with records, so the funnel
+                # is not empty and the write needs no emptiness probe.  A day is
+                # five rows, so each day is written as one file.
+                write_table(
+                    funnel.select(*FUNNEL_COLUMNS).repartition("loaded_date"),
+                    target,
+                    mode="overwrite",
+                    partition_by=["loaded_date"],
+                    replace_partitions=True,
+                    skip_empty=False,
+                )
+            good.update(ok_days)
+        finally:
+            calls.unpersist()
+        log.info("sales backfill checked %d days up to %s", len(chunk), chunk[-1])
+    spark.createDataFrame(sorted(failed), "request_date DATE, reasons STRING").write.mode("overwrite").parquet(
+        failures_target
+    )
     if not table_exists(spark, target):
         return spark.createDataFrame([], FUNNEL_SCHEMA)
-    return read_stored(spark, target).filter(F.col("loaded_date").isin(good)).select(*FUNNEL_COLUMNS)
+    return read_stored(spark, target).filter(F.col("loaded_date").isin(sorted(good))).select(*FUNNEL_COLUMNS)
 
 
 # DuckDB statements of the stored funnel rows: the daily load for 2025-05-20,

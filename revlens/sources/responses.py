@@ -167,6 +167,23 @@ def _sales_days(responses: DataFrame, run_dates: Sequence[dt.date] | None) -> Da
     return responses.filter(F.col("request_date").isin(list(run_dates)))
 
 
+def parsed_sales_calls(responses: DataFrame, run_dates: Sequence[dt.date] | None = None) -> DataFrame:
+    """The final attempts of the given days, with their bodies parsed once.
+
+    Feed the result to :func:`sales_records_from_calls` and
+    :func:`sales_validation_from_calls` (persisting it first) to validate
+    and unwrap the same days from a single parse.
+    """
+    return parse_response_bodies(final_sales_attempts(_sales_days(responses, run_dates)), "records")
+
+
+def sales_records_from_calls(calls: DataFrame, cap: int | None = None, with_deal_flag: bool = False) -> DataFrame:
+    """One row per record of already parsed sales calls; see :func:`unwrap_sales_records`."""
+    return _explode_records(
+        calls, ["response_id", "request_date"], SALES_RECORD_FIELDS, cap, "deal_value" if with_deal_flag else None
+    )
+
+
 def unwrap_sales_records(
     responses: DataFrame,
     run_dates: Sequence[dt.date] | None = None,
@@ -182,10 +199,7 @@ def unwrap_sales_records(
     request limit would.  ``with_deal_flag`` adds ``_deal_value_sent``,
     whether the record carried a deal value field at all.
     """
-    calls = parse_response_bodies(final_sales_attempts(_sales_days(responses, run_dates)), "records")
-    return _explode_records(
-        calls, ["response_id", "request_date"], SALES_RECORD_FIELDS, cap, "deal_value" if with_deal_flag else None
-    )
+    return sales_records_from_calls(parsed_sales_calls(responses, run_dates), cap, with_deal_flag)
 
 
 def failed_calls(calls: DataFrame) -> DataFrame:
@@ -226,12 +240,19 @@ def sales_response_validation(
     Columns: request_date, records, http_error (a final attempt's status is
     not 200), invalid_json (a final attempt with status 200 has a body that
     is not JSON), bad_dates (non-null event dates that are not ISO text) and
-    ok.  One pass: each final attempt is exploded outer-wise, so calls
-    without records still contribute their flags, and one aggregate per day
+    ok.
+    """
+    return sales_validation_from_calls(parsed_sales_calls(responses, run_dates))
+
+
+def sales_validation_from_calls(calls: DataFrame) -> DataFrame:
+    """The per-day validation of already parsed sales calls.
+
+    One pass: each final attempt is exploded outer-wise, so calls without
+    records still contribute their flags, and one aggregate per day
     follows.  Records are counted by position, so a null array element
     counts as a record here as it does when unwrapping.
     """
-    calls = parse_response_bodies(final_sales_attempts(_sales_days(responses, run_dates)), "records")
     rows = calls.select(
         "request_date",
         F.coalesce(F.col("http_status") != 200, F.lit(True)).alias("http_error"),
