@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import mixing, quality, sharding, simhash, urls
+from revlens.llm import lines, mixing, quality, sharding, simhash, urls
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,3 +42,9 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     grouped = simhash.group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), shingle=3, most=2)
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without passages of 50 words or more that an earlier place has."""
+    left = lines.delete_repeats(spark.read.parquet(f"{tables}/documents.parquet"))
+    return left.select("document.doc_id", "text", "n_deleted")
