@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import lines, mixing, quality, sharding, simhash, urls
+from revlens.llm import language_model, lines, mixing, pieces, quality, sharding, simhash, urls
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,3 +48,17 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without passages of 50 words or more that an earlier place has."""
     left = lines.delete_repeats(spark.read.parquet(f"{tables}/documents.parquet"))
     return left.select("document.doc_id", "text", "n_deleted")
+
+
+def sentencepiece(spark: SparkSession, tables: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    model = pieces.read_model()
+    rows = docs.select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
+    same = pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return rows.select("doc_id", "ids", same.alias("round_trip"))
+
+
+def lm_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model scores of every document, trained on six sevenths of them."""
+    return language_model.score(spark.read.parquet(f"{tables}/documents.parquet"))
