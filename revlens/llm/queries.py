@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import language_model, lines, mixing, pieces, quality, sharding, simhash, urls
+from revlens.llm import language_model, lines, mixing, pieces, quality, search, sharding, simhash, urls, warc
+from revlens.session import new_run_dir
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,3 +63,17 @@ def sentencepiece(spark: SparkSession, tables: str) -> DataFrame:
 def lm_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Language-model scores of every document, trained on six sevenths of them."""
     return language_model.score(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all pages to web archives and reads the records back."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
+    read = warc.read_archives(spark, path, payloads=False)
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def top_k(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best inner products for every fiftieth embedding."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return search.top_k(rows.select("vec_id", search.whole_numbers(F.col("embedding")).alias("vector")), F.col("vec_id") % 50 == 0, k=5)

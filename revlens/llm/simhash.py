@@ -32,24 +32,28 @@ def shingle_hashes(found: Column, length: int) -> Column:
     return F.when(n >= 0, F.transform(F.sequence(F.lit(0), F.greatest(n, F.lit(0))), shingle)).otherwise(whole)
 
 
+def _version() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def _majority(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         prints = []
         for hashes in batch["hashes"]:
             bits = np.unpackbits(np.asarray(hashes, "<i8").view("u1").reshape(-1, 8), axis=1, bitorder="little")
             prints.append(np.packbits(2 * bits.sum(axis=0, dtype="i8") > len(bits), bitorder="little").view("<i8")[0])
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "f": np.array(prints, "i8")})
+        yield batch.drop(columns="hashes").assign(f=np.array(prints, "i8"))
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and the 64-bit fingerprint ``f`` of each text, A-Z lower-cased.
+    """doc_id, version (hash of the text) and 64-bit fingerprint ``f`` of each text, A-Z lower-cased.
 
     A bit is set if more than half of the shingles' hashes have it, repeats
     counted.  A text without words, or a null one, has fingerprint 0.
     """
-    found = docs.select("doc_id", words(lower_ascii(F.col("text"))).alias("found"))
-    hashed = found.select("doc_id", shingle_hashes(F.col("found"), shingle).alias("hashes"))
-    return hashed.mapInPandas(_majority, "doc_id long, f long")
+    found = docs.select("doc_id", _version().alias("version"), words(lower_ascii(F.col("text"))).alias("found"))
+    hashed = found.select("doc_id", "version", shingle_hashes(F.col("found"), shingle).alias("hashes"))
+    return hashed.mapInPandas(_majority, "doc_id long, version long, f long")
 
 
 def _turned(f: Column, bits: int) -> Column:
@@ -95,28 +99,27 @@ def links(prints: DataFrame, most: int = 2) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 2) -> DataFrame:
-    """doc_id, fingerprint ``f`` and component_id of every document.
+    """doc_id, fingerprint ``f``, component_id and ``kept`` of every document.
 
     Documents are linked if their fingerprints differ in at most ``most`` bits, and
     component_id is the smallest doc_id that links reach, its own included.
     Repeated rows and ids each keep their row.  Null ids stay in the result and
     take part, but name a component only if it has no other id: then it is null.
+    ``kept`` is the id and version of the component's first document.
     """
     printed = fingerprints(docs, shingle).checkpoint()
-    smallest = printed.groupBy("f").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    smallest = printed.groupBy("f").agg(F.min(place).alias("place")).checkpoint()
     roots = components(links(smallest.select("f"), most)).checkpoint()
-    joined = smallest.join(roots, smallest.f == roots.node, "left").select("f", F.coalesce("root", "f").alias("root"), "doc_id")
-    named = joined.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    names = joined.join(named, "root").select("f", "component_id").checkpoint()
-    return printed.join(names, "f").select("doc_id", "f", "component_id")
+    joined = smallest.join(roots, smallest.f == roots.node, "left").select("f", F.coalesce("root", "f").alias("root"), "place")
+    named = joined.groupBy("root").agg(F.min("place").alias("kept"))
+    names = joined.join(named, "root").select("f", "kept").checkpoint()
+    return printed.join(names, "f").select("doc_id", "f", F.col("kept.doc_id").alias("component_id"), "kept")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, most: int = 2) -> DataFrame:
-    """The documents that name their component, with their own columns.
-
-    Of repeated ids one row stays.  Where a whole component has null ids, one of its rows stays.
-    """
-    named = group_near_duplicates(docs, shingle, most)
-    own = named.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(own, "doc_id").dropDuplicates(["doc_id"])
-    return kept
+    """The first document of every component, with its own columns; of repeated rows one stays."""
+    kept = group_near_duplicates(docs, shingle, most).select("kept").distinct()
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", _version().alias("version"))
+    same = (F.col("version") == F.col("kept.version")) & F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "version"]).select("document.*")

@@ -38,7 +38,7 @@ def test_measures_equal_a_plain_count(spark):
 
 
 def prose(i):
-    return " ".join(f"{w}{i * k if k % 3 else ''}" for k, w in enumerate("the hill and a dog of sea to light near".split() * 13))
+    return " ".join(f"{w}{(i + 1) * k if k % 3 else ''}" for k, w in enumerate("the hill and a dog of sea to light near".split() * 13))
 
 
 def test_symbol_soup_goes_and_prose_stays(spark):
