@@ -1,4 +1,4 @@
-"""Date expressions: calendar parts, day differences, midnight timestamps."""
+"""Date expressions: calendar parts, day differences, timestamps."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def as_date(value: str | dt.date | dt.datetime) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value)[:10])
+    return dt.datetime.fromisoformat(str(value)).date()
 
 
 def parse_timestamp(col: Column, fmt: str | None = None, errors: str = "raise") -> Column:
@@ -38,15 +38,6 @@ def parse_timestamp(col: Column, fmt: str | None = None, errors: str = "raise")
     return F.when(col.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 
 
-def midnight_timestamp(col: Column) -> Column:
-    """A date, or ISO date text, as a timezone-free timestamp at midnight.
-
-    Text that is not an ISO date (``YYYY-MM-DD``, optionally followed by a
-    time) gives null rather than failing the whole job.
-    """
-    return F.try_to_date(F.substring(col.cast("string"), 1, 10), "yyyy-MM-dd").cast("timestamp_ntz")
-
-
 def calendar_parts(col: Column, prefix: str) -> dict[str, Column]:
     """Calendar year, month, quarter, ISO-8601 week and full English weekday.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import calendar_parts, midnight_timestamp
+from revlens.functions.dates import calendar_parts, parse_timestamp
 from revlens.functions.text import DUCKDB_WHITESPACE, strip_unicode
 from revlens.sources.responses import (
     VENDOR_RECORD_FIELDS,
@@ -65,7 +65,7 @@ def merge_vendor_feeds(
     are normalised per record, so feeds with different spellings line up;
     fields a feed lacks are null.  Text is trimmed, rows equal in every
     output column (vendor and week included) are kept once, report_date
-    becomes a midnight timestamp with its calendar parts, and week_ending is
+    becomes a timestamp with its calendar parts (null if it is not a date), and week_ending is
     the call's week.  ``weeks=None`` merges every week in one job.
     """
     calls = latest_vendor_calls(_calls_for(vendor_responses, vendors, weeks))
@@ -73,7 +73,7 @@ def merge_vendor_feeds(
     text = [f for f, t in VENDOR_RECORD_FIELDS.items() if t == "string" and f != "report_date"]
     cleaned = recs.select(
         strip_unicode(F.col("vendor_source")).alias("vendor_source"),
-        midnight_timestamp(strip_unicode(F.col("report_date"))).alias("report_date"),
+        parse_timestamp(strip_unicode(F.col("report_date")), errors="null").alias("report_date"),
         *[strip_unicode(F.col(c)).alias(c) if c in text else F.col(c) for c in VENDOR_RECORD_FIELDS if c != "report_date"],
         "week_ending",
     ).dropDuplicates()
@@ -154,7 +154,7 @@ def feed_delivery(
     per_call = calls.select(
         "week_ending",
         "vendor_name",
-        F.when(F.col("ok"), F.coalesce(F.size("items"), F.lit(0))).otherwise(F.lit(0)).alias("_records"),
+        F.when(F.col("items").isNotNull(), F.size("items")).otherwise(F.lit(0)).alias("_records"),
         F.when(F.col("ok"), F.lit(0)).otherwise(F.lit(1)).alias("_failed"),
     )
     per_feed = per_call.groupBy("week_ending", "vendor_name").agg(
@@ -234,7 +234,7 @@ MERGED_ALL_WEEKS_SQL = f"""
 WITH recs AS ({_duckdb_vendor_records(_DUCKDB_LATEST_CALLS)}),
 clean AS (
     SELECT DISTINCT trim(vendor_source, {_T}) AS vendor_source,
-           CAST(TRY_CAST(substr(trim(report_date, {_T}), 1, 10) AS DATE) AS TIMESTAMP) AS report_date,
+           TRY_CAST(trim(report_date, {_T}) AS TIMESTAMP) AS report_date,
            trim(category, {_T}) AS category, gmv, trim(competitor, {_T}) AS competitor, avg_price, traffic, inventory,
            trim(region, {_T}) AS region, week_ending
     FROM recs

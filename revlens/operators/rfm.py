@@ -31,13 +31,14 @@ def rfm_base_metrics(
 ) -> DataFrame:
     """Per customer: recency_days, frequency and monetary.
 
-    recency_days: whole days from the latest date (at midnight) to as_of;
+    recency_days: whole days that have passed from the latest date or time to
+    as_of at midnight;
     frequency: rows with a date (repeats count); monetary: amount sum,
     nulls ignored and 0 when all are null.  Rows without a customer are
     left out.  Summed in the input's exact type (decimal money) and turned
     into a double last, so the result does not depend on partitioning.
     """
-    as_of_date = as_date(as_of)
+    midnight = F.lit(as_date(as_of)).cast("timestamp_ntz")
     rows = transactions.filter(F.col(customer_col).isNotNull())
     agg = rows.groupBy(customer_col).agg(
         F.max(date_col).alias("_last"),
@@ -46,7 +47,7 @@ def rfm_base_metrics(
     )
     return agg.select(
         F.col(customer_col).alias("customer_id"),
-        F.datediff(F.lit(as_of_date), F.col("_last").cast("date")).cast("int").alias("recency_days"),
+        F.floor(F.timestamp_diff("SECOND", F.col("_last").cast("timestamp_ntz"), midnight) / 86400).cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint"),
         F.coalesce(F.col("_sum").cast("double"), F.lit(0.0)).alias("monetary"),
     )

@@ -18,6 +18,7 @@ from revlens.operators.market import (
     merge_vendor_feeds,
 )
 from revlens.plans import RunFailed
+from revlens.session import scratch_root
 from revlens.sinks.tables import read_stored, table_exists, write_table
 
 log = logging.getLogger(__name__)
@@ -39,15 +40,15 @@ def competitor_insights_weekly_load(
     """
     w = as_date(week)
     vendors = enabled_vendors(vendor_sources)
-    merged = merge_vendor_feeds(vendor_responses, vendors, [w]).persist(StorageLevel.MEMORY_AND_DISK)
+    scratch_root(vendor_responses.sparkSession)
+    merged = merge_vendor_feeds(vendor_responses, vendors, [w]).checkpoint()
     if merged.isEmpty():
-        merged.unpersist()
         raise RunFailed(f"competitor run {w}: every enabled feed was empty or failed")
     write_table(merged, raw_target, mode="append", partition_by=["week_ending"])
     gmv = gmv_by_category(merged)
     write_table(gmv, gmv_target, mode="append", partition_by=["week_ending"])
-    pricing = competitor_pricing_index(merged)
-    log.info("competitor run %s: %d competitors priced", w, pricing.count())
+    for row in competitor_pricing_index(merged).orderBy("competitor").toLocalIterator():
+        log.info("competitor run %s: %s has pricing index %s", w, row["competitor"], row["avg_pricing_index"])
     return gmv
 
 

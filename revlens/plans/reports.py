@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,8 @@ from revlens.plans import RunFailed
 from revlens.plans.churn import churn_risk_weekly_scoring, churn_scores
 from revlens.plans.competitor import competitor_insights_backfill, competitor_insights_weekly_load
 from revlens.plans.sales import sales_funnel_backfill, sales_funnel_daily_load
-from revlens.session import new_run_dir
-from revlens.sinks.tables import read_stored, stringify_temporal
+from revlens.session import new_run_dir, scratch_root
+from revlens.sinks.tables import stringify_temporal
 from revlens.sources.json_files import read_json_records, write_json_records
 from revlens.sources.responses import (
     failed_calls,
@@ -356,7 +355,7 @@ def _vendor_inputs(spark: SparkSession, tables_dir: str):
 
 def vendor_records_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per vendor data record, all weeks, names normalised."""
-    return unwrap_vendor_records(read_table(spark, tables_dir, "vendor_responses"))
+    return unwrap_vendor_records(spread_calls(read_table(spark, tables_dir, "vendor_responses")))
 
 
 def vendor_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,10 +372,11 @@ def merge_vendor_feeds(spark: SparkSession, tables_dir: str, week=WEEK, require_
     responses, vendors = _vendor_inputs(spark, tables_dir)
     merged = market.merge_vendor_feeds(responses, vendors, None if week is None else [as_date(week)])
     if require_data:
-        # Kept so the emptiness probe and the caller share one computation.
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    if require_data and merged.isEmpty():
-        raise RunFailed(f"vendor merge {week}: no enabled feed has records")
+        # The emptiness probe and the caller share one computation.
+        scratch_root(spark)
+        merged = merged.checkpoint()
+        if merged.isEmpty():
+            raise RunFailed(f"vendor merge {week}: no enabled feed has records")
     return merged
 
 
@@ -446,8 +446,3 @@ def competitor_insights_backfill_report(spark: SparkSession, tables_dir: str, wa
         f"{root}/gmv_by_category_weekly",
         f"{root}/competitor_failed_weeks",
     )
-
-
-def stored_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table a job stored."""
-    return read_stored(spark, path)

@@ -21,15 +21,14 @@ from revlens.operators.funnel import (
 )
 from revlens.operators.quality import raise_on_failed_checks, validate_funnel
 from revlens.plans import RunFailed
+from revlens.session import scratch_root
 from revlens.sinks.tables import read_stored, table_exists, write_table
 from revlens.sources.responses import (
     SALES_RECORDS_UNWRAP_SQL,
     SALES_RESPONSE_VALIDATION_SQL,
     parsed_sales_calls,
     sales_records_from_calls,
-    sales_response_validation,
     sales_validation_from_calls,
-    unwrap_sales_records,
 )
 
 log = logging.getLogger(__name__)
@@ -64,9 +63,9 @@ def _reasons(row) -> list[str]:
     return reasons
 
 
-def check_sales_day(responses: DataFrame, run_date: dt.date) -> None:
-    """Raise :class:`RunFailed` unless the day's landed responses are usable."""
-    rows = sales_response_validation(responses, [run_date]).collect()
+def check_sales_day(validation: DataFrame, run_date: dt.date) -> None:
+    """Raise :class:`RunFailed` unless the day's validation row says its responses are usable."""
+    rows = validation.collect()
     if not rows:
         raise RunFailed(f"sales run {run_date}: no responses landed")
     if not rows[0]["ok"]:
@@ -89,11 +88,13 @@ def sales_funnel_daily_load(
     Returns the funnel rows with ``loaded_date``.
     """
     day = as_date(run_date)
-    check_sales_day(responses, day)
-    records = unwrap_sales_records(responses, [day], with_deal_flag=True)
-    clean = clean_sales_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    scratch_root(responses.sparkSession)
+    calls = parsed_sales_calls(responses, [day]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        funnel = funnel_conversion(clean, stages).withColumn("loaded_date", F.lit(day))
+        check_sales_day(sales_validation_from_calls(calls), day)
+        clean = clean_sales_records(sales_records_from_calls(calls, with_deal_flag=True))
+        # One row per stage: what is checked, stored and returned is computed once.
+        funnel = funnel_conversion(clean, stages).withColumn("loaded_date", F.lit(day)).checkpoint()
         raise_on_failed_checks(validate_funnel(funnel), f"sales funnel {day}")
         kpis = sales_kpis(clean).collect()[0]
         log.info("sales KPIs %s: %s", day, kpis.asDict())
@@ -105,7 +106,7 @@ def sales_funnel_daily_load(
             replace_partitions=replace_day,
         )
     finally:
-        clean.unpersist()
+        calls.unpersist()
     return funnel.select(*FUNNEL_COLUMNS)
 
 

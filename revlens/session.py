@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,9 +13,9 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session has none (a local run or a
-    test) is a fresh temporary folder created and registered as the checkpoint
-    folder, so that ``DataFrame.checkpoint()`` works the same way everywhere.
+    every executor can reach; a cluster session without one is refused.  Only
+    for a local master is a fresh temporary folder created and registered as
+    the checkpoint folder, so that ``DataFrame.checkpoint()`` works the same way.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -23,6 +24,8 @@ def scratch_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="revlens-")
     sc.setCheckpointDir(local)
     return local

@@ -2,11 +2,10 @@
 
 Each landed call is one row holding the HTTP status and the response text.
 A good sales body is ``{"records": [...]}`` and a good vendor body is
-``{"data": [...]}``.  Bodies are parsed on the executors with ``from_json``
-against a declared envelope; record objects are read as string maps so that
-field names can be normalised per record (``Customer ID`` is
-``customer_id``) before any typed column is taken from them.  Malformed text
-lands in a corrupt-record field instead of silently producing no rows, so it
+``{"data": [...]}``.  Bodies are parsed on the executors; record objects are
+read as string maps so that field names can be normalised per record
+(``Customer ID`` is ``customer_id``) before any typed column is taken from
+them.  Text that is not JSON is told apart from JSON without records, so both
 can be reported.
 """
 
@@ -40,23 +39,19 @@ VENDOR_RECORD_FIELDS: dict[str, str] = {
     "region": "string",
 }
 
-_CORRUPT = "_corrupt_record"
-
 
 def spread_calls(calls: DataFrame) -> DataFrame:
-    """Spread landed calls over all cores when the scan yields fewer partitions.
+    """Spread landed calls over all cores before they are parsed.
 
     A landed-response table has few rows with large bodies, often in one
     Parquet row group, which Spark reads as one task; parsing is the heavy
     step, so the rows are redistributed first.  They are hashed on the call
     key: a round-robin split would first sort every row by its full bytes
     (to stay deterministic on retry), which for large bodies costs more than
-    the parse.  Scans that already have a partition per core are left alone.
+    the parse.  Apply it once, to the stored table.
     """
     spark = calls.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if calls.rdd.getNumPartitions() >= cores:
-        return calls
+    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = ["response_id"] if "response_id" in calls.columns else [
         c for c in ("source", "vendor_name", "request_date", "week_ending", "page") if c in calls.columns
     ]
@@ -66,22 +61,23 @@ def spread_calls(calls: DataFrame) -> DataFrame:
 def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "body") -> DataFrame:
     """Add ``items`` (the record array as string maps), ``valid_json`` and ``ok``.
 
-    ``valid_json`` is false for a null body and for text that is not one JSON
-    object.  ``ok`` means status 200 with valid JSON.  ``items`` is null
-    unless the call is ok; a missing or null array is null too, and yields
-    no records.
+    ``valid_json`` is true for text that is exactly one JSON value, of any
+    kind.  ``ok`` means status 200 with valid JSON.  ``items`` is null unless
+    the call is ok and the value is an object with an array of that name.  An
+    array element that is not an object becomes a null map: a record without
+    fields, which costs the page nothing else.
     """
-    schema = f"`{array_key}` ARRAY<MAP<STRING, STRING>>, {_CORRUPT} STRING"
-    # Parse once into a struct column and take both fields from it, so each
-    # body is parsed a single time after the rows have been spread out.
-    parsed = calls.withColumn("_parsed", F.from_json(F.col(body_col), schema))
-    valid = F.col(body_col).isNotNull() & F.col("_parsed")[_CORRUPT].isNull()
+    # In brackets, empty text and several values in a row show by their number.
+    wrapped = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
+    parsed = calls.withColumn("_parsed", F.from_json(wrapped, "ARRAY<VARIANT>"))
+    valid = F.coalesce(F.size("_parsed") == 1, F.lit(False))
+    elements = F.try_variant_get(F.get("_parsed", F.lit(0)), f"$.{array_key}", "array<variant>")
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & valid
     return parsed.withColumns(
         {
             "valid_json": valid,
             "ok": ok,
-            "items": F.when(ok, F.col("_parsed")[array_key]),
+            "items": F.when(ok, F.transform(elements, lambda v: F.try_variant_get(v, "$", "map<string,string>"))),
         }
     ).drop("_parsed")
 
@@ -289,7 +285,7 @@ def unwrap_vendor_records(calls: DataFrame) -> DataFrame:
     response_id, pos, vendor_source, week_ending, then the vendor record
     fields; text stays as sent and absent fields are null.
     """
-    parsed = parse_response_bodies(spread_calls(calls).withColumnRenamed("vendor_name", "vendor_source"), "data")
+    parsed = parse_response_bodies(calls.withColumnRenamed("vendor_name", "vendor_source"), "data")
     return _explode_records(parsed, ["response_id", "vendor_source", "week_ending"], VENDOR_RECORD_FIELDS).select(
         "response_id", "pos", "vendor_source", "week_ending", *VENDOR_RECORD_FIELDS
     )
@@ -376,7 +372,7 @@ WITH last AS (
 ), per_day AS (
     SELECT request_date,
            bool_or(COALESCE(http_status <> 200, true)) AS http_error,
-           bool_or(http_status = 200 AND COALESCE(json_type(jbody) <> 'OBJECT', true)) AS invalid_json
+           bool_or(http_status = 200 AND jbody IS NULL) AS invalid_json
     FROM final GROUP BY request_date
 ), recs AS (
     SELECT request_date, COUNT(*) AS n,
@@ -400,7 +396,7 @@ CASE WHEN http_status IS NULL THEN 'no response'
      WHEN body IS NULL THEN 'empty body'
      ELSE 'invalid json' END AS reason
 """
-_DUCKDB_NOT_OK = "NOT COALESCE(http_status = 200 AND json_type(jbody) = 'OBJECT', false)"
+_DUCKDB_NOT_OK = "NOT COALESCE(http_status = 200 AND jbody IS NOT NULL, false)"
 
 SALES_FAILED_CALLS_SQL = f"""
 WITH last AS (

@@ -24,10 +24,17 @@ def sql_query_scan(
 ) -> DataFrame:
     """Run caller-supplied SQL over named tables and return the result.
 
-    Each table is registered as a temporary view under its name; ``args``
-    binds named parameters (``:name``) so values never need to be pasted
-    into the SQL text.
+    Each table is a temporary view under its name while the SQL is analysed;
+    the caller's own views of these names are put back.  ``args`` binds named
+    parameters (``:name``) so values never need to be pasted into the SQL text.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(args) if args else None)
+    replaced = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql, args=dict(args) if args else None)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in replaced.items():
+            df.createOrReplaceTempView(name)

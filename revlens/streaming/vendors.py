@@ -45,7 +45,7 @@ def start_vendor_feed_stream(
             "week_ending",
         )
         write_table(
-            merged.unionByName(markers), result, mode="overwrite", partition_by=["week_ending"], replace_partitions=True
+            merged.unionByName(markers), result, mode="overwrite", partition_by=["week_ending"], replace_partitions=True, skip_empty=False
         )
 
     writer = vendor_responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

@@ -97,3 +97,38 @@ def test_vendor_unwrap_normalises_each_feed(spark):
     assert keys[("orbel", "Avg Price")] == ("avg_price", 1)
     assert keys[("kestrel", "inventory")] == ("inventory", 1)
     assert len(keys) == 10
+
+
+def test_every_kind_of_body_is_judged(spark):
+    # Made-up bodies: whether each is one JSON value, and how many records it holds.
+    bodies = {
+        None: (False, None),
+        "": (False, None),
+        '{"records": [{"customer_id": 1}]} and more': (False, None),
+        "{}, {}": (False, None),
+        '{"records": [{"customer_id": 1}': (False, None),
+        "[]": (True, None),
+        '"text"': (True, None),
+        '{"records": "x"}': (True, None),
+        '{"records": []}': (True, 0),
+        '{"records": [{"customer_id": 1}, 5, null]}': (True, 3),
+    }
+    rows = [(i, DAY1, 1, 1, 200, b) for i, b in enumerate(bodies)]
+    for key in ("records", "data"):
+        calls = spark.createDataFrame([(*r[:5], r[5] and r[5].replace("records", key)) for r in rows], SALES)
+        parsed = {r.response_id: r for r in parse_response_bodies(calls, key).collect()}
+        got = [(parsed[i].valid_json, None if parsed[i]["items"] is None else len(parsed[i]["items"])) for i in range(len(rows))]
+        assert got == list(bodies.values())
+
+
+def test_one_odd_element_keeps_its_page(spark):
+    body = '{"records": [{"Customer ID": 7, "deal_value": 2.5}, 5]}'
+    records = unwrap_sales_records(spark.createDataFrame([(1, DAY1, 1, 1, 200, body)], SALES)).collect()
+    assert [(r.pos, r.customer_id, r.deal_value) for r in sorted(records, key=lambda r: r.pos)] == [(1, 7, 2.5), (2, None, None)]
+
+
+def test_a_day_with_an_empty_page_is_not_ok(spark):
+    good = '{"records": [{"customer_id": 1, "stage_name": "Lead Created", "event_date": "2025-01-10"}]}'
+    calls = spark.createDataFrame([(1, DAY1, 1, 1, 200, good), (2, DAY1, 2, 1, 200, "")], SALES)
+    day = sales_response_validation(calls).first()
+    assert day.invalid_json and not day.ok
