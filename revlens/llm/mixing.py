@@ -10,6 +10,7 @@ undecided documents at a time along the direction that changes neither total.
 from __future__ import annotations
 
 import random
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -18,8 +19,6 @@ from pyspark.sql.window import Window
 from revlens.llm.text import words
 
 BLOCK_ROWS = 1_000
-# The smallest documents that the last block of a source leaves for the landing.
-LANDING_ROWS = 12
 EDGE = 1e-9
 
 
@@ -61,15 +60,20 @@ def balance(sizes: list[float], chances: list[float], rng: random.Random) -> lis
     return chances
 
 
-def land(sizes: list[float], chances: list[float], wanted: float) -> list[float]:
-    """Decide the last few documents so that their words come closest to ``wanted``."""
-    open_ = [i for i, p in enumerate(chances) if 0 < p < 1]
-    sums = [0.0]
-    for i in open_:
-        sums += [total + sizes[i] for total in sums]
-    best = min(range(len(sums)), key=lambda pick: abs(wanted - sums[pick]))
-    landed = {i: float(best >> place & 1) for place, i in enumerate(open_)}
-    return [landed.get(i, p) for i, p in enumerate(chances)]
+def land(sizes: list[float], chances: list[float]) -> list[float]:
+    """Decide what is left, largest document first: take what still fits into the expected words."""
+    left, chances = sum(s * p for s, p in zip(sizes, chances) if 0 < p < 1), list(chances)
+    for i in sorted((i for i, p in enumerate(chances) if 0 < p < 1), key=lambda i: -sizes[i]):
+        chances[i] = float(sizes[i] <= left)
+        left -= sizes[i] * chances[i]
+    return chances
+
+
+def small_ones(sizes: list[float], chances: list[float]) -> list[int]:
+    """The smallest undecided documents that together outweigh the largest one twice."""
+    open_ = sorted((i for i, p in enumerate(chances) if 0 < p < 1), key=lambda i: sizes[i])
+    totals = accumulate((sizes[i] for i in open_), initial=0.0)
+    return [i for i, before in zip(open_, totals) if before < 2 * sizes[open_[-1]]]
 
 
 def _round_blocks(last: bool, seed: int):
@@ -79,11 +83,13 @@ def _round_blocks(last: bool, seed: int):
         rng = random.Random(f"{seed} {rows['key'][0]} {len(rows)}")
         if not last:
             return rows.assign(chance=balance(sizes, before, rng))
-        small = sorted((i for i, p in enumerate(before) if 0 < p < 1), key=lambda i: sizes[i])[:LANDING_ROWS]
-        chances = balance(sizes, [0.0 if i in small else p for i, p in enumerate(before)], rng)
+        # They wait for the landing, where they make up for what a large document leaves.
+        small = small_ones(sizes, before)
+        waiting = set(small)
+        chances = balance(sizes, [0.0 if i in waiting else p for i, p in enumerate(before)], rng)
         for i in small:
             chances[i] = before[i]
-        chances = land(sizes, chances, sum(s * p for s, p in zip(sizes, chances) if 0 < p < 1))
+        chances = land(sizes, chances)
         return rows.assign(chance=chances)
 
     return run
