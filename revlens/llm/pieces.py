@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -25,7 +25,8 @@ REMEMBERED_WORDS = 1 << 18
 # Longer words are encoded without being remembered.
 REMEMBERED_LENGTH = 64
 UNKNOWN_PENALTY = 10.0
-UNKNOWN, BYTE, UNIGRAM = 2, 6, 1
+NO_PAIR = float("-inf")
+UNKNOWN, CONTROL, BYTE, UNIGRAM = 2, 3, 6, 1
 
 
 class Pieces:
@@ -37,12 +38,14 @@ class Pieces:
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only models that keep the text as it is are supported")
         self.prefix = BLANK if rules.add_dummy_prefix else ""
-        self.names = [p.piece for p in proto.pieces]
         self.bytes_ = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.values = {i: value for value, i in self.bytes_.items()}
-        self.hidden = {i for i, p in enumerate(proto.pieces) if p.type in (3, UNKNOWN)}
+        # What a piece adds to a decoded text; bytes of longer characters are marked by lone surrogates.
+        self.written = ["" if p.type in (CONTROL, UNKNOWN) else p.piece.replace(BLANK, " ") for p in proto.pieces]
+        for value, i in self.bytes_.items():
+            self.written[i] = bytes((value,)).decode("utf-8", "surrogateescape")
         self.unknown = proto.trainer_spec.unk_id
         self.table = {p.piece: (i, p.score) for i, p in enumerate(proto.pieces) if p.type in (1, 4)}
+        self.scores = {piece: score for piece, (_, score) in self.table.items()}
         self.longest = max(map(len, self.table), default=1)
         self.worst = min((score for _, score in self.table.values()), default=0.0) - UNKNOWN_PENALTY
         inner = {c for piece in self.table for c in piece.lstrip(BLANK)[1:] if len(piece) > 1}
@@ -71,6 +74,8 @@ class Pieces:
 
     def joined_pairs(self, word: str) -> list[str]:
         """Pieces left when neighbours are joined, the best-scored pair first and then the leftmost."""
+        if len(word) <= REMEMBERED_LENGTH:
+            return self.joined_short(word)
         parts, after, before = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         table, queue = self.table, []
 
@@ -94,6 +99,20 @@ class Pieces:
                 offer(before[left], left)
         return [p for p in parts if p]
 
+    def joined_short(self, word: str) -> list[str]:
+        """The same for a word of few letters, where looking through all pairs is faster than a queue."""
+        score, parts = self.scores.get, list(word)
+        pairs = [score(a + b, NO_PAIR) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > NO_PAIR:
+            i = pairs.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], NO_PAIR)
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], NO_PAIR)
+        return parts
+
     def word_ids(self, word: str) -> tuple[int, ...]:
         ids: list[int] = []
         for piece in self.fold(word):
@@ -112,14 +131,13 @@ class Pieces:
                 ids += self.remembered(word) if len(word) <= REMEMBERED_LENGTH else self.word_ids(word)
         return ids
 
-    def decode(self, ids: list[int] | None) -> str:
-        names, values = self.names, self.values
-        if not self.values:
-            text = "".join([names[i] for i in ids if i not in self.hidden])
-        else:
-            parts = [bytes((values[i],)) if i in values else b"" if i in self.hidden else names[i].encode() for i in ids]
-            text = b"".join(parts).decode("utf-8", "replace")
-        return text.replace(BLANK, " ").removeprefix(" " if self.prefix else "")
+    def decode(self, ids: Iterable[int]) -> str:
+        text = "".join(map(self.written.__getitem__, ids)).removeprefix(" " if self.prefix else "")
+        try:
+            text.encode()
+        except UnicodeEncodeError:
+            text = text.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
+        return text
 
 
 @lru_cache(2)
