@@ -12,10 +12,13 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
@@ -24,6 +27,7 @@ BLANK = "▁"
 REMEMBERED_WORDS = 1 << 18
 # Longer words are encoded without being remembered.
 REMEMBERED_LENGTH = 64
+ROWS_AT_ONCE = 256
 UNKNOWN_PENALTY = 10.0
 NO_PAIR = float("-inf")
 UNKNOWN, CONTROL, BYTE, UNIGRAM = 2, 3, 6, 1
@@ -151,18 +155,6 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Array of piece ids; empty for a null or empty text."""
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = _loaded(model)
-        for texts in batches:
-            yield pd.Series([pieces.encode(t) for t in texts], dtype=object)
-
-    return encode(text)
-
-
 def decoded(ids: Column, model: bytes) -> Column:
     """The text of an array of piece ids; empty for null."""
 
@@ -175,6 +167,35 @@ def decoded(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """doc_id and ``ids`` of every document's whole text; one row per row of ``docs``."""
-    return docs.select("doc_id", encoded(F.col("text"), read_model(path)).alias("ids"))
+def _encode(model: bytes, verify: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _loaded(model)
+        for batch in batches:
+            # Few rows at a time, as ids take as much room as their texts.
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ends, ids, same = array("i", [0]), array("i"), []
+                for text in rows["text"]:
+                    text = text.as_py() or ""
+                    found = pieces.encode(text)
+                    ids.extend(found)
+                    ends.append(len(ids))
+                    if verify:
+                        same.append(pieces.decode(found) == text)
+                columns = [rows["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, "i4")))]
+                names = ["doc_id", "ids"]
+                if verify:
+                    columns, names = [*columns, pa.array(same, pa.bool_())], [*names, "round_trip"]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return run
+
+
+def encode_documents(docs: DataFrame, path: str | None = None, verify: bool = False) -> DataFrame:
+    """doc_id and ``ids`` of every document's whole text; one row per row of ``docs``.
+
+    A null or empty text has no ids.  With ``verify``, the ids are decoded again and
+    ``round_trip`` says whether that gives the text back (a null one counts as empty).
+    """
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", round_trip boolean" * verify
+    return docs.select("doc_id", "text").mapInArrow(_encode(read_model(path), verify), schema)

@@ -53,11 +53,7 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def sentencepiece(spark: SparkSession, tables: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    model = pieces.read_model()
-    rows = docs.select("doc_id", "text", pieces.encoded(F.col("text"), model).alias("ids"))
-    same = pieces.decoded(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return rows.select("doc_id", "ids", same.alias("round_trip"))
+    return pieces.encode_documents(spark.read.parquet(f"{tables}/documents.parquet"), verify=True)
 
 
 def lm_scores(spark: SparkSession, tables: str) -> DataFrame:
