@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date
-from revlens.operators import churn, funnel, market, rfm
+from revlens.operators import churn, funnel, market, revenue, rfm
 from revlens.operators.cleaning import add_date_parts, clean_table, drop_duplicate_rows
 from revlens.operators.quality import raise_on_failed_checks, validate_funnel
 from revlens.plans import RunFailed
@@ -32,12 +32,15 @@ from revlens.sources.json_files import read_json_records, write_json_records
 from revlens.sources.responses import (
     failed_calls,
     final_sales_attempts,
+    latest_vendor_calls,
     parse_response_bodies,
     spread_calls,
     sales_response_validation as _validation,
     unwrap_sales_records,
     unwrap_vendor_records,
     vendor_feed_keys as _feed_keys,
+    vendor_fields,
+    wide_vendor_records,
 )
 from revlens.sources.tables import read_table, sql_query_scan as _sql_query_scan
 
@@ -344,6 +347,11 @@ def transaction_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_date_parts(read_table(spark, tables_dir, "transactions"), "transaction_date")
 
 
+def monthly_revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, refunds and net revenue per month and account segment."""
+    return revenue.monthly_revenue_by_segment(read_table(spark, tables_dir, "transactions"), read_table(spark, tables_dir, "accounts"))
+
+
 # ------------------------------------------------------------- competitor ----
 
 
@@ -363,6 +371,20 @@ def vendor_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed_keys(read_table(spark, tables_dir, "vendor_responses"))
 
 
+def vendor_feed_all_fields(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every field of the enabled feeds' records, unknown ones too, one row each.
+
+    Also stores them as a wide table, ``vendor_records_wide``, in the warehouse,
+    and fails if there is one already.
+    """
+    scratch_root(spark)
+    responses, vendors = _vendor_inputs(spark, tables_dir)
+    root = _warehouse(spark, warehouse)
+    fields = vendor_fields(latest_vendor_calls(responses.filter(F.col("vendor_name").isin(vendors)))).checkpoint()
+    wide_vendor_records(fields).write.parquet(f"{root}/vendor_records_wide")
+    return fields.drop("json_value")
+
+
 def merge_vendor_feeds(spark: SparkSession, tables_dir: str, week=WEEK, require_data: bool = True) -> DataFrame:
     """One week's enabled feeds merged, cleaned and stamped (every week when ``week`` is None).
 

@@ -58,8 +58,10 @@ def spread_calls(calls: DataFrame) -> DataFrame:
     return calls.repartition(cores, *keys) if keys else calls.repartition(cores)
 
 
-def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "body") -> DataFrame:
-    """Add ``items`` (the record array as string maps), ``valid_json`` and ``ok``.
+def parse_response_bodies(
+    calls: DataFrame, array_key: str, body_col: str = "body", value_type: str = "string"
+) -> DataFrame:
+    """Add ``items`` (the record array as maps of ``value_type``), ``valid_json`` and ``ok``.
 
     ``valid_json`` is true for text that is exactly one JSON value, of any
     kind.  ``ok`` means status 200 with valid JSON.  ``items`` is null unless
@@ -77,7 +79,7 @@ def parse_response_bodies(calls: DataFrame, array_key: str, body_col: str = "bod
         {
             "valid_json": valid,
             "ok": ok,
-            "items": F.when(ok, F.transform(elements, lambda v: F.try_variant_get(v, "$", "map<string,string>"))),
+            "items": F.when(ok, F.transform(elements, lambda v: F.try_variant_get(v, "$", f"map<string,{value_type}>"))),
         }
     ).drop("_parsed")
 
@@ -291,6 +293,52 @@ def unwrap_vendor_records(calls: DataFrame) -> DataFrame:
     )
 
 
+def vendor_fields(calls: DataFrame) -> DataFrame:
+    """Every field of every vendor record as a row of its own, whatever the feed calls it.
+
+    Columns: response_id, pos, vendor_source, week_ending, raw_key (as sent),
+    field (normalised), text_value, number_value and json_value.  A number is in
+    number_value and anything else in text_value, arrays and objects as JSON;
+    json_value holds either as text.  All three are null for a JSON null.
+    """
+    parsed = parse_response_bodies(calls, "data", value_type="variant")
+    keep = ["response_id", F.col("vendor_name").alias("vendor_source"), "week_ending"]
+    records = parsed.select(*keep, F.posexplode_outer("items").alias("pos0", "rec"))
+    fields = records.select("*", F.explode("rec").alias("raw_key", "value"))
+    is_number = F.schema_of_variant("value").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    text = F.try_variant_get("value", "$", "string")
+    return fields.select(
+        "response_id",
+        (F.col("pos0") + 1).cast("int").alias("pos"),
+        "vendor_source",
+        "week_ending",
+        "raw_key",
+        normalized_key(F.col("raw_key")).alias("field"),
+        F.when(~is_number, text).alias("text_value"),
+        F.when(is_number, F.try_variant_get("value", "$", "double")).alias("number_value"),
+        text.alias("json_value"),
+    )
+
+
+def wide_vendor_records(fields: DataFrame) -> DataFrame:
+    """The rows of :func:`vendor_fields` as one row per record and one column per field.
+
+    A field that is text anywhere is text everywhere; other fields are BIGINT if
+    all their numbers are whole and DOUBLE if not.  A field named like one of the
+    record's own columns gets the suffix ``_sent``.  The list of field names is
+    read on the driver, as it becomes the table's schema.
+    """
+    own = ["response_id", "pos", "vendor_source", "week_ending"]
+    named = fields.withColumn("field", F.when(F.col("field").isin(own), F.concat("field", F.lit("_sent"))).otherwise(F.col("field")))
+    whole = F.col("json_value").try_cast("bigint").cast("string") == F.col("json_value")
+    types = named.groupBy("field").agg(
+        F.count("text_value").alias("texts"), F.count_if(F.col("number_value").isNotNull() & ~F.coalesce(whole, F.lit(False))).alias("fractions")
+    )
+    found = {r["field"]: "string" if r["texts"] else "double" if r["fractions"] else "bigint" for r in types.orderBy("field").collect()}
+    wide = named.groupBy(*own).pivot("field", list(found)).agg(F.min("json_value"))
+    return wide.select(*own, *(wide[f"`{name.replace('`', '``')}`"].cast(kind).alias(name) for name, kind in found.items()))
+
+
 def vendor_feed_keys(calls: DataFrame) -> DataFrame:
     """Schema drift report: every field name each vendor sent.
 

@@ -9,6 +9,8 @@ from revlens.sources.responses import (
     unwrap_sales_records,
     unwrap_vendor_records,
     vendor_feed_keys,
+    vendor_fields,
+    wide_vendor_records,
 )
 
 SALES = "response_id BIGINT, request_date DATE, page INT, attempt INT, http_status INT, body STRING"
@@ -132,3 +134,18 @@ def test_a_day_with_an_empty_page_is_not_ok(spark):
     calls = spark.createDataFrame([(1, DAY1, 1, 1, 200, good), (2, DAY1, 2, 1, 200, "")], SALES)
     day = sales_response_validation(calls).first()
     assert day.invalid_json and not day.ok
+
+
+def test_all_vendor_fields_keep_their_values(spark):
+    # Made-up vendor records: a text among numbers, a fraction, a new field, an odd element.
+    bodies = ['{"data": [{"GMV": "12 EUR", "traffic": 12.5, "pos": 1}, 5, {"gmv": 3, "New Field": true}]}', '{"data": [{"gmv": null, "traffic": 7}]}', "<html>"]
+    calls = spark.createDataFrame([(i, "orbel", None, 200, b) for i, b in enumerate(bodies)], "response_id long, vendor_name string, week_ending date, http_status int, body string")
+    fields = vendor_fields(calls)
+    got = {(r.response_id, r.pos, r.raw_key): (r.field, r.text_value, r.number_value) for r in fields.collect()}
+    assert got == {
+        (0, 1, "GMV"): ("gmv", "12 EUR", None), (0, 1, "traffic"): ("traffic", None, 12.5), (0, 1, "pos"): ("pos", None, 1.0),
+        (0, 3, "gmv"): ("gmv", None, 3.0), (0, 3, "New Field"): ("new_field", "true", None),
+        (1, 1, "gmv"): ("gmv", None, None), (1, 1, "traffic"): ("traffic", None, 7.0),
+    }
+    wide = {(r.response_id, r.pos): (r.gmv, r.traffic, r.new_field, r.pos_sent) for r in wide_vendor_records(fields).collect()}
+    assert wide == {(0, 1): ("12 EUR", 12.5, None, 1), (0, 3): ("3", None, "true", None), (1, 1): (None, 7.0, None, None)}
