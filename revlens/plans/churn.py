@@ -18,6 +18,8 @@ from revlens.operators.churn import (
     risk_tier_distribution,
     score_churn,
 )
+from revlens.operators.health import health_scores
+from revlens.operators.rfm import rfm_base_metrics, rfm_segments
 from revlens.session import scratch_root
 from revlens.sinks.tables import write_table
 
@@ -76,6 +78,32 @@ def churn_scores(
     return scored.withColumn("scored_date", F.lit(day)).select(*SCORE_COLUMNS)
 
 
+def gate_and_store(
+    scores: DataFrame, target: str, alert_pct: float = HIGH_RISK_ALERT_PCT, load_on_alert: bool = False
+) -> ChurnRun:
+    """Replace ``target`` with checkpointed scores, unless too many of them are high risk.
+
+    A high-risk share strictly above ``alert_pct`` logs an alert with the tier
+    counts instead, and with ``load_on_alert`` stores the scores all the same.
+    """
+    gate = high_churn_gate(scores, alert_pct)
+    decision = gate.collect()[0]
+    alerted = bool(decision["alert"])
+    if alerted:
+        counts = {r["churn_risk_tier"]: r["customers"] for r in risk_tier_distribution(scores).collect()}
+        log.warning(
+            "high churn alert: %d of %d scores are high risk (%.2f%%); tiers %s",
+            decision["high_risk"],
+            decision["total"],
+            decision["high_risk_pct"],
+            counts,
+        )
+    stored = False
+    if not alerted or load_on_alert:
+        stored = write_table(scores, target, mode="overwrite")
+    return ChurnRun(scores=scores, gate=gate, alerted=alerted, stored=stored)
+
+
 def churn_risk_weekly_scoring(
     accounts: DataFrame,
     logins: DataFrame,
@@ -97,19 +125,13 @@ def churn_risk_weekly_scoring(
     """
     scratch_root(accounts.sparkSession)
     scores = churn_scores(accounts, logins, transactions, as_of, thresholds, full_history).checkpoint(eager=True)
-    gate = high_churn_gate(scores, alert_pct)
-    decision = gate.collect()[0]
-    alerted = bool(decision["alert"])
-    if alerted:
-        counts = {r["churn_risk_tier"]: r["customers"] for r in risk_tier_distribution(scores).collect()}
-        log.warning(
-            "high churn alert: %d of %d scores are high risk (%.2f%%); tiers %s",
-            decision["high_risk"],
-            decision["total"],
-            decision["high_risk_pct"],
-            counts,
-        )
-    stored = False
-    if not alerted or load_on_alert:
-        stored = write_table(scores, target, mode="overwrite")
-    return ChurnRun(scores=scores, gate=gate, alerted=alerted, stored=stored)
+    return gate_and_store(scores, target, alert_pct, load_on_alert)
+
+
+def customer_health_weekly_scoring(
+    accounts: DataFrame, logins: DataFrame, transactions: DataFrame, as_of: str | dt.date, target: str
+) -> ChurnRun:
+    """Score churn risk and customer value together, gate and store them."""
+    scratch_root(accounts.sparkSession)
+    segments = rfm_segments(rfm_base_metrics(transactions, as_of))
+    return gate_and_store(health_scores(accounts, logins, segments, as_of).checkpoint(), target)

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date
-from revlens.operators import churn, funnel, market, revenue, rfm
+from revlens.operators import churn, churn_model, cohorts, funnel, health, market, revenue, rfm
 from revlens.operators.cleaning import add_date_parts, clean_table, drop_duplicate_rows
 from revlens.operators.quality import raise_on_failed_checks, validate_funnel
 from revlens.plans import RunFailed
-from revlens.plans.churn import churn_risk_weekly_scoring, churn_scores
+from revlens.plans.churn import churn_risk_weekly_scoring, churn_scores, customer_health_weekly_scoring
 from revlens.plans.competitor import competitor_insights_backfill, competitor_insights_weekly_load
 from revlens.plans.sales import sales_funnel_backfill, sales_funnel_daily_load
 from revlens.session import new_run_dir, scratch_root
@@ -148,6 +148,11 @@ def approx_stage_users_daily(spark: SparkSession, tables_dir: str, rsd: float =
     return users.withColumnRenamed("users", "users_approx")
 
 
+def lead_cohort_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many leads of each month reach each funnel stage, and after how many days."""
+    return cohorts.lead_cohort_funnel(unwrap_sales_records(read_table(spark, tables_dir, "sales_responses")))
+
+
 def funnel_by_segment(spark: SparkSession, tables_dir: str, run_date=RUN_DATE) -> DataFrame:
     """One day's funnel per account segment; leads outside the CRM form the null group."""
     records = unwrap_sales_records(read_table(spark, tables_dir, "sales_responses"), [as_date(run_date)])
@@ -283,6 +288,25 @@ def churn_risk_full_history_report(
     return churn_risk_weekly_scoring(*_churn_inputs(spark, tables_dir), as_of, target, full_history=True).scores
 
 
+def customer_health_scores(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Run the combined churn and value scoring into ``<warehouse>/customer_health_scores``; returns the scores."""
+    target = f"{_warehouse(spark, warehouse)}/customer_health_scores"
+    return customer_health_weekly_scoring(*_churn_inputs(spark, tables_dir), as_of, target).scores
+
+
+def churn_tier_movement(spark: SparkSession, tables_dir: str, first=dt.date(2025, 1, 6), weeks: int = 52) -> DataFrame:
+    """Accounts and revenue that moved between churn tiers, for each Monday of 2025."""
+    return health.tier_movement(read_table(spark, tables_dir, "accounts"), read_table(spark, tables_dir, "logins"), first, weeks)
+
+
+def churn_model_scores(
+    spark: SparkSession, tables_dir: str, learn_from=dt.date(2025, 7, 1), as_of=dt.date(2025, 10, 1)
+) -> DataFrame:
+    """Learned chance that each customer stops logging in for 90 days, and whether it did."""
+    logins, transactions = read_table(spark, tables_dir, "logins"), read_table(spark, tables_dir, "transactions")
+    return churn_model.quiet_probabilities(logins, transactions, learn_from, as_of)
+
+
 def sql_query_scan(spark: SparkSession, tables_dir: str, sql: str = churn.ACTIVITY_ROLLUP_SQL, as_of=AS_OF) -> DataFrame:
     """Run SQL over the stored tables; by default the churn job's source query."""
     names = ("accounts", "logins", "transactions")

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from revlens.operators import churn, cleaning, funnel, market, revenue, rfm
+from revlens.operators import churn, cleaning, cohorts, funnel, health, market, revenue, rfm
 from revlens.plans import reports
 from revlens.plans import sales as sales_jobs
 from revlens.sinks import tables as sinks
@@ -16,6 +16,9 @@ from revlens.streaming import reports as stream_reports
 TABLES = ("accounts", "logins", "transactions", "sales_responses", "vendor_responses", "vendor_sources")
 
 CASES = [
+    (reports.customer_health_scores, health.CUSTOMER_HEALTH_SCORES_SQL),
+    (reports.churn_tier_movement, health.CHURN_TIER_MOVEMENT_SQL),
+    (reports.lead_cohort_funnel, cohorts.LEAD_COHORT_FUNNEL_SQL),
     (reports.monthly_revenue_by_segment, revenue.MONTHLY_REVENUE_BY_SEGMENT_SQL),
     (reports.customer_activity_rollup, churn.CUSTOMER_ACTIVITY_ROLLUP_SQL),
     (reports.sql_query_scan, churn.CUSTOMER_ACTIVITY_ROLLUP_SQL),
