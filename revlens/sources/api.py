@@ -37,7 +37,13 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from revlens.sources.responses import spread_calls
 
 API_RESPONSE_SCHEMA = (
     "source STRING, request_date DATE, page INT, fetched_at TIMESTAMP, http_status INT, body STRING, error STRING"
@@ -62,6 +68,44 @@ def _load_transport(spec: str | None):
     return getattr(importlib.import_module(module), name)
 
 
+def _call(fetch, url: str, params: dict, token: str | None, timeout: float) -> tuple:
+    """Time, status, body and error of one call; a failed one gives its reason, without the token."""
+    headers = {"Accept": "application/json"}
+    if token:
+        headers["Authorization"] = f"Bearer {token}"
+    fetched = dt.datetime.now(dt.timezone.utc)
+    try:
+        return fetched, *fetch(url, params, headers, timeout), None
+    except Exception as exc:
+        error = f"{type(exc).__name__}: {exc}"
+        return fetched, None, None, error.replace(token, "***") if token else error
+
+
+def fetch_answers(requests: DataFrame, date_column: str, transport: str | None = None, timeout: float = 60) -> DataFrame:
+    """Answers to a table of requests, shaped like a landed response table.
+
+    ``requests`` has the landed table's own key columns (``page``, the date and,
+    for vendors, ``vendor_name``; for sales, ``attempt``), the ``url`` to call and
+    ``token_env``, the name of the environment variable with the token.  Each row
+    becomes one call on an executor, and a failed call a row with null status and
+    body.  Write the result once and read it back: every action on it calls again.
+    """
+    kept = requests.drop("url", "token_env")
+    schema = StructType(list(kept.schema)).add("fetched_at", "timestamp").add("http_status", "integer").add("body", "string")
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fetch = _load_transport(transport)
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                url, token = row.pop("url"), os.environ.get(row.pop("token_env") or "")
+                params = {"date": str(row[date_column]), "page": row["page"]}
+                fetched, status, body, _ = _call(fetch, url, params, token, timeout)
+                yield pd.DataFrame([row | {"fetched_at": fetched, "http_status": status, "body": body}])
+
+    answers = spread_calls(requests).mapInPandas(ask, schema)
+    return answers.select(F.xxhash64(*kept.columns, "fetched_at").alias("response_id"), "*")
+
+
 class _Request(InputPartition):
     def __init__(self, source: str, url: str, date: str, page: int, params: dict):
         self.source, self.url, self.date, self.page, self.params = source, url, date, page, params
@@ -87,18 +131,8 @@ class ApiResponsesReader(DataSourceReader):
         params = {self.date_param: partition.date, **partition.params}
         if self.limit:
             params["limit"] = self.limit
-        headers = {"Accept": "application/json"}
         token = os.environ.get(self.token_env) if self.token_env else None
-        if token:
-            headers["Authorization"] = f"Bearer {token}"
-        fetched = dt.datetime.now(dt.timezone.utc)
-        status, body, error = None, None, None
-        try:
-            status, body = fetch(partition.url, params, headers, self.timeout)
-        except Exception as exc:  # a failed call becomes a row with its reason
-            error = f"{type(exc).__name__}: {exc}"
-            if token:
-                error = error.replace(token, "***")
+        fetched, status, body, error = _call(fetch, partition.url, params, token, self.timeout)
         yield (partition.source, dt.date.fromisoformat(partition.date), partition.page, fetched, status, body, error)
 
 

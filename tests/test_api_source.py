@@ -3,8 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from revlens.sources.api import ApiResponses
-from revlens.sources.responses import failed_calls, parse_response_bodies, unwrap_vendor_records
+from revlens.sources.api import ApiResponses, fetch_answers
+from revlens.sources.responses import failed_calls, parse_response_bodies, unwrap_sales_records, unwrap_vendor_records
 
 
 def test_api_source_fetches_each_request_on_executors(spark, workdir, monkeypatch):
@@ -43,3 +43,15 @@ def test_api_source_fetches_each_request_on_executors(spark, workdir, monkeypatc
     assert sorted((r.category, r.gmv) for r in recs) == [("Games", 1.0), ("Toys", 3.5)]
     reasons = sorted(r.reason for r in failed_calls(parse_response_bodies(shaped, "data")).collect())
     assert reasons == ["http 503", "no response"]
+
+
+def test_a_table_of_requests_gives_landed_calls(spark, workdir):
+    # Made-up sales answers: one good day, and one day without an answer.
+    with open(os.path.join(workdir, "2025-06-01.json"), "w") as fh:
+        json.dump({"records": [{"customer_id": 7, "stage_name": "Lead Created", "event_date": "2025-06-01"}]}, fh)
+    days = spark.sql("SELECT explode(array(DATE '2025-06-01', DATE '2025-06-02')) AS request_date, 1 AS page, 1 AS attempt")
+    requests = days.withColumns({"url": F.lit(f"file://{workdir}"), "token_env": F.lit("TEST_FEED_TOKEN")})
+    fetch_answers(requests, "request_date", "tests.file_transport:from_files").write.parquet(f"{workdir}/landed")
+    landed = spark.read.parquet(f"{workdir}/landed")
+    assert [(r.customer_id, r.stage_name) for r in unwrap_sales_records(landed).collect()] == [(7, "Lead Created")]
+    assert [(str(r.request_date), r.http_status, r.body) for r in landed.filter("body IS NULL").collect()] == [("2025-06-02", None, None)]
