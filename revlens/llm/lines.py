@@ -14,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
+from revlens.llm.text import words
+
 MIN_WORDS = 50
 
 BLANKS = " \t\n\x0b\x0c\r"
 
 
 def _line(line: Column) -> Column:
-    """Hash and number of words of a line, by its blanks; null and 0 for a blank line."""
+    """Hash and number of words of a line; null and 0 for a blank line."""
     bare = F.btrim(line, F.lit(BLANKS))
-    size = F.char_length(bare) - F.char_length(F.translate(bare, BLANKS, "")) + 1
-    return F.struct(F.when(bare != "", F.xxhash64(bare)).alias("h"), F.when(bare != "", size).otherwise(0).alias("n"))
+    return F.struct(F.when(bare != "", F.xxhash64(bare)).alias("h"), F.size(words(line)).alias("n"))
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:

@@ -27,6 +27,12 @@ def test_a_match_is_followed_past_the_first_window_on_both_sides(spark):
     assert left(spark, [f"a\n{run}\nb", f"c\n{run}\nd"])[1] == "c\nd"
 
 
+def test_wide_gaps_do_not_count_as_words(spark):
+    heading = "name" + " " * 60 + "value\t\t\tunit"
+    texts = [f"{heading}\nfirst", f"{heading}\nsecond"]
+    assert left(spark, texts) == dict(enumerate(texts))
+
+
 def test_odd_rows_keep_their_columns(spark):
     docs = documents(spark, odd_texts())
     got = lines.keep_first_passages(docs)
