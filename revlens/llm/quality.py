@@ -24,9 +24,10 @@ MAX_REPEATED_SHARE = 0.5
 # A word is common if it makes up this share of its language's words, which
 # leaves at most 1 / COMMON_SHARE common words per language.
 COMMON_SHARE = 0.01
-# A language needs this share of all documents for references of its own, which
-# leaves at most 1 / LANGUAGE_SHARE languages; the others use those of the whole corpus.
-LANGUAGE_SHARE = 0.005
+# With fewer documents than this, a language's characters are held against those of the whole corpus.
+OWN_CHARACTERS = 100
+# Tables with at most this many rows are joined in memory, larger ones by a shuffle.
+ROWS_IN_MEMORY = 10_000
 
 MIN_CHARACTERS = 200
 MAX_CHARACTER_DISTANCE = 0.25
@@ -59,39 +60,42 @@ def distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(divergence / 2, F.lit(0.0)))
 
 
+def in_memory_if_small(table: DataFrame) -> DataFrame:
+    """The table, stored, and marked for a broadcast join if it has few rows."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= ROWS_IN_MEMORY else table
+
+
 def language_references(docs: DataFrame) -> DataFrame:
     """One row per language: its characters per class, and its common words with their counts.
 
-    Counted over all documents.  ``frequencies`` has one count per common word and
-    then that of all other words.  The row whose ``lang`` is null sums up the
-    characters of the whole corpus, for rare and unknown languages; a mixture of
-    languages has no common words.  LANGUAGE_SHARE bounds the number of rows and
-    COMMON_SHARE the number of words in each.
+    Counted over all documents.  ``language`` is a struct of ``lang``, so that documents
+    without one have a row of their own and find it in a join.  That row, and those of
+    languages with few documents, have the characters of the whole corpus.
+    ``frequencies`` has one count per common word and then that of all other words.
+    COMMON_SHARE bounds the number of words in each row.
     """
-    text = F.coalesce("text", F.lit(""))
+    docs = docs.select(F.struct("lang").alias("language"), F.coalesce("text", F.lit("")).alias("text"))
     sums = F.array(*(F.sum(F.col("c")[i]) for i in range(len(CHARACTER_CLASSES))))
-    characters = docs.select("lang", character_classes(text).alias("c")).groupBy("lang").agg(F.count("*").alias("docs"), sums.alias("c"))
+    characters = docs.select("language", character_classes(F.col("text")).alias("c")).groupBy("language").agg(F.count("*").alias("docs"), sums.alias("c"))
     characters = characters.checkpoint()
-    everything = characters.agg(F.sum("docs").alias("all_docs"), sums.alias("classes"))
-    large = characters.filter("lang is not null").join(F.broadcast(everything.select("all_docs")))
-    large = large.filter(F.col("docs") >= LANGUAGE_SHARE * F.col("all_docs")).select("lang", F.col("c").alias("classes"))
+    own = F.col("language.lang").isNotNull() & (F.col("docs") >= OWN_CHARACTERS)
+    characters = characters.join(F.broadcast(characters.agg(sums.alias("all")))).select("language", F.when(own, F.col("c")).otherwise(F.col("all")).alias("classes"))
 
-    counted = docs.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    counted = docs.select("language", F.explode(words(F.col("text"))).alias("word")).groupBy("language", "word").agg(F.count("*").alias("n"))
     counted = counted.checkpoint()
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("words"))
-    large = large.join(totals, "lang", "left")
+    totals = in_memory_if_small(counted.groupBy("language").agg(F.sum("n").alias("words")))
     common = (
-        counted.join(F.broadcast(large), "lang")
+        counted.join(totals, "language")
         .filter(F.col("n") >= COMMON_SHARE * F.col("words"))
-        .groupBy("lang")
+        .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("n").cast("double").alias("n"), "word")), asc=False).alias("common"))
     )
     listed = F.coalesce(F.col("common.word"), F.array().cast("array<string>"))
     counts = F.coalesce(F.col("common.n"), F.array().cast("array<double>"))
     rest = F.coalesce("words", F.lit(0)) - F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    own = large.join(common, "lang", "left").select("lang", "classes", listed.alias("common"), F.concat(counts, F.array(rest)).alias("frequencies"))
-    mixed = everything.selectExpr("cast(null as string) lang", "classes", "cast(array() as array<string>) common", "cast(null as array<double>) frequencies")
-    return own.unionByName(mixed)
+    found = characters.join(totals, "language", "left").join(common, "language", "left")
+    return found.select("language", "classes", listed.alias("common"), F.concat(counts, F.array(rest)).alias("frequencies"))
 
 
 def window_hashes(found: Column) -> Column:
@@ -119,12 +123,9 @@ def judge(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     """
     references = language_references(docs) if references is None else references
     text = F.coalesce("text", F.lit(""))
-    by_language = references.filter("lang is not null").select("lang", F.struct("classes", "common", "frequencies").alias("own"))
-    general = references.filter("lang is null").select(F.struct("classes", "common", "frequencies").alias("general"))
-    rows = docs.select(F.struct("*").alias("document"), "lang", text.alias("text"), words(F.col("text")).alias("found"))
-    # Both reference tables are bounded by LANGUAGE_SHARE and COMMON_SHARE.
-    rows = rows.join(F.broadcast(by_language), "lang", "left").join(F.broadcast(general), how="left")
-    rows = rows.withColumn("reference", F.coalesce("own", "general"))
+    references = references.select("language", F.struct("classes", "common", "frequencies").alias("reference"))
+    rows = docs.select(F.struct("*").alias("document"), F.struct("lang").alias("language"), text.alias("text"), words(F.col("text")).alias("found"))
+    rows = rows.join(in_memory_if_small(references), "language", "left")
 
     rows = rows.withColumn("hashes", window_hashes(F.col("found")))
     ordered = F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))

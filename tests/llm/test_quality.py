@@ -48,6 +48,19 @@ def test_symbol_soup_goes_and_prose_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
 
 
+def test_rare_and_unknown_languages_have_common_words(spark, monkeypatch):
+    # Made-up junk: ordinary letters, but none of the words that the others share.
+    junk = " ".join("".join(chr(97 + (i * k + k // 7) % 26) for k in range(3, 9)) + "q" * (i % 5) for i in range(150))
+    rows = [(i, prose(i), "en") for i in range(900)]
+    rows += [(1000 + 10 * k + i, prose(i), lang) for k, lang in enumerate(("is", None)) for i in range(6)] + [(2000, junk, "is"), (2001, junk, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for limit in (quality.ROWS_IN_MEMORY, 0):
+        monkeypatch.setattr(quality, "ROWS_IN_MEMORY", limit)
+        got = {r.document.doc_id: (r.kept, r.word_distance) for r in quality.judge(docs).collect()}
+        assert len(got) == 914 and not got[2000][0] and not got[2001][0], (got[2000], got[2001])
+        assert all(kept for i, (kept, _) in got.items() if i < 2000)
+
+
 def test_extra_columns_repeats_and_empty_tables(spark):
     schema = "doc_id long, text string, lang string, n_words string, words string, found int, reference string"
     rows = [(1, prose(3), "en", "x", "y", 5, "z")] * 3
