@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 from revlens.llm import quality
+from tests.llm.samples import sentence
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -61,6 +62,15 @@ def test_rare_and_unknown_languages_have_common_words(spark, monkeypatch):
         assert all(kept for i, (kept, _) in got.items() if i < 2000)
 
 
+def test_a_source_of_number_tables_does_not_push_out_prose(spark):
+    # Made-up logs: a third of the rows, and one more table of numbers copied into a good source.
+    numbers = lambda i: " ".join(f"t{i * 7919 + k * k * 104729 + 10**9}" for k in range(200))
+    rows = [(i, sentence(i, 120).replace(" ", " the ", 40), "en", "ab"[i % 2]) for i in range(200)]
+    rows += [(1000 + i, numbers(i), "en", "logs") for i in range(150)] + [(2000 + i, numbers(999), "en", "a") for i in range(100)]
+    kept = quality.keep_ordinary(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(200))
+
+
 def test_extra_columns_repeats_and_empty_tables(spark):
     schema = "doc_id long, text string, lang string, n_words string, words string, found int, reference string"
     rows = [(1, prose(3), "en", "x", "y", 5, "z")] * 3
