@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from revlens.llm import language_model, lines, mixing, pieces, quality, search, sharding, simhash, urls, warc
+from revlens.llm import language_model, lines, minhash, mixing, pieces, quality, search, sharding, simhash, urls, warc
 from revlens.session import new_run_dir
 
 
@@ -45,6 +45,11 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def minhash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate group of every document, by its pairs of neighbouring words."""
+    return minhash.group_similar(spark.read.parquet(f"{tables}/documents.parquet"), length=2, percent=80)
+
+
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without passages of 50 words or more that an earlier place has."""
     left = lines.delete_repeats(spark.read.parquet(f"{tables}/documents.parquet"))
