@@ -6,9 +6,9 @@ for every coordinate, and the coordinate is the smallest place it gives to any
 shingle.  Documents that agree in one band of coordinates are candidates, and a
 link counts only after the whole sets are compared.
 
-A band that many documents share is not paired out.  Its first document is
-compared with all others; once those links have joined documents to groups, only
-members of different groups are still to be compared.
+A band that many documents share is not paired out.  Each document is first
+compared with a single other one; once those links have joined documents to groups,
+only members of different groups are still to be compared.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ TURNS = np.arange(BANDS * COORDINATES_PER_BAND, dtype="u4")
 SCATTER, TURNED = (0x85EBCA6B, 0xC2B2AE35), (0x9E3779B1, 0x27D4EB2F)
 SHINGLES_AT_ONCE = 256
 
-# Members of a shared band that are compared with all of its other groups at first; each round takes more.
-PIVOTS, MORE_PIVOTS = 64, 16
+# 64-bit words of a sketch.  Each bit tells whether an odd number of a set's shingles fall to it.
+SKETCH_WORDS = 16
+# Rounds in which every set is compared with one other at most.
+SINGLE_ROUNDS = 3
 
 
 def _permuted(places: np.ndarray, multipliers: tuple[int, int]) -> np.ndarray:
@@ -64,12 +66,17 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
     return keys.view("i8")
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    cells = (shingles % np.uint64(64 * SKETCH_WORDS)).astype("i8")
+    return np.packbits(np.bincount(cells, minlength=64 * SKETCH_WORDS) & 1 > 0).view("i8")
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [np.unique(np.asarray(hashes, "i8").view("u8")) for hashes in batch["hashes"]]
         contents = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-        keys = _bands(np.array([signature(s) for s in sets], "u4").reshape(-1, len(TURNS)))
-        yield batch.drop(columns="hashes").assign(size=[len(s) for s in sets], content=contents, bands=list(keys))
+        signatures = np.array([signature(s) for s in sets], "u4").reshape(-1, len(TURNS))
+        yield batch.drop(columns="hashes").assign(size=[len(s) for s in sets], content=contents, bands=list(_bands(signatures)), sketch=[_sketch(s) for s in sets])
 
 
 def _version() -> Column:
@@ -94,41 +101,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:
-    """Sets of very unlike sizes cannot be similar."""
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    """False only for sets that are surely too unlike: each sketch bit that differs stands for a shingle of one set alone."""
+    differing = sum((F.bit_count(F.get(f"{x}.sketch", i).bitwiseXOR(F.get(f"{y}.sketch", i))) for i in range(SKETCH_WORDS)), F.lit(0))
+    x_size, y_size = F.col(f"{x}.size"), F.col(f"{y}.size")
+    return (100 * F.least(x_size, y_size) >= percent * F.greatest(x_size, y_size)) & ((100 + percent) * differing <= (100 - percent) * (x_size + y_size))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.greatest("x.content", "y.content").alias("b"), F.least("x.content", "y.content").alias("a"))
 
 
 def links(classes: DataFrame, sets, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of ``classes(content, size, bands)``.
+    """Links (a, b) that connect all similar sets of ``classes(content, size, bands, sketch)``.
 
     Every link joins two similar sets.  Where links already lead from one set to
     another, theirs may be left out.  ``sets`` is called with the contents of all
     candidates and returns their ``hashes``.
     """
-    keyed = classes.select("content", "size", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.min(F.struct("content", "size")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    members = keyed.join(shared.hint("rebalance"), "band").checkpoint()
-    hashes = sets(members.select("content").distinct()).checkpoint()
-
-    pairs = members.filter((F.col("content") != F.col("first.content")) & _may_link("size", "first.size", percent))
-    found = _confirmed(pairs.select(F.col("first.content").alias("a"), F.col("content").alias("b")), hashes, percent).checkpoint()
-
-    largest, before, pivots = members.agg(F.max("n")).first()[0] or 0, 0, PIVOTS
-    while before < largest:
+    keyed = classes.select(F.explode("bands").alias("band"), F.struct("content", "size", "sketch").alias("x"))
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = keyed.join(shared.hint("rebalance"), "band", "left_semi").checkpoint()
+    hashes = sets(members.select("x.content").distinct()).checkpoint()
+    found = members.sparkSession.createDataFrame([], "a long, b long")
+
+    def apart() -> DataFrame:
+        """Members of the bands that still hold several groups, with their group's root."""
         roots = components(found)
-        placed = members.join(roots, members.content == roots.node, "left").select("band", "n", "content", "size", F.coalesce("root", "content").alias("root"))
-        apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band")
-        placed = placed.join(apart.hint("rebalance"), "band", "left_semi").checkpoint()
-        # Contents are evenly spread hashes, so this takes about as many members of every band, and in the end all.
-        place = (F.col("content") / 2.0**64 + 0.5) * F.col("n")
-        taken = placed.filter((place < pivots) & (place >= before) if before else place < pivots)
-        same = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & _may_link("x.size", "y.size", percent)
-        pairs = taken.alias("x").join(placed.alias("y"), same)
-        pairs = pairs.select(F.greatest("x.content", "y.content").alias("b"), F.least("x.content", "y.content").alias("a"))
-        found = found.union(_confirmed(pairs, hashes, percent)).checkpoint()
-        largest = placed.agg(F.max("n")).first()[0] or 0
-        before, pivots = pivots, pivots * MORE_PIVOTS
-    return found
+        placed = members.join(roots, F.col("x.content") == F.col("node"), "left").select("band", "x", F.coalesce("root", "x.content").alias("root"))
+        open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").drop("high")
+        return placed.join(open_.hint("rebalance"), "band").checkpoint()
+
+    # At first every set is compared with one other of its bands, a new one each time.
+    for turn in range(SINGLE_ROUNDS):
+        placed = apart()
+        order = F.xxhash64("x.content", F.lit(turn))
+        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "x", "root")).alias("head")).hint("rebalance")
+        met = placed.join(heads, "band").filter("root != head.root").select("x", F.col("head.x").alias("y"), F.col("head.order").alias("order"))
+        met = met.filter(_may_link("x", "y", percent)).groupBy("x.content").agg(F.min(F.struct("order", F.struct("y.content").alias("y"), F.struct("x.content").alias("x"))).alias("pair"))
+        found = found.union(_confirmed(_pairs(met.select("pair.*")), hashes, percent)).checkpoint()
+
+    # Whatever is left joins two groups.  A large group has the smallest root, so at least one of its ends is a stray.
+    placed = apart()
+    strays = placed.filter("root != low").select("band", F.col("x").alias("y"), F.col("root").alias("other"))
+    met = placed.join(strays, (placed.band == strays.band) & (F.col("root") != F.col("other")) & _may_link("x", "y", percent))
+    return found.union(_confirmed(_pairs(met), hashes, percent))
 
 
 def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -146,9 +162,9 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     hashed = _shingled(docs.select("doc_id", _version().alias("version"), "text"), length)
-    signed = hashed.mapInPandas(_sign, f"doc_id {id_type}, version long, size long, content long, bands array<long>").checkpoint()
+    signed = hashed.mapInPandas(_sign, f"doc_id {id_type}, version long, size long, content long, bands array<long>, sketch array<long>").checkpoint()
     classes = signed.filter("size > 0").groupBy("content")
-    classes = classes.agg(F.min("doc_id").alias("least"), F.min("version").alias("version"), F.first("size").alias("size"), F.first("bands").alias("bands")).checkpoint()
+    classes = classes.agg(F.min("doc_id").alias("least"), F.min("version").alias("version"), *(F.first(c).alias(c) for c in ("size", "bands", "sketch"))).checkpoint()
 
     def sets(candidates: DataFrame) -> DataFrame:
         wanted = classes.join(candidates, "content", "left_semi").select("content", "version").checkpoint()

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from revlens.llm import minhash
 from tests.llm.samples import documents, empty, odd_texts
@@ -52,10 +53,10 @@ def test_components_equal_brute_force(spark):
                 assert r.kept == (r.component_id == r.doc_id)
 
 
-def test_crowded_bands_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("rounds", [0, 1])
+def test_crowded_bands_lose_no_link(spark, monkeypatch, rounds):
     # Made-up copies of copies: most share bands with one another, but not all are similar to the first.
-    monkeypatch.setattr(minhash, "PIVOTS", 2)
-    monkeypatch.setattr(minhash, "MORE_PIVOTS", 2)
+    monkeypatch.setattr(minhash, "SINGLE_ROUNDS", rounds)
     texts = [odd_texts()[3]]
     for i in range(80):
         texts.append(edited(texts[i // 2], 2, i))
