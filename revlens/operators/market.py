@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import calendar_parts, parse_timestamp
@@ -58,26 +58,50 @@ def merge_vendor_feeds(
     vendor_responses: DataFrame,
     vendors: Sequence[str],
     weeks: Sequence[dt.date] | None = None,
+    extras: bool = False,
 ) -> DataFrame:
     """Each week's vendor feeds as one cleaned table.
 
     Only the latest call of each (vendor, week, page) counts.  Field names
     are normalised per record, so feeds with different spellings line up;
-    fields a feed lacks are null.  Text is trimmed, rows equal in every
-    output column (vendor and week included) are kept once, report_date
+    fields a feed lacks are null.  Text is trimmed, report_date
     becomes a timestamp with its calendar parts (null if it is not a date), and week_ending is
     the call's week.  ``weeks=None`` merges every week in one job.
+
+    Records are kept once if they agree in everything the vendor sent, not only
+    in the columns returned: two that differ in an undeclared field, or in a value
+    that its column cannot hold, stay two rows.  ``extras`` adds those values
+    (``other_values``) and ``copies``, how many records a row stands for.
     """
     calls = latest_vendor_calls(_calls_for(vendor_responses, vendors, weeks))
-    recs = unwrap_vendor_records(calls)
+    recs = unwrap_vendor_records(calls, others=True)
     text = [f for f, t in VENDOR_RECORD_FIELDS.items() if t == "string" and f != "report_date"]
     cleaned = recs.select(
         strip_unicode(F.col("vendor_source")).alias("vendor_source"),
         parse_timestamp(strip_unicode(F.col("report_date")), errors="null").alias("report_date"),
         *[strip_unicode(F.col(c)).alias(c) if c in text else F.col(c) for c in VENDOR_RECORD_FIELDS if c != "report_date"],
         "week_ending",
-    ).dropDuplicates()
-    return cleaned.withColumns(calendar_parts(F.col("report_date"), "report_date")).select(*MERGED_COLUMNS)
+        "other_values",
+    )
+    once = cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("copies"))
+    dated = once.withColumns(calendar_parts(F.col("report_date"), "report_date"))
+    return dated.select(*MERGED_COLUMNS, *["other_values", "copies"] * extras)
+
+
+def with_sent_columns(merged: DataFrame) -> DataFrame:
+    """Merged rows with a text column for every field that their own columns do not hold.
+
+    A value that did not fit a column of its name is in ``<name>_sent``.  Field names
+    are read on the driver, as they become the table's schema.
+    """
+    named = merged.select(F.explode("other_values.name").alias("name")).distinct()
+    found = sorted(r["name"] for r in named.collect())
+
+    def sent(name: str) -> Column:
+        hits = F.filter("other_values", lambda e: e["name"] == F.lit(name))
+        return F.try_element_at(hits, F.lit(1))["value"].alias(f"{name}_sent" if name in MERGED_COLUMNS else name)
+
+    return merged.select(*MERGED_COLUMNS, *map(sent, found))
 
 
 def gmv_by_category(merged: DataFrame) -> DataFrame:
@@ -171,19 +195,17 @@ def feed_delivery(
     )
 
 
-def vendor_row_count_audit(delivery: DataFrame, merged: DataFrame) -> DataFrame:
-    """Per week with merged rows: records in, rows out, repeats removed, vendors."""
-    rows_in = delivery.groupBy("week_ending").agg(F.sum("records").cast("bigint").alias("rows_in"))
-    rows_out = merged.groupBy("week_ending").agg(
-        F.count(F.lit(1)).alias("rows_out"), F.count_distinct("vendor_source").alias("vendors")
-    )
-    return rows_out.join(rows_in, "week_ending", "inner").select(
-        "week_ending",
-        "rows_in",
-        F.col("rows_out").cast("bigint"),
-        (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("duplicates_removed"),
-        F.col("vendors").cast("bigint"),
+def vendor_row_count_audit(merged: DataFrame) -> DataFrame:
+    """Per week with merged rows: records in, rows out, repeats removed, vendors.
+
+    Reads ``merge_vendor_feeds(..., extras=True)``, whose ``copies`` already count the
+    records, so no body is parsed for the audit alone.
+    """
+    counted = merged.groupBy("week_ending").agg(
+        F.sum("copies").alias("rows_in"), F.count(F.lit(1)).alias("rows_out"), F.count_distinct("vendor_source").alias("vendors")
     )
+    removed = (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed")
+    return counted.select("week_ending", "rows_in", "rows_out", removed, "vendors")
 
 
 # DuckDB statements that state the competitor results directly, over the

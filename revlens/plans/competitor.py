@@ -16,6 +16,7 @@ from revlens.operators.market import (
     feed_delivery,
     gmv_by_category,
     merge_vendor_feeds,
+    with_sent_columns,
 )
 from revlens.plans import RunFailed
 from revlens.session import scratch_root
@@ -32,21 +33,27 @@ def competitor_insights_weekly_load(
     week: str | dt.date,
     raw_target: str,
     gmv_target: str,
+    replace_week: bool = False,
 ) -> DataFrame:
     """Merge one week's feeds, append them raw, append GMV; return the GMV rows.
 
     Fails, writing nothing, when no enabled feed delivered records for the
-    week.  The pricing index is computed and logged, not stored.
+    week.  The raw table also gets every field that a vendor sent beyond the
+    declared ones, as a text column that earlier weeks read as null.  With
+    ``replace_week`` both tables' rows of the week are replaced, so a run that
+    broke off between the two writes can be repeated.  The pricing index is
+    computed and logged, not stored.
     """
     w = as_date(week)
     vendors = enabled_vendors(vendor_sources)
     scratch_root(vendor_responses.sparkSession)
-    merged = merge_vendor_feeds(vendor_responses, vendors, [w]).checkpoint()
+    merged = merge_vendor_feeds(vendor_responses, vendors, [w], extras=True).checkpoint()
     if merged.isEmpty():
         raise RunFailed(f"competitor run {w}: every enabled feed was empty or failed")
-    write_table(merged, raw_target, mode="append", partition_by=["week_ending"])
+    how = {"mode": "overwrite" if replace_week else "append", "partition_by": ["week_ending"], "replace_partitions": replace_week}
+    write_table(with_sent_columns(merged), raw_target, add_columns=True, **how)
     gmv = gmv_by_category(merged)
-    write_table(gmv, gmv_target, mode="append", partition_by=["week_ending"])
+    write_table(gmv, gmv_target, **how)
     for row in competitor_pricing_index(merged).orderBy("competitor").toLocalIterator():
         log.info("competitor run %s: %s has pricing index %s", w, row["competitor"], row["avg_pricing_index"])
     return gmv
@@ -87,11 +94,17 @@ def competitor_insights_backfill(
     for n, chunk in enumerate(chunks):
         if max_chunks is not None and n >= max_chunks:
             break
-        merged = merge_vendor_feeds(vendor_responses, vendors, chunk).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = merge_vendor_feeds(vendor_responses, vendors, chunk, extras=True).persist(StorageLevel.MEMORY_AND_DISK)
         # Every week in the chunk has data, so neither write needs an emptiness
         # probe.  GMV is a few rows per week, so each week is one file.
         write_table(
-            merged, raw_target, mode="overwrite", partition_by=["week_ending"], replace_partitions=True, skip_empty=False
+            with_sent_columns(merged),
+            raw_target,
+            mode="overwrite",
+            partition_by=["week_ending"],
+            replace_partitions=True,
+            skip_empty=False,
+            add_columns=True,
         )
         write_table(
             gmv_by_category(merged).repartition("week_ending"),

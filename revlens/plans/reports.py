@@ -427,8 +427,8 @@ def merge_vendor_feeds(spark: SparkSession, tables_dir: str, week=WEEK, require_
 
 
 def competitor_pricing_index(spark: SparkSession, tables_dir: str, week=WEEK) -> DataFrame:
-    """Mean reported price per competitor for one week; no rows when the merge has none."""
-    return market.competitor_pricing_index(merge_vendor_feeds(spark, tables_dir, week, require_data=False))
+    """Mean reported price per competitor for one week; fails when no enabled feed has records for it."""
+    return market.competitor_pricing_index(merge_vendor_feeds(spark, tables_dir, week))
 
 
 def require_any_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,9 +440,7 @@ def require_any_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vendor_row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week: records in, merged rows out, repeats removed and vendors."""
     responses, vendors = _vendor_inputs(spark, tables_dir)
-    return market.vendor_row_count_audit(
-        market.feed_delivery(responses, vendors), market.merge_vendor_feeds(responses, vendors)
-    )
+    return market.vendor_row_count_audit(market.merge_vendor_feeds(responses, vendors, extras=True))
 
 
 def competitor_gmv_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +54,20 @@ def table_exists(spark: SparkSession, target: str, warehouse: str | None = None)
         raise
 
 
-def read_stored(spark: SparkSession, target: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table back, by catalog name or path."""
+def read_stored(
+    spark: SparkSession, target: str, schema: StructType | None = None, fmt: str = "parquet", all_columns: bool = False
+) -> DataFrame:
+    """Read a stored table back, by catalog name or path.
+
+    A folder that gained columns over time is read with all of them when
+    ``all_columns`` is set, which looks into every file's footer first; a catalog
+    table always has them.
+    """
     if not _is_path(target):
         return spark.table(target)
     reader = spark.read.format(fmt)
+    if all_columns:
+        reader = reader.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(target)
@@ -80,10 +89,21 @@ def align_to_table(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _stored_schema(spark: SparkSession, target: str, fmt: str) -> StructType | None:
+def _stored_schema(spark: SparkSession, target: str, fmt: str, all_columns: bool = False) -> StructType | None:
     if not table_exists(spark, target):
         return None
-    return read_stored(spark, target, fmt=fmt).schema
+    return read_stored(spark, target, fmt=fmt, all_columns=all_columns).schema
+
+
+def _with_new_columns(df: DataFrame, target: str, stored: StructType) -> StructType:
+    """The stored table's schema with the columns that only ``df`` has, added to the catalog table if it is one."""
+    known = {name.lower() for name in stored.fieldNames()}
+    new = [StructField(f.name, f.dataType) for f in df.schema if f.name.lower() not in known]
+    if new and not _is_path(target):
+        quoted = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in new)
+        df.sparkSession.sql(f"ALTER TABLE {target} ADD COLUMNS ({quoted})")
+        return df.sparkSession.table(target).schema
+    return StructType([*stored.fields, *new])
 
 
 def write_table(
@@ -94,6 +114,7 @@ def write_table(
     replace_partitions: bool = False,
     fmt: str = "parquet",
     skip_empty: bool = True,
+    add_columns: bool = False,
 ) -> bool:
     """Write ``df`` to ``target``; return False when the write was skipped.
 
@@ -103,6 +124,10 @@ def write_table(
     The emptiness probe of ``skip_empty`` runs the plan up to its first row,
     so an expensive input should be persisted or checkpointed first (the jobs
     do), or written with ``skip_empty=False`` when it cannot be empty.
+
+    Columns that the stored table lacks are an error in an append, or with
+    ``add_columns`` become new columns of it, null in all earlier rows.  Read a folder
+    back with ``read_stored(..., all_columns=True)`` to see them.
     """
     spark = df.sparkSession
     if mode not in ("append", "overwrite", "if_empty"):
@@ -110,11 +135,13 @@ def write_table(
     if skip_empty and df.isEmpty():
         log.warning("skipped %s write to %s: no rows", mode, target)
         return False
-    stored = _stored_schema(spark, target, fmt)
+    stored = _stored_schema(spark, target, fmt, all_columns=add_columns)
     if mode == "if_empty" and stored is not None:
         if not read_stored(spark, target, fmt=fmt).isEmpty():
             raise TableNotEmpty(f"{target} already holds rows")
-    if stored is not None and mode in ("append", "if_empty"):
+    if stored is not None and add_columns:
+        stored = _with_new_columns(df, target, stored)
+    if stored is not None and (add_columns or mode in ("append", "if_empty")):
         df = align_to_table(df, stored)
     writer = df.write.format(fmt).mode("overwrite" if mode == "overwrite" else "append")
     if partition_by:

@@ -2,6 +2,7 @@
 
 Each request (a feed and a date) is one input partition, fetched on an
 executor, so many days or feeds are fetched in parallel across the cluster.
+An answer may name further pages, which the same task follows.
 Every call becomes one row shaped like the landed response tables, with the
 HTTP status, the body text and an error message; a failed call is a row, not
 a failed job, so one bad feed cannot stop the others.  The rows go straight
@@ -19,7 +20,10 @@ Usage::
 Options: ``requests`` (a JSON list of objects with ``source``, ``url``,
 ``date`` and optional ``page`` and ``params``), ``date_param`` (query
 parameter carrying the date, default ``date``), ``limit`` (optional record
-cap sent as ``limit``), ``timeout`` (seconds, default 60), ``token_env``
+cap sent as ``limit``), ``next_key`` (key of an answer that names the next
+page), ``retries`` (further tries after a temporary failure, default 0),
+``backoff`` (seconds before the first of them, doubled each time, default 1),
+``timeout`` (seconds, default 60), ``token_env``
 (name of the environment variable holding a bearer token on the executors)
 and ``transport`` (``module:function`` of a callable
 ``(url, params, headers, timeout) -> (status, body)``; plain HTTP GET by
@@ -32,6 +36,7 @@ import datetime as dt
 import importlib
 import json
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -81,7 +86,58 @@ def _call(fetch, url: str, params: dict, token: str | None, timeout: float) -> t
         return fetched, None, None, error.replace(token, "***") if token else error
 
 
-def fetch_answers(requests: DataFrame, date_column: str, transport: str | None = None, timeout: float = 60) -> DataFrame:
+LONGEST_WAIT = 60.0
+
+
+def _is_temporary(status: int | None) -> bool:
+    """No answer, too many requests, or a fault of the server: another try may succeed."""
+    return status is None or status in (408, 425, 429) or status >= 500
+
+
+def _next_page(body: str | None, next_key: str | None):
+    """What an answer says under ``next_key``: a page number, an address, or None at the end."""
+    if not next_key or not body:
+        return None
+    try:
+        answer = json.loads(body)
+    except ValueError:
+        return None
+    return (answer.get(next_key) or None) if isinstance(answer, dict) else None
+
+
+def _pages(
+    fetch, url: str, params: dict, token: str | None, timeout: float, page: int = 1,
+    next_key: str | None = None, retries: int = 0, backoff: float = 1.0,
+) -> Iterator[tuple]:
+    """Page, try, time, status, body and error of every call that a request takes.
+
+    A temporary failure is tried again after a pause that doubles each time.  Pages
+    are followed until an answer names none, or one that was fetched already.
+    """
+    fetched = set()
+    while (url, params.get("page")) not in fetched:
+        fetched.add((url, params.get("page")))
+        for tries in range(retries + 1):
+            answer = _call(fetch, url, params, token, timeout)
+            yield page, tries, *answer
+            if not _is_temporary(answer[1]) or tries == retries:
+                break
+            time.sleep(min(backoff * 2**tries, LONGEST_WAIT))
+        following = _next_page(answer[2], next_key) if answer[1] == 200 else None
+        if following is None:
+            return
+        page += 1
+        if isinstance(following, str) and not following.isdigit():
+            # An address replaces the first one and carries its own parameters.
+            url, params = urllib.parse.urljoin(url, following), {}
+        else:
+            params = params | {"page": int(following)}
+
+
+def fetch_answers(
+    requests: DataFrame, date_column: str, transport: str | None = None, timeout: float = 60,
+    next_key: str | None = None, retries: int = 0, backoff: float = 1.0,
+) -> DataFrame:
     """Answers to a table of requests, shaped like a landed response table.
 
     ``requests`` has the landed table's own key columns (``page``, the date and,
@@ -89,6 +145,11 @@ def fetch_answers(requests: DataFrame, date_column: str, transport: str | None =
     ``token_env``, the name of the environment variable with the token.  Each row
     becomes one call on an executor, and a failed call a row with null status and
     body.  Write the result once and read it back: every action on it calls again.
+
+    With ``next_key``, the pages that an answer names under that key are fetched too,
+    one after the other in the same task.  Temporary failures get ``retries`` more
+    tries.  Every try is a row, with the next ``attempt`` if the table has that
+    column, so readers of landed calls find the last one.
     """
     kept = requests.drop("url", "token_env")
     schema = StructType(list(kept.schema)).add("fetched_at", "timestamp").add("http_status", "integer").add("body", "string")
@@ -99,8 +160,9 @@ def fetch_answers(requests: DataFrame, date_column: str, transport: str | None =
             for row in batch.to_dict("records"):
                 url, token = row.pop("url"), os.environ.get(row.pop("token_env") or "")
                 params = {"date": str(row[date_column]), "page": row["page"]}
-                fetched, status, body, _ = _call(fetch, url, params, token, timeout)
-                yield pd.DataFrame([row | {"fetched_at": fetched, "http_status": status, "body": body}])
+                for page, tries, fetched, status, body, _ in _pages(fetch, url, params, token, timeout, row["page"], next_key, retries, backoff):
+                    tried = {"attempt": row["attempt"] + tries} if "attempt" in row else {}
+                    yield pd.DataFrame([row | tried | {"page": page, "fetched_at": fetched, "http_status": status, "body": body}])
 
     answers = spread_calls(requests).mapInPandas(ask, schema)
     return answers.select(F.xxhash64(*kept.columns, "fetched_at").alias("response_id"), "*")
@@ -117,6 +179,9 @@ class ApiResponsesReader(DataSourceReader):
         self.date_param = options.get("date_param", "date")
         self.limit = options.get("limit")
         self.timeout = float(options.get("timeout", "60"))
+        self.following = {
+            "next_key": options.get("next_key"), "retries": int(options.get("retries", "0")), "backoff": float(options.get("backoff", "1"))
+        }
         self.token_env = options.get("token_env")
         self.transport = options.get("transport")
 
@@ -132,8 +197,9 @@ class ApiResponsesReader(DataSourceReader):
         if self.limit:
             params["limit"] = self.limit
         token = os.environ.get(self.token_env) if self.token_env else None
-        fetched, status, body, error = _call(fetch, partition.url, params, token, self.timeout)
-        yield (partition.source, dt.date.fromisoformat(partition.date), partition.page, fetched, status, body, error)
+        day = dt.date.fromisoformat(partition.date)
+        for page, _, *answer in _pages(fetch, partition.url, params, token, self.timeout, partition.page, **self.following):
+            yield (partition.source, day, page, *answer)
 
 
 class ApiResponses(DataSource):

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +42,20 @@ VENDOR_RECORD_FIELDS: dict[str, str] = {
 
 
 def spread_calls(calls: DataFrame) -> DataFrame:
-    """Spread landed calls over all cores before they are parsed.
+    """Spread landed calls over all cores before they are parsed, if their table does not do so itself.
 
-    A landed-response table has few rows with large bodies, often in one
+    A table of many files is read by as many tasks, and its bodies stay where
+    they are.  One of few files has few rows with large bodies, often in one
     Parquet row group, which Spark reads as one task; parsing is the heavy
-    step, so the rows are redistributed first.  They are hashed on the call
+    step, so those rows are redistributed first.  They are hashed on the call
     key: a round-robin split would first sort every row by its full bytes
     (to stay deterministic on retry), which for large bodies costs more than
     the parse.  Apply it once, to the stored table.
     """
     spark = calls.sparkSession
     cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if len(calls.inputFiles()) >= cores:
+        return calls
     keys = ["response_id"] if "response_id" in calls.columns else [
         c for c in ("source", "vendor_name", "request_date", "week_ending", "page") if c in calls.columns
     ]
@@ -68,12 +72,18 @@ def parse_response_bodies(
     the call is ok and the value is an object with an array of that name.  An
     array element that is not an object becomes a null map: a record without
     fields, which costs the page nothing else.
+
+    Objects that repeat a key are valid JSON, and the last value counts.  That
+    needs ``spark.sql.variant.allowDuplicateKeys``, which the sessions built by
+    this library set; without it such a body counts as invalid.
     """
-    # In brackets, empty text and several values in a row show by their number.
-    wrapped = F.concat(F.lit("["), F.col(body_col), F.lit("]"))
-    parsed = calls.withColumn("_parsed", F.from_json(wrapped, "ARRAY<VARIANT>"))
-    valid = F.coalesce(F.size("_parsed") == 1, F.lit(False))
-    elements = F.try_variant_get(F.get("_parsed", F.lit(0)), f"$.{array_key}", "array<variant>")
+    # The parser stops at the array's end and ignores what follows.  Between two
+    # known elements, a body that is not exactly one value shows: the last one is missing or moves.
+    wrapped = F.concat(F.lit("[0,"), F.col(body_col), F.lit(',"end"]'))
+    parsed = calls.withColumn("_parsed", F.from_json(wrapped, "ARRAY<VARIANT>", {"allowNonNumericNumbers": "false"}))
+    ended = F.try_variant_get(F.get("_parsed", F.lit(2)), "$", "string") == "end"
+    valid = F.coalesce((F.size("_parsed") == 3) & ended, F.lit(False))
+    elements = F.try_variant_get(F.get("_parsed", F.lit(1)), f"$.{array_key}", "array<variant>")
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & valid
     return parsed.withColumns(
         {
@@ -102,17 +112,41 @@ def _typed(raw: Column, type_name: str) -> Column:
     return raw if type_name == "string" else raw.try_cast(type_name)
 
 
+def _held(name: Column, value: Column, fields: Mapping[str, str]) -> Column:
+    """Whether the typed column of that name holds this value unchanged."""
+    named = {t: [f for f, kind in fields.items() if kind == t] for t in set(fields.values())}
+    number = value.try_cast("double")
+    same = {"string": F.lit(True), "double": number.isNotNull(), "bigint": value.try_cast("bigint").cast("double") == number}
+    return F.coalesce(reduce(lambda a, b: a | b, (name.isin(names) & same[t] for t, names in named.items())), F.lit(False))
+
+
+def _other_values(record: Column, fields: Mapping[str, str]) -> Column:
+    """The record's values that the typed columns do not hold, as (name, value) in order; null if there are none.
+
+    These are undeclared fields and, under a declared name, text where a number belongs
+    or a fraction where a whole number does.  Text is trimmed, and whole numbers are
+    written alike.
+    """
+    sent = F.filter(_normalized_entries(record), lambda e: e["v"].isNotNull() & ~_held(e["k"], e["v"], fields))
+    number = lambda v: v.try_cast("double")
+    whole = lambda v: F.when((number(v) == F.floor(number(v))) & (F.abs(number(v)) < 2**53), number(v).cast("bigint").cast("string"))
+    found = F.array_sort(F.transform(sent, lambda e: F.struct(e["k"].alias("name"), F.coalesce(whole(e["v"]), strip_unicode(e["v"])).alias("value"))))
+    return F.when(F.size(found) > 0, found)
+
+
 def _explode_records(
     calls: DataFrame,
     keep: Sequence[str],
     fields: Mapping[str, str],
     cap: int | None = None,
     sent_flag: str | None = None,
+    others: bool = False,
 ) -> DataFrame:
     """One row per element of ``items`` with typed, name-normalised fields.
 
     ``sent_flag`` names a field whose presence in the record (with any
-    value, null included) is reported as ``_<field>_sent``.
+    value, null included) is reported as ``_<field>_sent``.  ``others`` adds
+    ``other_values``, what the typed fields do not hold.
     """
     # The outer explode plus a filter on its position keeps Spark from
     # inferring a filter on the array that it would push below the point
@@ -136,6 +170,8 @@ def _explode_records(
             _normalized_entries(F.col("rec")), lambda e: e["k"] == F.lit(sent_flag)
         )
         flags.append(present.alias(f"_{sent_flag}_sent"))
+    if others:
+        flags.append(_other_values(F.col("rec"), fields).alias("other_values"))
     return records.select(
         *keep,
         "pos",
@@ -279,17 +315,20 @@ def latest_vendor_calls(calls: DataFrame) -> DataFrame:
     return spread_calls(calls).join(last, ["vendor_name", "week_ending", "page", "fetched_at"], "left_semi")
 
 
-def unwrap_vendor_records(calls: DataFrame) -> DataFrame:
+def unwrap_vendor_records(calls: DataFrame, others: bool = False) -> DataFrame:
     """One row per element of each call's ``data`` array.
 
     Field names are normalised per record before anything is combined, so
     ``GMV`` and ``gmv`` from different feeds land in one column.  Columns:
     response_id, pos, vendor_source, week_ending, then the vendor record
-    fields; text stays as sent and absent fields are null.
+    fields; text stays as sent and absent fields are null.  With ``others``,
+    ``other_values`` lists what these columns do not hold: undeclared fields, and
+    values of another type than their column's.
     """
     parsed = parse_response_bodies(calls.withColumnRenamed("vendor_name", "vendor_source"), "data")
-    return _explode_records(parsed, ["response_id", "vendor_source", "week_ending"], VENDOR_RECORD_FIELDS).select(
-        "response_id", "pos", "vendor_source", "week_ending", *VENDOR_RECORD_FIELDS
+    keep = ["response_id", "vendor_source", "week_ending"]
+    return _explode_records(parsed, keep, VENDOR_RECORD_FIELDS, others=others).select(
+        "response_id", "pos", "vendor_source", "week_ending", *VENDOR_RECORD_FIELDS, *["other_values"] * others
     )
 
 

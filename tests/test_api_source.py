@@ -3,7 +3,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from revlens.sources.api import ApiResponses, fetch_answers
+from revlens.plans.cli import land_requests, run_job
+from revlens.sources.api import ApiResponses, _pages, fetch_answers
 from revlens.sources.responses import failed_calls, parse_response_bodies, unwrap_sales_records, unwrap_vendor_records
 
 
@@ -55,3 +56,23 @@ def test_a_table_of_requests_gives_landed_calls(spark, workdir):
     landed = spark.read.parquet(f"{workdir}/landed")
     assert [(r.customer_id, r.stage_name) for r in unwrap_sales_records(landed).collect()] == [(7, "Lead Created")]
     assert [(str(r.request_date), r.http_status, r.body) for r in landed.filter("body IS NULL").collect()] == [("2025-06-02", None, None)]
+
+
+def test_a_job_follows_all_pages_and_tries_again(spark, workdir):
+    # Made-up requests: one day whose answers come in three pages, with a temporary failure.
+    with open(f"{workdir}/requests.json", "w") as fh:
+        json.dump({"request_date": "2025-06-01", "page": 1, "attempt": 1, "url": f"file://{workdir}"}, fh)
+    calls = land_requests(
+        spark, "sales", f"{workdir}/requests.json", workdir, transport="tests.file_transport:in_pages", next_key="next", retries=2, backoff=0.01
+    )
+    assert sorted((r.page, r.attempt, r.http_status) for r in calls.collect()) == [(1, 1, 200), (2, 1, 503), (2, 2, 200), (3, 1, 200)]
+    assert sorted(r.customer_id for r in unwrap_sales_records(calls).collect()) == [10, 20, 30]
+    funnel = run_job(spark, "sales", "2025-06-01", workdir, workdir, calls=calls)
+    assert {r.stage: r.users for r in funnel.collect()}["Lead Created"] == 3
+
+
+def test_pages_end_at_one_seen_before_and_at_lasting_failures():
+    answers = {"http://a/1": (200, '{"next": "/2"}'), "http://a/2": (200, '{"next": "/1"}'), "http://a/3": (404, '{"next": "/1"}')}
+    fetch = lambda url, params, headers, timeout: answers[url]
+    assert [p[0] for p in _pages(fetch, "http://a/1", {}, None, 1, next_key="next", retries=3)] == [1, 2]
+    assert len(list(_pages(fetch, "http://a/3", {}, None, 1, next_key="next", retries=3))) == 1

@@ -8,6 +8,7 @@ from revlens.operators.market import (
     merge_vendor_feeds,
     vendor_row_count_audit,
     week_over_week,
+    with_sent_columns,
 )
 
 VENDOR = "response_id BIGINT, vendor_name STRING, week_ending DATE, page INT, fetched_at TIMESTAMP, http_status INT, body STRING"
@@ -101,7 +102,7 @@ def test_delivery_grid_and_audit(spark):
         (W3, "orbel"): (0, 0, False),
         (W3, "quill"): (0, 1, False),
     }
-    audit = {r.week_ending: tuple(r[1:]) for r in vendor_row_count_audit(delivery, merge_vendor_feeds(calls, VENDORS)).collect()}
+    audit = {r.week_ending: tuple(r[1:]) for r in vendor_row_count_audit(merge_vendor_feeds(calls, VENDORS, extras=True)).collect()}
     assert audit == {W1: (4, 3, 1, 2), W2: (2, 2, 0, 2)}
 
 
@@ -119,3 +120,25 @@ def test_competitor_gmv_share(spark):
     df = spark.createDataFrame(rows, "week_ending DATE, category STRING, competitor STRING, gmv DOUBLE")
     got = {(r.week_ending, r.category, r.competitor): (r.gmv, r.share_pct) for r in competitor_gmv_share(df).collect()}
     assert got == {(W1, "Toys", "X"): (40.0, 40.0), (W1, "Toys", "Y"): (60.0, 60.0), (W1, "Games", "X"): (0.0, None)}
+
+
+def test_records_that_differ_in_any_sent_value_stay_apart(spark):
+    # Made-up records: text and fractions where numbers belong, a new field, and three true repeats.
+    records = [
+        {"category": "Toys", "gmv": 5},
+        {"category": "Toys ", "GMV": 5.0, "traffic": None},
+        {"category": "Toys", "gmv": "5", "promo": None},
+        {"category": "Toys", "gmv": 5, "traffic": 1.5},
+        {"category": "Toys", "gmv": 5, "traffic": 2.5},
+        {"category": "Toys", "gmv": 5, "Promo Code": "A"},
+        {"category": "Toys", "gmv": 5, "promo_code": "A "},
+        {"category": "Toys", "gmv": "n/a"},
+        {"category": "Toys", "gmv": "none"},
+    ]
+    calls = spark.createDataFrame([(1, "orbel", W1, 1, T0, 200, _body(records))], VENDOR)
+    merged = merge_vendor_feeds(calls, VENDORS, extras=True)
+    assert sorted((r.gmv or 0.0, r.copies) for r in merged.collect()) == [(0.0, 1), (0.0, 1), (5.0, 1), (5.0, 1), (5.0, 2), (5.0, 3)]
+    assert [r.total_gmv for r in gmv_by_category(merged).collect()] == [20.0]
+    wide = with_sent_columns(merged)
+    assert wide.columns[-3:] == ["gmv_sent", "promo_code", "traffic_sent"]
+    assert sorted(str(r.gmv_sent) for r in wide.collect()) == ["None"] * 4 + ["n/a", "none"]

@@ -110,3 +110,17 @@ def test_competitor_jobs(spark, workdir):
     assert sorted(r.week_ending for r in out) == [weeks[0], weeks[2]]
     assert read_stored(spark, f"{workdir}/r2").count() == 2
     assert [r.week_ending for r in spark.read.parquet(f"{workdir}/f2").collect()] == [weeks[1]]
+
+
+def test_competitor_week_stores_new_fields_and_can_be_repeated(spark, workdir):
+    # Made-up vendor answers: the second week has a field that the first did not.
+    sources = spark.createDataFrame([("v", True)], "vendor_name STRING, enabled BOOLEAN")
+    weeks = [dt.date(2025, 6, 1), dt.date(2025, 6, 8)]
+    bodies = [{"category": "Toys", "gmv": 2.0}, {"category": "Toys", "gmv": 3.0, "Promo Code": "A"}]
+    rows = [(i, "v", w, 1, dt.datetime(2025, 6, 9), 200, json.dumps({"data": [b]})) for i, (w, b) in enumerate(zip(weeks, bodies))]
+    calls = spark.createDataFrame(rows, "response_id BIGINT, vendor_name STRING, week_ending DATE, page INT, fetched_at TIMESTAMP, http_status INT, body STRING")
+    for week in (*weeks, weeks[1]):
+        competitor_insights_weekly_load(calls, sources, week, f"{workdir}/raw", f"{workdir}/gmv", replace_week=True)
+    raw = read_stored(spark, f"{workdir}/raw", all_columns=True).collect()
+    assert sorted((r.gmv, r.promo_code) for r in raw) == [(2.0, None), (3.0, "A")]
+    assert sorted(r.total_gmv for r in spark.read.parquet(f"{workdir}/gmv").collect()) == [2.0, 3.0]

@@ -1,11 +1,14 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from revlens.sources.responses import (
     failed_calls,
     final_sales_attempts,
     parse_response_bodies,
     sales_response_validation,
+    spread_calls,
     unwrap_sales_records,
     unwrap_vendor_records,
     vendor_feed_keys,
@@ -114,6 +117,12 @@ def test_every_kind_of_body_is_judged(spark):
         '{"records": "x"}': (True, None),
         '{"records": []}': (True, 0),
         '{"records": [{"customer_id": 1}, 5, null]}': (True, 3),
+        '{"records": [{"customer_id": 1}]}]': (False, None),
+        '{"records": [{"customer_id": 1}]}], "end"] and more': (False, None),
+        "NaN": (False, None),
+        '{"records": [], "records": [{"customer_id": 1}], "count": 1, "count": 2}': (True, 1),
+        '"end"': (True, None),
+        '1, "end"': (False, None),
     }
     rows = [(i, DAY1, 1, 1, 200, b) for i, b in enumerate(bodies)]
     for key in ("records", "data"):
@@ -149,3 +158,12 @@ def test_all_vendor_fields_keep_their_values(spark):
     }
     wide = {(r.response_id, r.pos): (r.gmv, r.traffic, r.new_field, r.pos_sent) for r in wide_vendor_records(fields).collect()}
     assert wide == {(0, 1): ("12 EUR", 12.5, None, 1), (0, 3): ("3", None, "true", None), (1, 1): (None, 7.0, None, None)}
+
+
+def test_bodies_of_a_table_of_many_files_are_not_shuffled(spark, workdir):
+    calls = _sales(spark)
+    calls.repartition(40).write.option("maxRecordsPerFile", 1).parquet(f"{workdir}/few")
+    calls.union(calls).union(calls).repartition(40, "response_id", "page", F.rand(1)).write.option("maxRecordsPerFile", 1).parquet(f"{workdir}/many")
+    assert spread_calls(spark.read.parquet(f"{workdir}/few")).rdd.getNumPartitions() >= 8
+    many = spark.read.parquet(f"{workdir}/many")
+    assert len(many.inputFiles()) >= 16 and "Exchange" not in spread_calls(many)._jdf.queryExecution().toString()

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.sinks.tables import TableNotEmpty, read_stored, stringify_temporal, table_exists, write_table
 from revlens.sources.json_files import read_json_records, write_json_records
@@ -94,3 +95,16 @@ def test_catalog_tables(spark):
     write_table(_rows(spark, DAY2, 1), name, mode="overwrite")
     assert [tuple(r) for r in read_stored(spark, name).collect()] == [("s0", 0, DAY2)]
     spark.sql(f"DROP TABLE {name}")
+
+
+@pytest.mark.parametrize("catalog", [False, True])
+def test_new_columns_are_null_in_earlier_rows(spark, workdir, catalog):
+    target = f"grown_{workdir[-6:].lower()}" if catalog else f"{workdir}/t"
+    write_table(_rows(spark, DAY1, 1), target, partition_by=["loaded_date"])
+    later = _rows(spark, DAY2, 1).withColumn("region name", F.lit("EU"))
+    with pytest.raises(ValueError):
+        write_table(later, target, partition_by=["loaded_date"])
+    write_table(later, target, partition_by=["loaded_date"], add_columns=True)
+    write_table(_rows(spark, DAY2, 1), target, partition_by=["loaded_date"], add_columns=True)
+    stored = read_stored(spark, target, all_columns=True)
+    assert sorted((str(r.loaded_date), str(r["region name"])) for r in stored.collect()) == [(str(DAY1), "None"), (str(DAY2), "EU"), (str(DAY2), "None")]
