@@ -60,14 +60,19 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id, version (hash of the text) and ``runs``, the line numbers (first, last) to delete, in order.
 
     The earliest place, by doc_id and then line, keeps its lines; null ids come last.
+    Where lines repeat so closely that a place overlaps the earliest one, only what
+    lies behind the earliest goes.
     """
     windows = _windows(docs, min_words).checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "first")
     shared = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b").select("fingerprint")
     windows = windows.join(shared.hint("rebalance"), "fingerprint", "left_semi")
-    earliest = windows.groupBy("kind", "content").agg(F.min(place).alias("earliest"), F.count("*").alias("places")).filter("places > 1")
-    later = windows.join(earliest.hint("rebalance"), ["kind", "content"]).filter(place != F.col("earliest"))
+    earliest = windows.groupBy("kind", "content").agg(F.min(F.struct(place.alias("place"), "last")).alias("earliest"), F.count("*").alias("places"))
+    later = windows.join(earliest.filter("places > 1").hint("rebalance"), ["kind", "content"]).filter(place != F.col("earliest.place"))
 
+    own = F.col("doc_id").eqNullSafe(F.col("earliest.place.doc_id")) & (F.col("version") == F.col("earliest.place.version"))
+    start = F.when(own, F.greatest("first", F.col("earliest.last") + 1)).otherwise(F.col("first"))
+    later = later.withColumn("first", start).filter("first <= last")
     at = later.select("doc_id", "version", F.explode(F.sequence("first", "last")).alias("at")).distinct()
     row = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("at"))
     runs = at.withColumn("run", F.col("at") - row).groupBy("doc_id", "version", "run").agg(F.min("at").alias("first"), F.max("at").alias("last"))

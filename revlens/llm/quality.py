@@ -24,8 +24,9 @@ MAX_REPEATED_SHARE = 0.5
 # A word is common if it makes up this share of its language's words, which
 # leaves at most 1 / COMMON_SHARE common words per language.
 COMMON_SHARE = 0.01
-# With fewer texts than this, a language's characters are held against those of the whole corpus.
-OWN_CHARACTERS = 100
+# A language's usual characters are averaged with those of this many texts of the whole
+# corpus, which count little once it has many texts of its own.
+BORROWED_TEXTS = 20
 # Tables with at most this many rows are joined in memory, larger ones by a shuffle.
 ROWS_IN_MEMORY = 10_000
 # The same for tables of two numbers.
@@ -136,8 +137,9 @@ def language_references(docs: DataFrame) -> DataFrame:
 
     passed = texts.filter("not failed")
     everything = F.broadcast(typical_characters(passed).select(F.col("classes").alias("all")))
-    own = F.col("language.lang").isNotNull() & (F.col("texts") >= OWN_CHARACTERS)
-    characters = typical_characters(passed, "language").join(everything).select("language", F.when(own, F.col("classes")).otherwise(F.col("all")).alias("classes"))
+    own = F.when(F.col("language.lang").isNull(), 0.0).otherwise(F.col("texts") / (F.col("texts") + BORROWED_TEXTS))
+    characters = typical_characters(passed, "language").join(everything).withColumn("own", own)
+    characters = characters.select("language", F.zip_with("classes", "all", lambda c, a: F.col("own") * c + (1 - F.col("own")) * a).alias("classes"))
     characters = in_memory_if_small(characters)
 
     usual = ~F.col("failed") & (distance(F.col("shares"), F.col("classes")) <= MAX_CHARACTER_DISTANCE)

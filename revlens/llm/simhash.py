@@ -53,7 +53,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     found = docs.select("doc_id", _version().alias("version"), words(lower_ascii(F.col("text"))).alias("found"))
     hashed = found.select("doc_id", "version", shingle_hashes(F.col("found"), shingle).alias("hashes"))
-    return hashed.mapInPandas(_majority, "doc_id long, version long, f long")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return hashed.mapInPandas(_majority, f"doc_id {id_type}, version long, f long")
 
 
 def _turned(f: Column, bits: int) -> Column:

@@ -82,7 +82,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
 
 
 def _open(path: str):
-    system, inner = pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    # Hadoop has names of its own for the same stores.
+    system, inner = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path)))
     return system.open_input_file(inner)
 
 
@@ -163,7 +164,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True, range_b
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").filter("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    ranges = ranges.repartition(F.col("path"), F.col("start"))
+    # With a given number, adaptive execution does not merge ranges into one task for their few bytes.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = ranges.repartition(tasks, F.col("path"), F.col("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in RECORDS.split(", ")]

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from revlens.llm import search, warc
+from tests.llm.samples import sentence
 
 PAGES = "page_id long, url string, html string, digest string"
 
@@ -62,3 +63,10 @@ def test_odd_vectors_take_no_part(spark, monkeypatch):
     got = sorted(map(tuple, search.top_k(table, F.col("vec_id") == 0).collect()))
     assert got == [(0, 1, 1, 128 * 384), (0, 2, 7, 128 * 384), (0, 3, 6, -(256**2))]
     assert search.top_k(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_ranges_are_read_by_several_tasks(spark, workdir):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", sentence(i, 400)) for i in range(300)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), workdir + "/archives")
+    read = warc.read_archives(spark, workdir + "/archives", range_bytes=20_000).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in read) == list(range(300)) and len({r.task for r in read}) >= 4

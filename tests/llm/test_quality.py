@@ -62,6 +62,20 @@ def test_rare_and_unknown_languages_have_common_words(spark, monkeypatch):
         assert all(kept for i, (kept, _) in got.items() if i < 2000)
 
 
+def test_one_more_text_does_not_turn_a_language_over(spark):
+    # Made-up texts of a language that writes many digits and marks between its words.
+    unusual = lambda i: " ".join(f"ka{i}-{k}; to.{(31 * k + i) % 97}, ne" for k in range(60))
+    main = [(i, prose(i), "en") for i in range(300)]
+    verdicts = []
+    for n in (99, 100, 101):
+        docs = spark.createDataFrame(main + [(1000 + i, unusual(i), "xx") for i in range(n)], "doc_id long, text string, lang string")
+        rows = {r.document.doc_id: (r.kept, r.char_distance) for r in quality.judge(docs).collect()}
+        verdicts.append([rows[1000 + i] for i in range(99)])
+    for few, more in zip(verdicts, verdicts[1:]):
+        assert all(a[0] == b[0] and abs(a[1] - b[1]) < 0.01 for a, b in zip(few, more))
+    assert all(kept for kept, _ in verdicts[0])
+
+
 def test_a_source_of_number_tables_does_not_push_out_prose(spark):
     # Made-up logs: a third of the rows, and one more table of numbers copied into a good source.
     numbers = lambda i: " ".join(f"t{i * 7919 + k * k * 104729 + 10**9}" for k in range(200))
