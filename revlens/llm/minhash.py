@@ -118,18 +118,19 @@ def links(classes: DataFrame, sets, percent: int) -> DataFrame:
     another, theirs may be left out.  ``sets`` is called with the contents of all
     candidates and returns their ``hashes``.
     """
-    keyed = classes.select(F.explode("bands").alias("band"), F.struct("content", "size", "sketch").alias("x"))
+    keyed = classes.select("content", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = keyed.join(shared.hint("rebalance"), "band", "left_semi").checkpoint()
-    hashes = sets(members.select("x.content").distinct()).checkpoint()
+    candidates = members.select("content").distinct().checkpoint()
+    hashes = sets(candidates).checkpoint()
+    marks = classes.join(candidates, "content", "left_semi").select("content", F.struct("content", "size", "sketch").alias("x")).checkpoint()
     found = members.sparkSession.createDataFrame([], "a long, b long")
 
     def apart() -> DataFrame:
         """Members of the bands that still hold several groups, with their group's root."""
-        roots = components(found)
-        placed = members.join(roots, F.col("x.content") == F.col("node"), "left").select("band", "x", F.coalesce("root", "x.content").alias("root"))
+        placed = members.join(components(found), F.col("content") == F.col("node"), "left").select("band", "content", F.coalesce("root", "content").alias("root"))
         open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").drop("high")
-        return placed.join(open_.hint("rebalance"), "band").checkpoint()
+        return placed.join(open_.hint("rebalance"), "band").join(marks, "content").drop("content").checkpoint()
 
     # At first every set is compared with one other of its bands, a new one each time.
     for turn in range(SINGLE_ROUNDS):
