@@ -17,31 +17,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_ROWS_PER_BAND = 2_000_000
 SAMPLE_PER_BAND = 64
 
 
-def _band_expr(cuts: list[tuple], order_cols: Sequence[str]):
-    """The number of cut points below each row's key, as a balanced search tree.
+def _band_expr(cuts: list[tuple], order_cols: Sequence[str], schema: StructType):
+    """The number of cut points below each row's key, by a binary search of their array.
 
-    Each row takes about log2(len(cuts)) comparisons; the tree holds each
-    cut point once.
+    The array is one constant and the search one small expression, however many
+    bands there are.
     """
+    if not cuts:
+        return F.lit(0)
     key = F.struct(*[F.col(c) for c in order_cols])
+    table = F.array(*[F.struct(*[F.lit(v).cast(schema[c].dataType).alias(c) for v, c in zip(cut, order_cols)]) for cut in cuts])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))])
 
-    def cut(i: int):
-        return F.struct(*[F.lit(v).alias(c) for v, c in zip(cuts[i], order_cols)])
+    def ahead(at, step):
+        below = (at + step <= len(cuts)) & (F.get(table, at + step - 1) < key)
+        return F.when(below, at + step).otherwise(at)
 
-    def band(lo: int, hi: int):
-        # Rows whose key lies above cuts[lo-1] and at or below cuts[hi]
-        # (or in the open ends) fall in bands lo..hi+1.
-        if lo > hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > cut(mid), band(mid + 1, hi)).otherwise(band(lo, mid - 1))
-
-    return band(0, len(cuts) - 1)
+    return F.aggregate(steps, F.lit(0), ahead)
 
 
 def exact_rank(
@@ -71,7 +69,7 @@ def exact_rank(
         step = len(sample) / bands
         picked = {tuple(sample[int(i * step)]) for i in range(1, bands) if int(i * step) < len(sample)}
         cuts = sorted(picked)
-    banded = df.withColumn("_band", _band_expr(cuts, order_cols))
+    banded = df.withColumn("_band", _band_expr(cuts, order_cols, df.schema))
     sizes = banded.groupBy("_band").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_band",

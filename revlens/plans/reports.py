@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import as_date
-from revlens.operators import churn, churn_model, cohorts, funnel, health, market, revenue, rfm
+from revlens.operators import churn, churn_model, cohorts, daily_totals, funnel, health, market, revenue, rfm
 from revlens.operators.cleaning import add_date_parts, clean_table, drop_duplicate_rows
 from revlens.operators.quality import raise_on_failed_checks, validate_funnel
 from revlens.plans import RunFailed
@@ -148,6 +148,31 @@ def approx_stage_users_daily(spark: SparkSession, tables_dir: str, rsd: float =
     return users.withColumnRenamed("users", "users_approx")
 
 
+def customer_activity_incremental(spark: SparkSession, tables_dir: str, as_of=AS_OF, warehouse: str | None = None) -> DataFrame:
+    """The activity rollup from stored daily totals, after two weekly runs that each read only new days."""
+    root, last = _warehouse(spark, warehouse), as_date(as_of)
+    logins, transactions = read_table(spark, tables_dir, "logins"), read_table(spark, tables_dir, "transactions")
+    # Some logins are dated or received after the run's own day; the full rollup counts them too.
+    for through in (last - dt.timedelta(days=7), last + dt.timedelta(days=60)):
+        login_days = daily_totals.store_new_days(
+            logins, F.coalesce(F.to_date("received_at"), F.col("login_date")), daily_totals.login_totals, f"{root}/login_totals", "arrived", through
+        )
+        transaction_days = daily_totals.store_new_days(
+            transactions, F.coalesce(F.to_date("posted_at"), F.col("transaction_date")), daily_totals.transaction_totals,
+            f"{root}/transaction_totals", "arrived", through,
+        )
+    return churn.activity_from_totals(read_table(spark, tables_dir, "accounts"), login_days, transaction_days, as_of)
+
+
+def stage_users_by_month(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Approximate distinct customers per month and stage, merged from stored daily sketches."""
+    calls, root = read_table(spark, tables_dir, "sales_responses"), _warehouse(spark, warehouse)
+    sketches = daily_totals.store_new_days(
+        calls, F.col("request_date"), lambda new: daily_totals.stage_sketches(unwrap_sales_records(new)), f"{root}/stage_sketches", "request_date", AS_OF
+    )
+    return daily_totals.stage_users_over(sketches, F.trunc("request_date", "month").alias("month"))
+
+
 def lead_cohort_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many leads of each month reach each funnel stage, and after how many days."""
     return cohorts.lead_cohort_funnel(unwrap_sales_records(read_table(spark, tables_dir, "sales_responses")))
