@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from revlens.llm.components import components
+from revlens.llm.quality import in_memory_if_small
 from revlens.llm.simhash import shingle_hashes
 from revlens.llm.text import lower_ascii, words
 
@@ -35,6 +36,8 @@ SHINGLES_AT_ONCE = 256
 SKETCH_WORDS = 16
 # Rounds in which every set is compared with one other at most.
 SINGLE_ROUNDS = 3
+# Candidates' sketches (about 200 bytes each) and text versions (16 bytes) are joined in memory up to so many rows.
+MARKS_IN_MEMORY, VERSIONS_IN_MEMORY = 100_000, 1_000_000
 
 
 def _permuted(places: np.ndarray, multipliers: tuple[int, int]) -> np.ndarray:
@@ -107,8 +110,8 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(x_size, y_size) >= percent * F.greatest(x_size, y_size)) & ((100 + percent) * differing <= (100 - percent) * (x_size + y_size))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    return rows.select(F.greatest("x.content", "y.content").alias("b"), F.least("x.content", "y.content").alias("a"))
+def _pairs(rows: DataFrame, x: str, y: str) -> DataFrame:
+    return rows.select(F.greatest(x, y).alias("b"), F.least(x, y).alias("a"))
 
 
 def links(classes: DataFrame, sets, percent: int) -> DataFrame:
@@ -123,29 +126,31 @@ def links(classes: DataFrame, sets, percent: int) -> DataFrame:
     members = keyed.join(shared.hint("rebalance"), "band", "left_semi").checkpoint()
     candidates = members.select("content").distinct().checkpoint()
     hashes = sets(candidates).checkpoint()
-    marks = classes.join(candidates, "content", "left_semi").select("content", F.struct("content", "size", "sketch").alias("x")).checkpoint()
+    marks = classes.join(candidates, "content", "left_semi").select("content", F.struct("content", "size", "sketch").alias("x"))
+    marks = in_memory_if_small(marks, MARKS_IN_MEMORY)
     found = members.sparkSession.createDataFrame([], "a long, b long")
 
     def apart() -> DataFrame:
         """Members of the bands that still hold several groups, with their group's root."""
         placed = members.join(components(found), F.col("content") == F.col("node"), "left").select("band", "content", F.coalesce("root", "content").alias("root"))
         open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").drop("high")
-        return placed.join(open_.hint("rebalance"), "band").join(marks, "content").drop("content").checkpoint()
+        return placed.join(open_.hint("rebalance"), "band").checkpoint()
 
     # At first every set is compared with one other of its bands, a new one each time.
     for turn in range(SINGLE_ROUNDS):
         placed = apart()
-        order = F.xxhash64("x.content", F.lit(turn))
-        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "x", "root")).alias("head")).hint("rebalance")
-        met = placed.join(heads, "band").filter("root != head.root").select("x", F.col("head.x").alias("y"), F.col("head.order").alias("order"))
-        met = met.filter(_may_link("x", "y", percent)).groupBy("x.content").agg(F.min(F.struct("order", F.struct("y.content").alias("y"), F.struct("x.content").alias("x"))).alias("pair"))
-        found = found.union(_confirmed(_pairs(met.select("pair.*")), hashes, percent)).checkpoint()
+        order = F.xxhash64("content", F.lit(turn))
+        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "content", "root")).alias("head")).hint("rebalance")
+        met = placed.join(heads, "band").filter("root != head.root").select("content", F.col("head.content").alias("b"), "head.order").distinct()
+        met = met.join(marks, "content").join(marks.select(F.col("content").alias("b"), F.col("x").alias("y")), "b").filter(_may_link("x", "y", percent))
+        met = met.groupBy("content").agg(F.min(F.struct("order", "b")).alias("head"))
+        found = found.union(_confirmed(_pairs(met, "content", "head.b"), hashes, percent)).checkpoint()
 
     # Whatever is left joins two groups.  A large group has the smallest root, so at least one of its ends is a stray.
-    placed = apart()
+    placed = apart().join(marks, "content")
     strays = placed.filter("root != low").select("band", F.col("x").alias("y"), F.col("root").alias("other"))
     met = placed.join(strays, (placed.band == strays.band) & (F.col("root") != F.col("other")) & _may_link("x", "y", percent))
-    return found.union(_confirmed(_pairs(met), hashes, percent))
+    return found.union(_confirmed(_pairs(met, "x.content", "y.content"), hashes, percent))
 
 
 def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -168,7 +173,8 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     classes = classes.agg(F.min("doc_id").alias("least"), F.min("version").alias("version"), *(F.first(c).alias(c) for c in ("size", "bands", "sketch"))).checkpoint()
 
     def sets(candidates: DataFrame) -> DataFrame:
-        wanted = classes.join(candidates, "content", "left_semi").select("content", "version").checkpoint()
+        # Otherwise this join shuffles all texts.
+        wanted = in_memory_if_small(classes.join(candidates, "content", "left_semi").select("content", "version"), VERSIONS_IN_MEMORY)
         texts = docs.select(_version().alias("version"), "text").join(wanted, "version")
         texts = texts.groupBy("content").agg(F.first("text").alias("text"))
         return _shingled(texts, length).select("content", F.array_distinct("hashes").alias("hashes"))
