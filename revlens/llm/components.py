@@ -5,27 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def components(links: DataFrame) -> DataFrame:
+# Tasks that read links few enough to be joined in memory.
+FEW_TASKS = 8
+
+
+def components(links: DataFrame, in_memory: int = 0) -> DataFrame:
     """``node`` and ``root`` for every node of ``links(a, b)``; the root is the component's smallest node.
 
     Alternates two steps that both turn links into stars around ever smaller
     nodes: every node first hands its larger neighbours to its smallest one,
     then its smaller neighbours.  The number of links never grows, and the number
     of rounds grows with the logarithm of a component's size.  A node with many links is aggregated
-    before the join, and its links are spread by adaptive execution.
+    before the join, and its links are spread by adaptive execution.  Up to
+    ``in_memory`` links, the smallest neighbours are broadcast instead of shuffled.
     """
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = _state(links)
+    few = state[0] <= in_memory
+    stored = (lambda table: table.checkpoint().coalesce(FEW_TASKS)) if few else (lambda table: table.checkpoint())
+    spread = F.broadcast if few else (lambda table: table.hint("rebalance"))
     while state[0]:
         both = links.union(links.select("b", "a"))
         # Spreading the minima anew lets the join split a node with many links.
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).hint("rebalance")
-        larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
-        larger = larger.checkpoint()
-        least = larger.groupBy("a").agg(F.min("b").alias("m")).hint("rebalance")
-        smaller = larger.join(least, "a")
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(spread(least), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
+        larger = stored(larger)
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(spread(least), "a")
         smaller = smaller.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
-        links = smaller.select("l.*").filter("a != b").distinct().checkpoint()
+        links = stored(smaller.select("l.*").filter("a != b").distinct())
         before, state = state, _state(links)
         if state == before:
             break

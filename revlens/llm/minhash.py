@@ -36,8 +36,8 @@ SHINGLES_AT_ONCE = 256
 SKETCH_WORDS = 16
 # Rounds in which every set is compared with one other at most.
 SINGLE_ROUNDS = 3
-# Candidates' sketches (about 200 bytes each) and text versions (16 bytes) are joined in memory up to so many rows.
-MARKS_IN_MEMORY, VERSIONS_IN_MEMORY = 100_000, 1_000_000
+# Candidates' sketches (about 200 bytes each) and rows of a few numbers are joined in memory up to so many.
+MARKS_IN_MEMORY, NUMBERS_IN_MEMORY = 100_000, 500_000
 
 
 def _permuted(places: np.ndarray, multipliers: tuple[int, int]) -> np.ndarray:
@@ -94,11 +94,22 @@ def _shingled(texts: DataFrame, length: int) -> DataFrame:
     return found.select(*others, shingle_hashes(F.col("found"), length).alias("hashes"))
 
 
+def _ready(table: DataFrame) -> DataFrame:
+    """Rows of a few numbers, stored for a join: in memory if few, otherwise spread anew so that a frequent key can be split."""
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= NUMBERS_IN_MEMORY else table.hint("rebalance")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left, right = (sets.select(F.col("content").alias(side), F.col("hashes").alias(f"{side}_set")) for side in "ab")
-    # Few documents are in very many pairs; those come last, when adaptive execution can split them.
-    both = pairs.distinct().join(right, "b").hint("rebalance").join(left.hint("rebalance"), "a")
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Only sets that are in a pair move.  Many pairs may share one ``b``, so its set
+    comes last, when adaptive execution can split them.
+    """
+    pairs = _ready(pairs.distinct())
+    left = sets.select(F.col("content").alias("a"), F.col("hashes").alias("a_set")).join(pairs, "a")
+    right = sets.select(F.col("content").alias("b"), F.col("hashes").alias("b_set")).join(_ready(pairs.select("b").distinct()), "b", "left_semi")
+    both = left.join(right.hint("rebalance"), "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return both.filter(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
 
@@ -110,10 +121,6 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(x_size, y_size) >= percent * F.greatest(x_size, y_size)) & ((100 + percent) * differing <= (100 - percent) * (x_size + y_size))
 
 
-def _pairs(rows: DataFrame, x: str, y: str) -> DataFrame:
-    return rows.select(F.greatest(x, y).alias("b"), F.least(x, y).alias("a"))
-
-
 def links(classes: DataFrame, sets, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of ``classes(content, size, bands, sketch)``.
 
@@ -122,35 +129,35 @@ def links(classes: DataFrame, sets, percent: int) -> DataFrame:
     candidates and returns their ``hashes``.
     """
     keyed = classes.select("content", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = keyed.join(shared.hint("rebalance"), "band", "left_semi").checkpoint()
-    candidates = members.select("content").distinct().checkpoint()
+    shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    placed = keyed.join(_ready(shared), "band", "left_semi").withColumn("root", F.col("content")).checkpoint()
+    candidates = _ready(placed.select("content").distinct())
     hashes = sets(candidates).checkpoint()
     marks = classes.join(candidates, "content", "left_semi").select("content", F.struct("content", "size", "sketch").alias("x"))
     marks = in_memory_if_small(marks, MARKS_IN_MEMORY)
-    found = members.sparkSession.createDataFrame([], "a long, b long")
-
-    def apart() -> DataFrame:
-        """Members of the bands that still hold several groups, with their group's root."""
-        placed = members.join(components(found), F.col("content") == F.col("node"), "left").select("band", "content", F.coalesce("root", "content").alias("root"))
-        open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").drop("high")
-        return placed.join(open_.hint("rebalance"), "band").checkpoint()
+    found = placed.sparkSession.createDataFrame([], "a long, b long")
 
     # At first every set is compared with one other of its bands, a new one each time.
     for turn in range(SINGLE_ROUNDS):
-        placed = apart()
         order = F.xxhash64("content", F.lit(turn))
-        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "content", "root")).alias("head")).hint("rebalance")
-        met = placed.join(heads, "band").filter("root != head.root").select("content", F.col("head.content").alias("b"), "head.order").distinct()
+        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "content", "root")).alias("head"))
+        met = placed.join(_ready(heads), "band").filter("root != head.root").select("content", F.col("head.content").alias("b"), "head.order").distinct()
         met = met.join(marks, "content").join(marks.select(F.col("content").alias("b"), F.col("x").alias("y")), "b").filter(_may_link("x", "y", percent))
         met = met.groupBy("content").agg(F.min(F.struct("order", "b")).alias("head"))
-        found = found.union(_confirmed(_pairs(met, "content", "head.b"), hashes, percent)).checkpoint()
+        found = found.union(_confirmed(met.select(F.col("content").alias("a"), "head.b"), hashes, percent)).checkpoint()
+
+        # Only bands that still hold several groups stay, with each member's group.
+        roots = components(found, NUMBERS_IN_MEMORY).withColumnRenamed("node", "content")
+        placed = placed.drop("root").join(_ready(roots), "content", "left").select("band", "content", F.coalesce("root", "content").alias("root")).checkpoint()
+        open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band")
+        placed = placed.join(_ready(open_), "band", "left_semi").checkpoint()
 
     # Whatever is left joins two groups.  A large group has the smallest root, so at least one of its ends is a stray.
-    placed = apart().join(marks, "content")
+    lows = placed.groupBy("band").agg(F.min("root").alias("low"))
+    placed = placed.join(_ready(lows), "band").join(marks, "content")
     strays = placed.filter("root != low").select("band", F.col("x").alias("y"), F.col("root").alias("other"))
     met = placed.join(strays, (placed.band == strays.band) & (F.col("root") != F.col("other")) & _may_link("x", "y", percent))
-    return found.union(_confirmed(_pairs(met, "x.content", "y.content"), hashes, percent))
+    return found.union(_confirmed(met.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")), hashes, percent))
 
 
 def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -174,12 +181,12 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
 
     def sets(candidates: DataFrame) -> DataFrame:
         # Otherwise this join shuffles all texts.
-        wanted = in_memory_if_small(classes.join(candidates, "content", "left_semi").select("content", "version"), VERSIONS_IN_MEMORY)
+        wanted = _ready(classes.join(candidates, "content", "left_semi").select("content", "version"))
         texts = docs.select(_version().alias("version"), "text").join(wanted, "version")
         texts = texts.groupBy("content").agg(F.first("text").alias("text"))
         return _shingled(texts, length).select("content", F.array_distinct("hashes").alias("hashes"))
 
-    roots = components(links(classes, sets, percent)).checkpoint()
+    roots = components(links(classes, sets, percent), NUMBERS_IN_MEMORY).checkpoint()
     joined = classes.join(roots, classes.content == roots.node, "left").select("content", "least", F.coalesce("root", "content").alias("root")).checkpoint()
     names = joined.join(joined.groupBy("root").agg(F.min("least").alias("name")), "root").select("content", "name").checkpoint()
     rows = signed.select("doc_id", "size", "content").join(names, "content", "left")
