@@ -21,19 +21,9 @@ def components(links: DataFrame, in_memory: int = 0) -> DataFrame:
     """
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = _state(links)
-    few = state[0] <= in_memory
-    stored = (lambda table: table.checkpoint().coalesce(FEW_TASKS)) if few else (lambda table: table.checkpoint())
-    spread = F.broadcast if few else (lambda table: table.hint("rebalance"))
+    turn = _turned_in_memory if state[0] <= in_memory else _turned
     while state[0]:
-        both = links.union(links.select("b", "a"))
-        # Spreading the minima anew lets the join split a node with many links.
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(spread(least), "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct()
-        larger = stored(larger)
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(spread(least), "a")
-        smaller = smaller.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
-        links = stored(smaller.select("l.*").filter("a != b").distinct())
+        links = turn(links)
         before, state = state, _state(links)
         if state == before:
             break
@@ -41,6 +31,28 @@ def components(links: DataFrame, in_memory: int = 0) -> DataFrame:
     return roots.union(links.select("b", "b").distinct())
 
 
+def _turned(links: DataFrame) -> DataFrame:
+    """Both steps, with shuffles."""
+    both = links.union(links.select("b", "a"))
+    # Spreading the minima anew lets the join split a node with many links.
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).hint("rebalance")
+    larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b").distinct().checkpoint()
+    least = larger.groupBy("a").agg(F.min("b").alias("m")).hint("rebalance")
+    smaller = larger.join(least, "a")
+    smaller = smaller.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
+    return smaller.select("l.*").filter("a != b").distinct().checkpoint()
+
+
+def _turned_in_memory(links: DataFrame) -> DataFrame:
+    """Both steps, where only the smallest neighbours are shuffled; links may repeat until the last round."""
+    links = links.coalesce(FEW_TASKS)
+    least = links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
+    larger = links.join(F.broadcast(least), "b").select("a", F.col("m").alias("b")).checkpoint()
+    least = larger.groupBy("a").agg(F.min("b").alias("m")).coalesce(FEW_TASKS)
+    smaller = larger.join(F.broadcast(least), "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return smaller.union(least).checkpoint()
+
+
 def _state(links: DataFrame) -> tuple:
     """Number of links and a sum over them that tells two sets of links apart."""
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

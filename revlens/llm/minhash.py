@@ -7,8 +7,8 @@ shingle.  Documents that agree in one band of coordinates are candidates, and a
 link counts only after the whole sets are compared.
 
 A band that many documents share is not paired out.  Each document is first
-compared with a single other one; once those links have joined documents to groups,
-only members of different groups are still to be compared.
+compared with a few others that stand for the band; once those links have joined
+documents to groups, only members of different groups are still to be compared.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ SHINGLES_AT_ONCE = 256
 
 # 64-bit words of a sketch.  Each bit tells whether an odd number of a set's shingles fall to it.
 SKETCH_WORDS = 16
-# Rounds in which every set is compared with one other at most.
-SINGLE_ROUNDS = 3
+# So many members stand for a band at first.
+HEADS = 3
 # Candidates' sketches (about 200 bytes each) and rows of a few numbers are joined in memory up to so many.
 MARKS_IN_MEMORY, NUMBERS_IN_MEMORY = 100_000, 500_000
 
@@ -106,9 +106,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Only sets that are in a pair move.  Many pairs may share one ``b``, so its set
     comes last, when adaptive execution can split them.
     """
-    pairs = _ready(pairs.distinct())
-    left = sets.select(F.col("content").alias("a"), F.col("hashes").alias("a_set")).join(pairs, "a")
-    right = sets.select(F.col("content").alias("b"), F.col("hashes").alias("b_set")).join(_ready(pairs.select("b").distinct()), "b", "left_semi")
+    pairs = pairs.checkpoint()
+    few = pairs.count() <= NUMBERS_IN_MEMORY
+    ends = F.broadcast(pairs.select("b")) if few else pairs.select("b").distinct()
+    left = sets.select(F.col("content").alias("a"), F.col("hashes").alias("a_set")).join(F.broadcast(pairs) if few else pairs.hint("rebalance"), "a")
+    right = sets.select(F.col("content").alias("b"), F.col("hashes").alias("b_set")).join(ends, "b", "left_semi")
     both = left.join(right.hint("rebalance"), "b")
     common = F.size(F.array_intersect("a_set", "b_set"))
     return both.filter(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
@@ -121,43 +123,37 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(x_size, y_size) >= percent * F.greatest(x_size, y_size)) & ((100 + percent) * differing <= (100 - percent) * (x_size + y_size))
 
 
-def links(classes: DataFrame, sets, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of ``classes(content, size, bands, sketch)``.
+def similar_groups(classes: DataFrame, sets, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all ``classes(content, size, bands, sketch)`` that links reach.
 
-    Every link joins two similar sets.  Where links already lead from one set to
-    another, theirs may be left out.  ``sets`` is called with the contents of all
-    candidates and returns their ``hashes``.
+    ``sets`` is called with the contents of all candidates and returns their ``hashes``.
     """
     keyed = classes.select("content", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    placed = keyed.join(_ready(shared), "band", "left_semi").withColumn("root", F.col("content")).checkpoint()
+    placed = keyed.join(_ready(shared), "band", "left_semi").checkpoint()
     candidates = _ready(placed.select("content").distinct())
     hashes = sets(candidates).checkpoint()
     marks = classes.join(candidates, "content", "left_semi").select("content", F.struct("content", "size", "sketch").alias("x"))
     marks = in_memory_if_small(marks, MARKS_IN_MEMORY)
-    found = placed.sparkSession.createDataFrame([], "a long, b long")
-
-    # At first every set is compared with one other of its bands, a new one each time.
-    for turn in range(SINGLE_ROUNDS):
-        order = F.xxhash64("content", F.lit(turn))
-        heads = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "content", "root")).alias("head"))
-        met = placed.join(_ready(heads), "band").filter("root != head.root").select("content", F.col("head.content").alias("b"), "head.order").distinct()
-        met = met.join(marks, "content").join(marks.select(F.col("content").alias("b"), F.col("x").alias("y")), "b").filter(_may_link("x", "y", percent))
-        met = met.groupBy("content").agg(F.min(F.struct("order", "b")).alias("head"))
-        found = found.union(_confirmed(met.select(F.col("content").alias("a"), "head.b"), hashes, percent)).checkpoint()
-
-        # Only bands that still hold several groups stay, with each member's group.
-        roots = components(found, NUMBERS_IN_MEMORY).withColumnRenamed("node", "content")
-        placed = placed.drop("root").join(_ready(roots), "content", "left").select("band", "content", F.coalesce("root", "content").alias("root")).checkpoint()
-        open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band")
-        placed = placed.join(_ready(open_), "band", "left_semi").checkpoint()
-
-    # Whatever is left joins two groups.  A large group has the smallest root, so at least one of its ends is a stray.
-    lows = placed.groupBy("band").agg(F.min("root").alias("low"))
-    placed = placed.join(_ready(lows), "band").join(marks, "content")
-    strays = placed.filter("root != low").select("band", F.col("x").alias("y"), F.col("root").alias("other"))
+
+    # Every order of all sets names one head for each band.  A set meets its first likely head in each order.
+    orders = [F.struct(F.xxhash64("content", F.lit(i)).alias("order"), F.col("content").alias("b")) for i in range(HEADS)]
+    heads = placed.groupBy("band").agg(F.array(*map(F.min, orders)).alias("heads"))
+    met = placed.join(_ready(heads), "band").select("content", F.posexplode("heads").alias("turn", "head"))
+    met = met.select("content", "turn", "head.*").filter("content != b").distinct()
+    met = met.join(marks, "content").join(marks.select(F.col("content").alias("b"), F.col("x").alias("y")), "b").filter(_may_link("x", "y", percent))
+    met = met.groupBy("content", "turn").agg(F.min(F.struct("order", "b")).alias("head")).select(F.col("content").alias("a"), "head.b")
+    groups = components(_confirmed(met, hashes, percent), NUMBERS_IN_MEMORY).checkpoint()
+
+    # Bands that still hold several groups, with each member's group.  Whatever is left joins two of them.
+    placed = placed.join(_ready(groups.withColumnRenamed("node", "content")), "content", "left").select("band", "content", F.coalesce("root", "content").alias("root")).checkpoint()
+    open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band", "low")
+    placed = placed.join(_ready(open_), "band").join(marks, "content")
+    # A large group has the smallest root, so at least one end of a link is a stray.
+    strays = in_memory_if_small(placed.filter("root != low").select("band", F.col("x").alias("y"), F.col("root").alias("other")), MARKS_IN_MEMORY)
     met = placed.join(strays, (placed.band == strays.band) & (F.col("root") != F.col("other")) & _may_link("x", "y", percent))
-    return found.union(_confirmed(met.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")), hashes, percent))
+    met = met.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
+    return components(groups.toDF("a", "b").union(_confirmed(met, hashes, percent)), NUMBERS_IN_MEMORY)
 
 
 def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -186,7 +182,7 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
         texts = texts.groupBy("content").agg(F.first("text").alias("text"))
         return _shingled(texts, length).select("content", F.array_distinct("hashes").alias("hashes"))
 
-    roots = components(links(classes, sets, percent), NUMBERS_IN_MEMORY).checkpoint()
+    roots = similar_groups(classes, sets, percent).checkpoint()
     joined = classes.join(roots, classes.content == roots.node, "left").select("content", "least", F.coalesce("root", "content").alias("root")).checkpoint()
     names = joined.join(joined.groupBy("root").agg(F.min("least").alias("name")), "root").select("content", "name").checkpoint()
     rows = signed.select("doc_id", "size", "content").join(names, "content", "left")

@@ -53,10 +53,10 @@ def test_components_equal_brute_force(spark):
                 assert r.kept == (r.component_id == r.doc_id)
 
 
-@pytest.mark.parametrize("rounds", [0, 1])
-def test_crowded_bands_lose_no_link(spark, monkeypatch, rounds):
+@pytest.mark.parametrize("heads", [1, 3])
+def test_crowded_bands_lose_no_link(spark, monkeypatch, heads):
     # Made-up copies of copies: most share bands with one another, but not all are similar to the first.
-    monkeypatch.setattr(minhash, "SINGLE_ROUNDS", rounds)
+    monkeypatch.setattr(minhash, "HEADS", heads)
     texts = [odd_texts()[3]]
     for i in range(80):
         texts.append(edited(texts[i // 2], 2, i))
