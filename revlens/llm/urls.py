@@ -11,9 +11,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, functions as F
 
+from revlens.llm.quality import in_memory_if_small
 from revlens.llm.text import lower_ascii
 
-# The classifier is fitted on this many labelled URLs, drawn by hash.
+# The classifier is fitted on this many different labelled URLs, drawn by hash.
 TRAINING_URLS = 20_000
 TREES, DEPTH = 20, 3
 # A suffix rate counts as this many more URLs with the mean rate.
@@ -51,6 +52,10 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda total, n: total - n / size * F.log2(n / size))
 
 
+def _suffix() -> Column:
+    return F.substring_index("host", ".", -1)
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
     """Adds the features that a URL's text gives; reads ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
@@ -66,7 +71,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         "digit_share": count(url, "0123456789") / F.greatest(F.char_length(url), F.lit(1)),
         "entropy": _entropy(url),
         "parameters": F.when(query != "", count(query, "&") + 1).otherwise(0).cast("double"),
-        "suffix": F.substring_index("host", ".", -1),
+        "suffix": _suffix(),
     })
 
 
@@ -86,21 +91,24 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
     urls = urls.withColumn("listed", F.element_at(verdicts, F.col("rule")) if rules else F.lit(None).cast("string"))
 
     labelled = urls.filter("listed is not null").select("url", "host", "path", (F.col("listed") == "allow").cast("double").alias("label"))
-    labelled = lexical_features(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)).coalesce(1).checkpoint()
-    sums = labelled.groupBy("suffix").agg(F.sum("label").alias("allowed"), F.count("*").alias("n")).coalesce(1).checkpoint()
+    # A URL on many pages teaches no more than any other.
+    labelled = labelled.distinct().checkpoint()
+    sums = labelled.groupBy(_suffix().alias("suffix")).agg(F.sum("label").alias("allowed"), F.count("*").alias("n"))
+    sums = in_memory_if_small(sums)
     allowed, n = sums.agg(F.sum("allowed"), F.sum("n")).first()
     if not n or allowed in (0, n):
         return urls.select("page", "host", "path", "rule", F.coalesce("listed", F.lit(default)).alias("verdict"), F.lit(None).cast("double").alias("score"))
     prior = allowed / n * SUFFIX_PRIOR
 
-    # A training URL's own label stays out of its suffix rate.  At most TRAINING_URLS suffixes.
+    # A training URL's own label stays out of its suffix rate.
     others = (F.col("allowed") - F.col("label") + prior) / (F.col("n") - 1 + SUFFIX_PRIOR)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    training = assembler.transform(labelled.join(F.broadcast(sums), "suffix").withColumn("suffix_rate", others)).select("features", "label")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, seed=11).fit(training.coalesce(1))
+    sample = lexical_features(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)).join(sums, "suffix").withColumn("suffix_rate", others)
+    training = assembler.transform(sample).select("features", "label").coalesce(1)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, seed=11).fit(training)
 
     rate = (F.coalesce("allowed", F.lit(0.0)) + prior) / (F.coalesce("n", F.lit(0)) + SUFFIX_PRIOR)
-    rows = lexical_features(urls).join(F.broadcast(sums), "suffix", "left").withColumn("suffix_rate", rate)
+    rows = lexical_features(urls).join(sums, "suffix", "left").withColumn("suffix_rate", rate)
     judged = model.transform(assembler.transform(rows))
     by_trees = F.when(F.col("prediction") > 0.5, "allow").otherwise("block")
     score = F.when(F.col("listed").isNull(), F.get(_probabilities(judged), F.lit(1)))
