@@ -123,6 +123,24 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(x_size, y_size) >= percent * F.greatest(x_size, y_size)) & ((100 + percent) * differing <= (100 - percent) * (x_size + y_size))
 
 
+def _between_groups(placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of likely links between different groups, each pair once.
+
+    ``placed(band, content, root)`` holds the members of each band with their group.
+    """
+    open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band", "low")
+    members = placed.join(_ready(open_), "band").groupBy("content", "root").agg(F.collect_list(F.struct("band", "low")).alias("places"))
+    members = members.join(marks, "content").select("root", "x", F.col("places.band").alias("bands"), F.explode("places").alias("place"))
+    members = members.select("root", "x", "bands", "place.*")
+    # A large group has the smallest root, so at least one end of a link is a stray.
+    strays = members.filter("root != low").select(F.col("band").alias("shared"), F.col("x").alias("y"), F.col("root").alias("other"), F.col("bands").alias("others"))
+    strays = in_memory_if_small(strays, MARKS_IN_MEMORY)
+    # Alike sets share many bands, and meet only in the first of them; two strays meet in one order.
+    once = ((F.col("root") == F.col("low")) | (F.col("x.content") > F.col("y.content"))) & (F.array_min(F.array_intersect("bands", "others")) == F.col("band"))
+    met = members.join(strays, (F.col("band") == F.col("shared")) & (F.col("root") != F.col("other")) & _may_link("x", "y", percent) & once)
+    return met.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b"))
+
+
 def similar_groups(classes: DataFrame, sets, percent: int) -> DataFrame:
     """``node`` and ``root`` of all ``classes(content, size, bands, sketch)`` that links reach.
 
@@ -147,12 +165,7 @@ def similar_groups(classes: DataFrame, sets, percent: int) -> DataFrame:
 
     # Bands that still hold several groups, with each member's group.  Whatever is left joins two of them.
     placed = placed.join(_ready(groups.withColumnRenamed("node", "content")), "content", "left").select("band", "content", F.coalesce("root", "content").alias("root")).checkpoint()
-    open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band", "low")
-    placed = placed.join(_ready(open_), "band").join(marks, "content")
-    # A large group has the smallest root, so at least one end of a link is a stray.
-    strays = in_memory_if_small(placed.filter("root != low").select("band", F.col("x").alias("y"), F.col("root").alias("other")), MARKS_IN_MEMORY)
-    met = placed.join(strays, (placed.band == strays.band) & (F.col("root") != F.col("other")) & _may_link("x", "y", percent))
-    met = met.select(F.greatest("x.content", "y.content").alias("a"), F.least("x.content", "y.content").alias("b")).distinct()
+    met = _between_groups(placed, marks, percent)
     return components(groups.toDF("a", "b").union(_confirmed(met, hashes, percent)), NUMBERS_IN_MEMORY)
 
 

@@ -66,6 +66,15 @@ def test_crowded_bands_lose_no_link(spark, monkeypatch, heads):
     assert {r.doc_id: r.component_id for r in rows if r.doc_id is not None} == dict(enumerate(roots))
 
 
+def test_sets_that_share_many_bands_meet_once(spark):
+    # Made-up sets: 1 to 4 in one group, the others alone; all share five bands, and 7 is unlike the rest.
+    sketches = {n: [n == 7 and -1] * minhash.SKETCH_WORDS for n in range(1, 8)}
+    placed = spark.createDataFrame([(band, n, max(n - 3, 1)) for band in range(5) for n in sketches], "band long, content long, root long")
+    marks = spark.createDataFrame([(n, (n, 100, [int(w) for w in s])) for n, s in sketches.items()], "content long, x struct<content:long,size:long,sketch:array<long>>")
+    pairs = [tuple(r) for r in minhash._between_groups(placed, marks, 80).collect()]
+    assert sorted(pairs) == [(a, b) for a in (5, 6) for b in range(1, a)]
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     for shared in (200, 800, 950):
