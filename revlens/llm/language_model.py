@@ -4,7 +4,13 @@ The model is a context tree over bytes.  A byte is eight binary choices, each
 made in the contexts of none, one and two preceding bytes.  Every context counts
 the choices seen in training and gives a Krichevsky-Trofimov estimate; context
 tree weighting mixes the estimates of all depths by how well each explained the
-training texts.  A word-count score stands beside it as a plain reference.
+training texts.
+
+Inside a word the contexts go on to six bytes or the word's start.  They are a
+table that grows with the corpus, weighted in the same way; their estimates
+lean on what the last two bytes foretell.  As they do not leave the word, every
+different word is scored once, wherever it stands.  A word-count score stands
+beside the model as a plain reference.
 """
 
 from __future__ import annotations
@@ -13,12 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from revlens.llm.text import lower_ascii, words
+from revlens.llm.text import SPACES, lower_ascii, words
 
 # Stands around every text; UTF-8 has no such byte.
 END = b"\xff"
+# Stands before every word; UTF-8 has no such byte either.
+START = b"\xfe"
+BLANKS = b" \t\n\v\f\r"
+# Bytes that a context inside a word holds at most, its start included.
+DEPTH = 6
+# Contexts are weighted in blocks of about so many codes, and looked up in memory up to so many (12 bytes each).
+CODES_PER_BLOCK, CODES_IN_MEMORY = 200_000, 4_000_000
 # Words with at least this share of all words are looked up in memory, at most 1 / FREQUENT of them.
 FREQUENT = 1e-5
 # Texts are coded in portions of about this size, or one by one if they are longer.
@@ -115,19 +128,125 @@ def byte_table(code: np.ndarray, n: np.ndarray) -> np.ndarray:
     return table.reshape(-1)
 
 
-def _word_scores(docs: DataFrame) -> tuple[DataFrame, int, int]:
-    """Per ``key`` the sums of log10(c + 1) and of known words; then the number of training words and of distinct ones."""
-    rows = docs.select("key", "training", F.explode(words(lower_ascii(F.col("text")))).alias("word"))
-    counts = rows.groupBy("word").agg(F.count("*").alias("n"), F.count_if("training").alias("c")).checkpoint()
-    every, total, distinct = counts.agg(F.sum("n"), F.sum("c"), F.count_if(F.col("c") > 0)).first()
+def _inside() -> np.ndarray:
+    """For every pair of preceding bytes, whether both belong to a word, so that the word's own contexts go deeper."""
+    in_word = ~np.isin(np.arange(256), list(BLANKS + END))
+    return (in_word[:, None] & in_word).reshape(-1)
+
+
+def _word_codes(tokens: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the bytes of some words from the third on, and how many each word has.
+
+    A token is a word and the blank after it, or the word alone at the end of a text.
+    A code holds the byte and, above it, the bytes before it, the nearest one lowest.
+    """
+    marked = [START + t + (b"" if t[-1] in BLANKS else END) for t in tokens]
+    sizes = np.array([len(t) for t in marked], "i8")
+    flat = np.frombuffer(b"".join(marked), "u1").astype("i8")
+    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    codes = flat.copy()
+    for back in range(1, DEPTH + 1):
+        codes[back:] |= np.where(place[back:] >= back, flat[:-back] << 8 * back, 0)
+    return codes[place >= 3], np.maximum(sizes - 3, 0)
+
+
+def _count_in_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _portions(batches):
+        codes, sizes = _word_codes(batch["bytes"])
+        code, at = np.unique(codes, return_inverse=True)
+        yield pd.DataFrame({"code": code, "n": np.bincount(at, np.repeat(batch["c"], sizes), len(code)).astype("i8")})
+
+
+def _list_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _portions(batches):
+        codes, sizes = _word_codes(batch["bytes"])
+        yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), sizes), "code": codes})
+
+
+def weighted(code: np.ndarray, n: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Probability of each code's byte, mixed over its contexts from three bytes to ``DEPTH``.
+
+    ``n`` counts the codes in training and ``near`` is the byte's probability after
+    the last two bytes.  All codes with the same last three bytes belong in one call.
+    An estimate counts ``near`` as one more byte seen in the context.
+    """
+    mixed, deeper, deeper_evidence = near, None, None
+    for depth in range(DEPTH, 2, -1):
+        short, first, at = np.unique(code & (1 << 8 * (depth + 1)) - 1, return_index=True, return_inverse=True)
+        seen, expected = np.bincount(at, n), near[first]
+        context, of = np.unique(short >> 8, return_inverse=True)
+        total = np.bincount(of, seen)
+        evidence = np.bincount(of, _log_gamma(seen + expected) - _log_gamma(expected)) - _log_gamma(total + 1)
+        own = np.ones(len(context))
+        whole = evidence
+        if deeper is not None:
+            parts = np.bincount(np.searchsorted(context, deeper & (1 << 8 * depth) - 1), deeper_evidence)
+            whole = np.logaddexp(evidence, parts) - np.log(2)
+            own = np.exp(evidence - np.log(2) - whole)
+        estimate = (seen + expected) / (total[of] + 1)
+        mixed = own[of][at] * estimate[at] + (1 - own[of][at]) * mixed
+        deeper, deeper_evidence = context, whole
+    return mixed
+
+
+def _in_words(tokens: DataFrame, table) -> DataFrame:
+    """The rows of a stored table ``tokens(token, c, ...)`` with ``inner``, the log10 probability of the word's bytes from the third on."""
+    own_bytes = F.col("token").cast("binary").alias("bytes")
+    codes = tokens.select(own_bytes, "c").mapInPandas(_count_in_words, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).checkpoint()
+
+    def weigh(block: pd.DataFrame) -> pd.DataFrame:
+        code = block["code"].to_numpy()
+        near = 10.0 ** table.value[(code >> 8 & 255) << 16 | (code >> 16 & 255) << 8 | code & 255].astype("f8")
+        return pd.DataFrame({"code": code, "log": np.log10(weighted(code, block["n"].to_numpy("f8"), near))})
+
+    size = codes.count()
+    nearest = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 24) - 1))
+    logs = codes.groupBy(F.pmod(F.xxhash64(nearest), F.lit(size // CODES_PER_BLOCK + 1))).applyInPandas(weigh, "code long, log float")
+
+    if size > CODES_IN_MEMORY:
+        tokens = tokens.withColumn("id", F.monotonically_increasing_id())
+        places = tokens.select("id", own_bytes).mapInPandas(_list_codes, "id long, code long")
+        sums = places.join(logs, "code").groupBy("id").agg(F.sum("log").alias("inner"))
+        return tokens.join(sums, "id", "left").drop("id").fillna(0.0, "inner")
+
+    # As rows, the codes would take many times the room.
+    found = logs.toArrow().sort_by("code")
+    found = tokens.sparkSession.sparkContext.broadcast((found["code"].to_numpy(), found["log"].to_numpy()))
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _portions(batches):
+            codes, sizes = _word_codes(batch["bytes"])
+            log = found.value[1][np.searchsorted(found.value[0], codes)]
+            yield batch.drop(columns="bytes").assign(inner=np.bincount(np.repeat(np.arange(len(batch)), sizes), log, len(batch)))
+
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema)
+    return tokens.select("*", own_bytes).mapInPandas(look_up, f"{types}, inner double")
+
+
+def _word_scores(docs: DataFrame, table) -> tuple[DataFrame, int, int]:
+    """Sums over the words of each ``key``; then the number of training words and of distinct ones.
+
+    The sums are ``logs`` of log10(c + 1), ``known`` of words seen in training, and
+    ``inner`` of the words' own log10 probabilities.
+    """
+    # Each token ends with the first blank after its word; further blanks stand alone.
+    tokens = F.explode(F.split("text", f"(?<=[{SPACES}])")).alias("token")
+    rows = docs.select("key", "training", tokens).filter(~F.col("token").isin("", *BLANKS.decode()))
+    counts = rows.groupBy("token").agg(F.count("*").alias("n"), F.count_if("training").alias("c"))
+    # Words count alike in upper and lower case and before any blank.
+    same_word = Window.partitionBy(lower_ascii(F.regexp_replace("token", f"[{SPACES}]$", "")))
+    counts = counts.select("*", F.sum("c").over(same_word).alias("seen"), (F.row_number().over(same_word.orderBy("token")) == 1).alias("first")).checkpoint()
+    every, total, distinct = counts.agg(F.sum("n"), F.sum("c"), F.count_if(F.col("first") & (F.col("seen") > 0))).first()
+
+    scored = _in_words(counts.drop("first"), table).drop("c").checkpoint()
     limit = max(1.0, FREQUENT * (every or 0))
-    frequent = F.broadcast(counts.filter(F.col("n") >= limit).select("word", "c"))
-    rare = counts.filter((F.col("n") < limit) & (F.col("c") > 0)).select("word", "c")
+    frequent = F.broadcast(scored.filter(F.col("n") >= limit).drop("n"))
+    rare = scored.filter(F.col("n") < limit).drop("n")
 
-    rows = rows.select("key", "word")
-    sums = [F.sum(F.log10(F.col("c") + 1)).alias("logs"), F.count_if(F.col("c") > 0).alias("known")]
-    in_memory = rows.join(frequent, "word").groupBy("key").agg(*sums)
-    by_shuffle = rows.join(frequent, "word", "left_anti").join(rare, "word").groupBy("key").agg(*sums)
+    rows = rows.select("key", "token")
+    sums = [F.sum(F.log10(F.col("seen") + 1)).alias("logs"), F.count_if(F.col("seen") > 0).alias("known"), F.sum("inner").alias("inner")]
+    in_memory = rows.join(frequent, "token").groupBy("key").agg(*sums)
+    by_shuffle = rows.join(frequent, "token", "left_anti").join(rare, "token").groupBy("key").agg(*sums)
     return in_memory.union(by_shuffle), total or 0, distinct or 0
 
 
@@ -148,11 +267,14 @@ def score(docs: DataFrame) -> DataFrame:
     counted = counted.groupBy("code").agg(F.sum("n").alias("n")).toPandas()
     table = docs.sparkSession.sparkContext.broadcast(byte_table(counted["code"].to_numpy("i8"), counted["n"].to_numpy("f4")))
 
+    inside = _inside()
+
     def by_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _portions(batches):
             codes, sizes, separators = _coded(batch["bytes"])
             logs = table.value[codes].astype("f8")
             logs[separators] = 0
+            logs[inside[codes >> 8]] = 0
             total = np.add.reduceat(logs, separators - sizes - 1)
             yield batch.drop(columns="bytes").assign(size=sizes, score=total)
 
@@ -161,14 +283,15 @@ def score(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     measured = measured.mapInPandas(by_bytes, f"doc_id {id_type}, key long, training boolean, words long, size long, score double").checkpoint()
 
-    sums, total, distinct = _word_scores(rows)
-    sums = sums.withColumn("copies", F.lit(0)).union(measured.select("key", F.lit(0.0), F.lit(0), F.lit(1)))
-    sums = sums.groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("copies").alias("copies"))
+    sums, total, distinct = _word_scores(rows, table)
+    sums = sums.withColumn("copies", F.lit(0)).union(measured.select("key", F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(1)))
+    sums = sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("logs", "known", "inner", "copies")))
     ends = measured.filter("training").count()
     total, distinct = total + ends, distinct + bool(ends)
 
     tokens = F.col("words") + 1
     base = F.col("logs") / F.col("copies") + F.log10(F.lit(ends + 1.0)) - tokens * F.log10(F.lit(total + distinct + 1.0))
+    log = F.col("score") + F.col("inner") / F.col("copies")
     return measured.join(sums.hint("rebalance"), "key").select(
         "doc_id",
         (~F.col("training")).alias("held_out"),
@@ -176,6 +299,6 @@ def score(docs: DataFrame) -> DataFrame:
         (F.col("known") / F.col("copies") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
-        (-F.col("score") * float(np.log2(10)) / (F.col("size") + 1)).alias("bits_per_byte"),
+        log.alias("score"),
+        (-log * float(np.log2(10)) / (F.col("size") + 1)).alias("bits_per_byte"),
     )

@@ -76,6 +76,57 @@ def test_scores_equal_a_plain_count(spark):
     assert language_model.score(empty(spark)).count() == 0
 
 
+def plain_word_log(counts, table, word):
+    """Log10 probability of a word's bytes from the third on, by a context tree walked node by node."""
+    near = lambda c, byte: 10.0 ** float(table[c[-1] << 16 | c[-2] << 8 | byte])
+    contexts = {}
+    for token, n in counts.items():
+        marked = b"\xfe" + token
+        for i in range(3, len(marked)):
+            for depth in range(3, min(i, 6) + 1):
+                contexts.setdefault(marked[i - depth : i], Counter())[marked[i]] += n
+
+    def evidence(c):
+        seen = contexts.get(c, {})
+        return sum(math.lgamma(n + near(c, b)) - math.lgamma(near(c, b)) for b, n in seen.items()) - math.lgamma(sum(seen.values()) + 1)
+
+    def whole(c):
+        if len(c) == 6 or c[0] == 0xFE:
+            return evidence(c)
+        return np.logaddexp(evidence(c), sum(whole(d) for d in contexts if len(d) == len(c) + 1 and d[1:] == c)) - math.log(2)
+
+    def mixed(before, depth, byte):
+        c = before[-depth:]
+        seen = contexts.get(c, Counter())
+        estimate = (seen[byte] + near(c, byte)) / (seen.total() + 1)
+        if depth == 6 or c[0] == 0xFE:
+            return estimate
+        own = math.exp(evidence(c) - math.log(2) - whole(c))
+        return own * estimate + (1 - own) * mixed(before, depth + 1, byte)
+
+    marked = b"\xfe" + word
+    return sum(math.log10(mixed(marked[:i], 3, marked[i])) for i in range(3, len(marked)))
+
+
+@pytest.mark.parametrize("in_memory", [0, 10**6])
+def test_deep_contexts_equal_a_plain_tree(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(language_model, "CODES_IN_MEMORY", in_memory)
+    monkeypatch.setattr(language_model, "CODES_PER_BLOCK", 10)
+    counts = {"nation ": 5, "station ": 3, "stations": 1, "rationed\n": 2, "at ": 4, "a ": 9, "notion ": 0, "é語 ": 1}
+    table = np.log10(np.random.default_rng(1).uniform(0.001, 0.01, 1 << 24)).astype("f4")
+    tokens = spark.createDataFrame([(i, t, c) for i, (t, c) in enumerate(counts.items())], "place long, token string, c long").checkpoint()
+    found = {r.place: r.inner for r in language_model._in_words(tokens, spark.sparkContext.broadcast(table)).collect()}
+    ended = {t.encode() + (b"" if t[-1] in " \n" else b"\xff"): c for t, c in counts.items()}
+    for i, token in enumerate(ended):
+        assert abs(found[i] - plain_word_log(ended, table, token)) < 1e-5, token
+
+
+def test_known_words_are_foretold_beyond_two_bytes(spark):
+    # Made-up words: after "ab" comes "c" or "d" equally often, and only the letter before tells which.
+    docs = spark.createDataFrame([(i, "xabc yabd " * 50) for i in range(20)], "doc_id long, text string")
+    assert max(r.bits_per_byte for r in language_model.score(docs).collect()) < 0.15
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "com/de/": "block"}
 
 
