@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from revlens.llm.text import computed_once, has_word, words
 
 SYMBOLS = "#*$%&|<>"
-CHARACTER_CLASSES = {"letter": r"\p{L}+", "digit": r"\p{N}+", "punctuation": r"\p{P}+", "symbol": r"\p{S}+"}
+LETTERS = r"\p{L}+"
+OTHER_CLASSES = {"digit": r"\p{N}+", "punctuation": r"\p{P}+", "symbol": r"\p{S}+"}
 
 # Rules that hold for every text, whatever its language.
 MIN_WORDS = 50
@@ -38,10 +39,17 @@ MIN_COMPARED_WORDS = 100
 MAX_WORD_DISTANCE = 0.35
 
 
-def character_classes(text: Column) -> Column:
-    """Array of the numbers of characters per class; white space belongs to none."""
-    removed = (F.char_length(F.regexp_replace(text, pattern, "")) for pattern in CHARACTER_CLASSES.values())
-    return F.array(*((F.char_length(text) - n).cast("double") for n in removed))
+def with_characters(rows: DataFrame) -> DataFrame:
+    """Adds what the characters of ``found`` are, from one search of the whole text.
+
+    ``word_chars`` is their number, ``marks`` those that are no letters, usually few,
+    and ``classes`` an array of the numbers of letters, digits, punctuation and symbols.
+    """
+    rows = rows.withColumn("solid", F.array_join("found", ""))
+    rows = rows.withColumns({"word_chars": F.char_length("solid").cast("long"), "marks": F.regexp_replace("solid", LETTERS, "")}).drop("solid")
+    marks = F.char_length("marks")
+    others = (marks - F.char_length(F.regexp_replace("marks", pattern, "")) for pattern in OTHER_CLASSES.values())
+    return rows.withColumn("classes", F.array(*(n.cast("double") for n in (F.col("word_chars") - marks, *others))))
 
 
 def distance(counts: Column, reference: Column) -> Column:
@@ -104,7 +112,7 @@ def typical_characters(texts: DataFrame, *groups: str) -> DataFrame:
     That is the median over sources of their medians over texts, so neither odd texts
     nor one large source move it far.  A source weighs as the root of its texts.
     """
-    each = range(len(CHARACTER_CLASSES))
+    each = range(1 + len(OTHER_CLASSES))
     sources = texts.groupBy(*groups, "origin").agg(F.count("*").alias("texts"), *(F.percentile(F.col("shares")[i], 0.5).alias(f"c{i}") for i in each))
     weight = F.ceil(F.sqrt("texts")).cast("long")
     return sources.groupBy(*groups).agg(F.sum("texts").alias("texts"), F.array(*(F.percentile(f"c{i}", 0.5, weight) for i in each)).alias("classes"))
@@ -127,8 +135,9 @@ def language_references(docs: DataFrame) -> DataFrame:
     source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
     docs = docs.select(F.struct("lang").alias("language"), F.struct(source.alias("source")).alias("origin"), F.xxhash64("lang", text).alias("key"), text.alias("text"))
 
-    measures = [F.size("found").alias("n_words"), F.col("covered").alias("n_repeat_words"), character_classes(F.col("text")).alias("c")]
-    measured = computed_once(with_repeats(docs.withColumn("found", words(F.col("text")))), ["language", "origin", "key"], measures)
+    measures = [F.size("found").alias("n_words"), F.col("covered").alias("n_repeat_words"), F.col("classes").alias("c")]
+    found = with_characters(docs.select("language", "origin", "key", words(F.col("text")).alias("found")))
+    measured = computed_once(with_repeats(found), ["language", "origin", "key"], measures)
     same = [F.first(c).alias(c) for c in ("n_words", "n_repeat_words", "c")]
     texts = measured.groupBy("language", "key").agg(F.count("*").alias("copies"), F.min("origin").alias("origin"), *same)
     total = F.aggregate("c", F.lit(0.0), lambda a, b: a + b)
@@ -190,17 +199,16 @@ def judge(docs: DataFrame, references: DataFrame | None = None) -> DataFrame:
     rows = docs.select(F.struct("*").alias("document"), F.struct("lang").alias("language"), text.alias("text"), words(F.col("text")).alias("found"))
     rows = rows.join(in_memory_if_small(references), "language", "left")
 
-    rows = with_repeats(rows)
-    lines = F.filter(F.split("text", "\n"), has_word)
-    rows = rows.withColumns({"lines": lines, "used": F.filter("found", lambda w: F.array_contains(F.col("reference.common"), w))})
-    counts = F.transform("reference.common", lambda c: F.size(F.filter("used", lambda w: w == c)).cast("double"))
-    rest = (F.size("found") - F.size("used")).cast("double")
-    rows = rows.withColumns({"classes": character_classes(F.col("text")), "counts": F.concat(counts, F.array(rest))})
+    rows = with_repeats(with_characters(rows))
+    counts = F.transform("reference.common", lambda c: (F.size("found") - F.size(F.array_remove("found", c))).cast("double"))
+    rows = rows.withColumn("counts", counts)
+    rest = F.size("found") - F.aggregate("counts", F.lit(0.0), lambda a, b: a + b)
+    rows = rows.withColumns({"lines": F.filter(F.split("text", "\n"), has_word), "counts": F.concat("counts", F.array(rest))})
 
     measures = [
         F.size("found").cast("long").alias("n_words"),
-        F.char_length(F.array_join("found", "")).cast("long").alias("word_chars"),
-        (F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.col("word_chars"),
+        (F.char_length("marks") - F.char_length(F.translate("marks", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.col("covered").alias("n_repeat_words"),
         F.when(F.char_length("text") >= MIN_CHARACTERS, distance(F.col("classes"), F.col("reference.classes"))).alias("char_distance"),

@@ -1,7 +1,9 @@
 import re
+import unicodedata
 from collections import Counter
 
 from revlens.llm import quality
+from revlens.llm.text import words
 from tests.llm.samples import sentence
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -38,6 +40,21 @@ def test_measures_equal_a_plain_count(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_character_classes_equal_a_plain_count(spark):
+    texts = [t for _, t, _ in sample()[:50]] + ["a1,b+ é語\u00a0🎉 ½ x\u0301 $|_ \x0b٣", "\u00a0 12 34", "<<>> !?"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in quality.with_characters(docs.withColumn("found", words(docs.text))).collect():
+        seen = Counter(unicodedata.category(c)[0] for c in r.text or "")
+        assert r.classes == [seen[c] for c in "LNPS"], r.text
+
+
+def test_whole_texts_are_searched_once_for_their_characters(spark):
+    docs = spark.createDataFrame([(i, prose(i), "en") for i in range(3)], "doc_id long, text string, lang string")
+    plan = quality.judge(docs, quality.language_references(docs))._jdf.queryExecution().optimizedPlan().toString()
+    searched = re.findall(r"(?:regexp_replace|translate)\((\w+)#", plan)
+    assert "marks" in searched and [c for c in searched if c != "marks"] == ["solid"]
+
+
 def prose(i):
     return " ".join(f"{w}{(i + 1) * k if k % 3 else ''}" for k, w in enumerate("the hill and a dog of sea to light near".split() * 13))
 
